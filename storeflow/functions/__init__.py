@@ -6,7 +6,18 @@ generation; none of them is a Python UDF.
 
 from storeflow.functions.dates import day_of, month_label, week_ending_sunday
 from storeflow.functions.labels import count_label, money_label, percent_label
-from storeflow.functions.numeric import round0, round2, safe_div, sum_or_zero
+from storeflow.functions.numeric import (
+    EXACT_SUM_TYPE,
+    as_exact,
+    exact_mean,
+    exact_mean_over,
+    exact_sum,
+    exact_sum_over,
+    round0,
+    round2,
+    safe_div,
+    sum_or_zero,
+)
 from storeflow.functions.text import (
     MISSING_CATEGORY_TOKENS,
     UNKNOWN_CATEGORY,
@@ -15,6 +26,12 @@ from storeflow.functions.text import (
 )
 
 __all__ = [
+    "EXACT_SUM_TYPE",
+    "as_exact",
+    "exact_mean",
+    "exact_mean_over",
+    "exact_sum",
+    "exact_sum_over",
     "MISSING_CATEGORY_TOKENS",
     "UNKNOWN_CATEGORY",
     "clean_category",

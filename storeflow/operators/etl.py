@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions import month_label, round0, round2
+from storeflow.functions import exact_sum, month_label, round0, round2, sum_or_zero
 
 # Order statuses that count as a return (exact, case-sensitive text).
 RETURN_STATUSES = ("canceled", "unavailable")
@@ -114,15 +114,15 @@ def _line_totals(order_lines: DataFrame) -> DataFrame:
         F.col("seller_id").isNotNull(), F.struct("order_item_id", "seller_id")
     )
     return order_lines.groupBy("order_id").agg(
-        F.sum("price").alias("price_sum"),
-        F.sum("freight_value").alias("freight_sum"),
+        exact_sum("price").alias("price_sum"),
+        exact_sum("freight_value").alias("freight_sum"),
         F.min(seller_key).getField("seller_id").alias("warehouse_id"),
     )
 
 
 def _payment_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("paid"),
+        sum_or_zero("payment_value").alias("paid"),
     )
 
 
@@ -198,7 +198,7 @@ def build_returns(purchases: DataFrame, payments: DataFrame) -> DataFrame:
     its payment values are null.
     """
     paid = payments.groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("refund_amount")
+        sum_or_zero("payment_value").alias("refund_amount")
     )
     returned = purchases.where(F.col("order_status").isin(*RETURN_STATUSES))
     return returned.join(paid, "order_id", "left").select(

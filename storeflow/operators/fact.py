@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions import clean_category, month_label, safe_div
+from storeflow.functions import clean_category, exact_sum_over, month_label, safe_div, sum_or_zero
 from storeflow.operators.etl import COST_RATIO, ORDER_CHANNEL, SKU_LENGTH
 from storeflow.schemas import FACT_COLUMNS
 
@@ -113,7 +113,7 @@ def allocate_order_amounts(lines: DataFrame) -> DataFrame:
     ``net_line_revenue = line_total - discount_share``.
     """
     order = Window.partitionBy("order_id", "order_date")
-    weight = safe_div(F.col("line_total"), F.sum("line_total").over(order))
+    weight = safe_div(F.col("line_total"), exact_sum_over("line_total", order))
     with_weight = lines.withColumn("_w", weight)
     return with_weight.withColumns(
         {
@@ -206,7 +206,7 @@ def fallback_orders(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
     has none), channel ``online``; user and status are unknown.
     """
     per_order = order_lines.groupBy("order_id").agg(
-        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("shipping_cost"),
+        sum_or_zero("freight_value").alias("shipping_cost"),
         F.min(F.struct("order_item_id", "seller_id")).getField("seller_id").alias("warehouse_id"),
     )
     return purchases.join(per_order, "order_id", "left").select(

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeflow.functions import exact_sum_over
 from storeflow.operators.ordering import ordered_positions
 
 # Default range of the date filter when no order has a date.
@@ -121,9 +122,7 @@ def filter_order_revenue(fact: DataFrame, lo: float = 0, hi: float = 0) -> DataF
     hi_on = bool(hi) and hi > 0
     if not (lo_on or hi_on):
         return fact
-    order_revenue = F.coalesce(
-        F.sum("net_line_revenue").over(Window.partitionBy("order_id")), F.lit(0.0)
-    )
+    order_revenue = F.coalesce(exact_sum_over("net_line_revenue", Window.partitionBy("order_id")), F.lit(0.0))
     out = fact.withColumn("_order_revenue", order_revenue)
     if lo_on:
         out = out.where(F.col("_order_revenue") >= F.lit(float(lo)))

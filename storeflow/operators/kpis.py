@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.functions import count_label, money_label, percent_label, safe_div, sum_or_zero
+from storeflow.functions import count_label, exact_mean, money_label, percent_label, safe_div, sum_or_zero
 from storeflow.operators.etl import RETURN_STATUSES
 from storeflow.operators.ordering import ordered_positions
 
@@ -50,7 +50,7 @@ def kpi_summary(f: DataFrame) -> DataFrame:
         sum_or_zero("order_revenue").alias("revenue"),
         sum_or_zero("order_profit").alias("profit"),
         F.count("order_id").alias("orders"),
-        F.avg("order_revenue").alias("aov"),
+        exact_mean("order_revenue").alias("aov"),
     )
     margin = F.coalesce(safe_div(F.col("profit"), F.col("revenue")), F.lit(0.0))
     return totals.select("revenue", "profit", "orders", "aov", margin.alias("margin"))

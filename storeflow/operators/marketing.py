@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.functions import safe_div
+from storeflow.functions import safe_div, sum_or_zero
 
 
 def normalise_month(month: Column) -> Column:
@@ -25,7 +25,7 @@ def marketing_spend_monthly(spend: DataFrame) -> DataFrame:
 def spend_by_channel(spend: DataFrame) -> DataFrame:
     """Total spend per non-null channel."""
     return spend.where(F.col("channel").isNotNull()).groupBy("channel").agg(
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")
+        sum_or_zero("spend").alias("spend")
     )
 
 
@@ -33,7 +33,7 @@ def monthly_spend(spend: DataFrame) -> DataFrame:
     """Total spend per normalised month across channels."""
     monthly = marketing_spend_monthly(spend)
     return monthly.where(F.col("month").isNotNull()).groupBy("month").agg(
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")
+        sum_or_zero("spend").alias("spend")
     )
 
 

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeflow.functions import as_exact
 from storeflow.session import shared_dir
 
 _PART = "_range_part"
@@ -53,8 +54,8 @@ def ordered_positions(
     stats_aggs = [F.count(F.lit(1)).alias("_rows")]
     if running_sum is not None:
         upto = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = local.withColumn("_local_sum", F.coalesce(F.sum(running_sum).over(upto), F.lit(0.0)))
-        stats_aggs.append(F.coalesce(F.sum(running_sum), F.lit(0.0)).alias("_sum"))
+        local = local.withColumn("_local_sum", F.sum(as_exact(running_sum)).over(upto))
+        stats_aggs.append(F.sum(as_exact(running_sum)).alias("_sum"))
 
     stats = ranged.groupBy(*partition_by, _PART).agg(*stats_aggs)
     before = Window.partitionBy(*partition_by).orderBy(_PART).rowsBetween(
@@ -62,7 +63,7 @@ def ordered_positions(
     )
     offset_cols = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before")]
     if running_sum is not None:
-        offset_cols.append(F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_before"))
+        offset_cols.append(F.coalesce(F.sum("_sum").over(before), as_exact(F.lit(0.0))).alias("_sum_before"))
     # One row per (group, range partition): bounded by the partition count
     # plus the number of groups, so it is safe to broadcast.
     offsets = stats.select(*partition_by, _PART, *offset_cols)
@@ -71,7 +72,9 @@ def ordered_positions(
     out = out.withColumn(position_col, F.col("_rows_before") + F.col("_local_pos"))
     drop = [_PART, "_local_pos", "_rows_before"]
     if running_sum is not None:
-        out = out.withColumn(running_col, F.col("_sum_before") + F.col("_local_sum"))
+        out = out.withColumn(
+            running_col, (F.col("_sum_before") + F.coalesce(F.col("_local_sum"), as_exact(F.lit(0.0)))).cast("double")
+        )
         drop += ["_local_sum", "_sum_before"]
     return out.drop(*drop)
 

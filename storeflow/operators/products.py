@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions import clean_category, safe_div, sum_or_zero
+from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, safe_div, sum_or_zero
 from storeflow.operators.ordering import ordered_positions, top_n
 
 
@@ -24,14 +24,14 @@ def product_profitability(f: DataFrame) -> DataFrame:
         sum_or_zero("net_line_revenue").alias("revenue"),
         sum_or_zero("gross_profit").alias("profit"),
         sum_or_zero("qty").alias("qty"),
-        F.avg("margin_pct").alias("mean_margin"),
+        exact_mean("margin_pct").alias("mean_margin"),
     )
 
 
 def product_popularity(f: DataFrame) -> DataFrame:
     """Per (product, sku): quantity and mean gross profit per line."""
     return _grouped(f, ["product_id", "sku"]).agg(
-        sum_or_zero("qty").alias("qty"), F.avg("gross_profit").alias("mean_profit")
+        sum_or_zero("qty").alias("qty"), exact_mean("gross_profit").alias("mean_profit")
     )
 
 
@@ -74,11 +74,11 @@ def category_revenue_share(f: DataFrame, n: int | None = 15) -> DataFrame:
     totals = category_totals(f).select("category", "revenue")
     order = [F.col("revenue").desc(), F.col("category").asc()]
     if n is None:
-        total = totals.agg(F.sum("revenue")).first()[0]
+        total = totals.agg(exact_sum("revenue")).first()[0]
         share = safe_div(F.col("revenue"), F.lit(total).cast("double"))
         return totals.select("category", "revenue", share.alias("share"))
     kept = top_n(totals, n, order)
-    total = F.sum("revenue").over(Window.partitionBy())
+    total = exact_sum_over("revenue", Window.partitionBy())
     return kept.select("category", "revenue", safe_div(F.col("revenue"), total).alias("share"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions import day_of, month_label, safe_div, sum_or_zero, week_ending_sunday
+from storeflow.functions import day_of, exact_mean_over, exact_sum, exact_sum_over, month_label, safe_div, sum_or_zero, week_ending_sunday
 from storeflow.operators.kpis import is_return
 from storeflow.operators.ordering import ordered_positions
 
@@ -49,7 +49,7 @@ def daily_revenue(f: DataFrame) -> DataFrame:
 def cumulative_revenue(f: DataFrame) -> DataFrame:
     """Daily revenue with its running total."""
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily_revenue(f).withColumn("cum_revenue", F.sum("revenue").over(upto))
+    return daily_revenue(f).withColumn("cum_revenue", exact_sum_over("revenue", upto))
 
 
 def rolling_revenue(f: DataFrame, days: int = 7) -> DataFrame:
@@ -60,7 +60,7 @@ def rolling_revenue(f: DataFrame, days: int = 7) -> DataFrame:
     """
     frame = Window.orderBy("day").rowsBetween(-(days - 1), Window.currentRow)
     rolled = daily_revenue(f).select(
-        "day", F.avg("revenue").over(frame).alias("mean_revenue"), F.count(F.lit(1)).over(frame).alias("_n")
+        "day", exact_mean_over("revenue", frame).alias("mean_revenue"), F.count(F.lit(1)).over(frame).alias("_n")
     )
     return rolled.where(F.col("_n") == days).select("day", "mean_revenue")
 
@@ -144,6 +144,6 @@ def revenue_pareto(f: DataFrame) -> DataFrame:
         position_col="rank",
         running_col="cum_revenue",
     )
-    total = ranked.agg(F.sum("revenue")).first()[0]
+    total = ranked.agg(exact_sum("revenue")).first()[0]
     share = safe_div(F.col("cum_revenue"), F.lit(total).cast("double"))
     return ranked.select("sku", "revenue", F.col("rank").cast("bigint").alias("rank"), share.alias("cum_share"))

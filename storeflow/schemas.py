@@ -10,8 +10,26 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def ddl_schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable schema from ``"name type, name type, ..."`` with the types above.
+
+    Built without a running session, so modules can declare schemas at import.
+    """
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Raw marketplace export, as the batch ETL receives it.

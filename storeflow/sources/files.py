@@ -31,6 +31,9 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
+# No null token when reading: an unquoted empty field is null and a quoted
+# empty field ("") stays an empty string, as the writer produced them.
+CSV_READ_NULL_OPTIONS = {"nullValue": None}
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -55,7 +58,7 @@ def read_csv_optional(
     if not path:
         return empty_table(spark, schema)
     try:
-        raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        raw = spark.read.options(**CSV_READ_OPTIONS, **CSV_READ_NULL_OPTIONS).csv(path)
         raw.columns  # resolves the header, so a missing path fails here
     except AnalysisException as err:
         log.warning("optional table at %s is unavailable: %s", path, err)
@@ -84,7 +87,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`write_table`."""
     if fmt == "csv":
-        raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        raw = spark.read.options(**CSV_READ_OPTIONS, **CSV_READ_NULL_OPTIONS).csv(path)
         return bind_columns(raw, schema, tolerant=True)
     return bind_columns(spark.read.format(fmt).load(path), schema, tolerant=True)
 
