@@ -8,7 +8,11 @@ its task except as a per-bin count.
 Box statistics need each group's quartiles before its whiskers: quartiles
 come from one aggregate, the values are joined back to their group's
 fences, and a second aggregate (on the same key, so without another
-shuffle) takes whiskers and outlier counts. The exact quartiles keep a
+shuffle) takes whiskers and outlier counts.
+
+Both read their input twice, so the (narrow) input is first checkpointed to
+the session's shared folder: the fact upstream is computed once, and a lost
+executor does not replay it. The exact quartiles keep a
 count per distinct value per group; :func:`approx_box_stats` swaps in a
 fixed-size quantile sketch for groups too large for that.
 """
@@ -23,6 +27,7 @@ from storeflow.operators.kpis import order_economics
 from storeflow.operators.warehouses import warehouse_scorecard
 from storeflow.sources.files import empty_table
 from storeflow.schemas import ddl_schema
+from storeflow.session import shared_dir
 
 HISTOGRAM_SCHEMA = ddl_schema("bin int, bin_lo double, bin_hi double, count bigint")
 BOX_SCHEMA = ddl_schema(
@@ -63,7 +68,10 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     maximum falls in the last bin; a constant column is all in bin 0. Nulls
     are left out and empty bins have no row.
     """
-    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    # The values are read twice (range, then bins); checkpointing the single
+    # column to the shared folder computes the upstream plan only once.
+    shared_dir(values.sparkSession)
+    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint(eager=True)
     lo, hi = x.agg(F.min("x"), F.max("x")).first()
     if lo is None:
         return empty_table(values.sparkSession, HISTOGRAM_SCHEMA)
@@ -124,9 +132,10 @@ def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int |
 
 
 def _box(f: DataFrame, by: str, measure: str, quartiles: Column) -> DataFrame:
+    shared_dir(f.sparkSession)
     values = f.where(F.col(by).isNotNull() & F.col(measure).isNotNull()).select(
         F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x")
-    )
+    ).checkpoint(eager=True)
     stats = values.groupBy("group_value").agg(quartiles.alias("qs"), F.count(F.lit(1)).alias("values"))
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(

@@ -243,15 +243,31 @@ def build_marketing_spend(
     )
 
 
+CURATED_BUILDERS = {
+    "users": lambda raw: build_users(raw["customers"], raw["purchases"]),
+    "warehouses": lambda raw: build_warehouses(raw["sellers"]),
+    "products": lambda raw: build_products(raw["products"], raw["order_lines"], raw["category_names"]),
+    "orders": lambda raw: build_orders(raw["purchases"], raw["customers"], raw["order_lines"], raw["payments"]),
+    "order_items": lambda raw: build_order_items(raw["order_lines"]),
+    "reviews": lambda raw: build_reviews(raw["reviews"], raw["order_lines"]),
+    "returns": lambda raw: build_returns(raw["purchases"], raw["payments"]),
+    "marketing_spend": lambda raw: build_marketing_spend(raw["purchases"]),
+}
+
+
+class CuratedTables(dict):
+    """The curated tables over one set of raw tables, each planned on first use."""
+
+    def __init__(self, raw: dict[str, DataFrame]):
+        super().__init__()
+        self.raw = raw
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = CURATED_BUILDERS[name](self.raw)
+        self[name] = table
+        return table
+
+
 def build_curated(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eight curated tables from the raw tables, as lazy plans."""
-    return {
-        "users": build_users(raw["customers"], raw["purchases"]),
-        "warehouses": build_warehouses(raw["sellers"]),
-        "products": build_products(raw["products"], raw["order_lines"], raw["category_names"]),
-        "orders": build_orders(raw["purchases"], raw["customers"], raw["order_lines"], raw["payments"]),
-        "order_items": build_order_items(raw["order_lines"]),
-        "reviews": build_reviews(raw["reviews"], raw["order_lines"]),
-        "returns": build_returns(raw["purchases"], raw["payments"]),
-        "marketing_spend": build_marketing_spend(raw["purchases"]),
-    }
+    """All eight curated tables from the raw tables, as lazy plans built on first use."""
+    return CuratedTables(raw)

@@ -49,16 +49,19 @@ def read_table(
     schema: T.StructType,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Read one table and bind it to ``schema``; a missing table raises."""
+    """Read one table and bind it to ``schema`` by column name; a missing table raises."""
     path = table_path(root, name, fmt)
     if fmt == "csv":
         reader = spark.read.options(
             header=True, escape='"', multiLine=True, mode="PERMISSIVE", inferSchema=False
         )
-        df = reader.csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return bind_columns(df, schema)
+        return bind_columns(reader.csv(path), schema)
+    if fmt == "parquet":
+        # The Parquet reader binds the declared schema to the file's columns
+        # by name, so no footer has to be read to plan the scan, and only the
+        # declared columns are ever decoded.
+        return spark.read.schema(schema).parquet(path)
+    return bind_columns(spark.read.format(fmt).load(path), schema)
 
 
 def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
