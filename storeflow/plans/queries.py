@@ -415,6 +415,15 @@ def reviews_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return review_ops.reviews_per_month(etl_reviews(spark, raw_dir))
 
 
+def review_order_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Each curated review with its order's filtered revenue (null when no line remains)."""
+    c = curated_tables(spark, raw_dir)
+    f = filter_ops.filter_fact(
+        fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"]), filters
+    )
+    return review_ops.review_order_revenue(c["reviews"], f)
+
+
 def sample_reviews(spark: SparkSession, raw_dir: str, n: int = 50, seed: int = 0) -> DataFrame:
     return review_ops.sample_reviews(etl_reviews(spark, raw_dir), n, seed)
 

@@ -662,6 +662,14 @@ MOST_REVIEWED_PRODUCTS_SQL = _with(
     )
 )
 
+REVIEW_ORDER_REVENUE_SQL = _with(
+    f"""
+per_order AS (SELECT order_id, {REVENUE} AS order_revenue FROM f GROUP BY order_id)
+SELECT r.order_id, r.review_id, r.product_id, r.rating, r.review_text, r.review_date, p.order_revenue
+FROM etl_reviews r LEFT JOIN per_order p ON p.order_id = r.order_id""",
+    CURATED_FACT_CTES + ",",
+)
+
 REVIEWS_PER_MONTH_SQL = _with(
     "SELECT strftime(review_date, '%Y-%m') AS month, count(DISTINCT review_id) AS reviews "
     "FROM etl_reviews WHERE review_date IS NOT NULL GROUP BY 1"
@@ -851,6 +859,7 @@ SQL_BY_QUERY = {
     "low_rated_skus": LOW_RATED_SKUS_SQL,
     "most_reviewed_products": MOST_REVIEWED_PRODUCTS_SQL,
     "reviews_per_month": REVIEWS_PER_MONTH_SQL,
+    "review_order_revenue": REVIEW_ORDER_REVENUE_SQL,
     "weekly_revenue": WEEKLY_REVENUE_SQL,
     "cumulative_revenue": CUMULATIVE_REVENUE_SQL,
     "rolling_revenue_7d": ROLLING_REVENUE_7D_SQL,
