@@ -11,8 +11,8 @@ from storeflow.functions import safe_div, sum_or_zero
 def normalise_month(month: Column) -> Column:
     """``yyyy-MM`` of text holding a year-month or a date; unreadable text is null."""
     parsed = F.coalesce(
-        F.try_to_timestamp(month, F.lit("yyyy-MM-dd")),
-        F.try_to_timestamp(month, F.lit("yyyy-MM")),
+        F.try_to_date(month, "yyyy-MM-dd"),
+        F.try_to_date(month, "yyyy-MM"),
     )
     return F.date_format(parsed, "yyyy-MM")
 

@@ -148,13 +148,31 @@ def top_categories(f: DataFrame, products: DataFrame, n: int = 15) -> DataFrame:
     return picked.select("category", "basis", "value", F.col("rank").cast("int").alias("rank"))
 
 
+def point_dataset(df: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Scatter points: ``columns`` of every row whose ``required`` columns are all set; no aggregation."""
+    kept = df
+    for c in required:
+        kept = kept.where(F.col(c).isNotNull())
+    return kept.select(*columns)
+
+
 def price_cost_points(products: DataFrame) -> DataFrame:
     """Catalog price against unit cost for products that have both."""
-    return products.where(F.col("unit_price").isNotNull() & F.col("unit_cost").isNotNull()).select(
-        "product_id", "sku", "category", "unit_price", "unit_cost"
+    return point_dataset(
+        products, ["product_id", "sku", "category", "unit_price", "unit_cost"], ["unit_price", "unit_cost"]
     )
 
 
+def line_price_cost_points(f: DataFrame) -> DataFrame:
+    """Line price against the product's unit cost, one point per fact line."""
+    return point_dataset(f, ["order_id", "product_id", "sku", "unit_price", "unit_cost"], ["unit_price", "unit_cost"])
+
+
+def line_revenue_qty_points(f: DataFrame) -> DataFrame:
+    """Line revenue against quantity, one point per fact line."""
+    return point_dataset(f, ["order_id", "product_id", "qty", "net_line_revenue"], ["qty", "net_line_revenue"])
+
+
 def table_preview(
     df: DataFrame,
     columns: Sequence[str],

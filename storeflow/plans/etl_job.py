@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeflow.operators.etl import build_curated
 from storeflow.schemas import CURATED_SCHEMAS
-from storeflow.sources.files import read_written, write_table
+from storeflow.sources.files import read_written, write_curated
 from storeflow.sources.raw import read_raw_tables
 
 
@@ -48,6 +48,5 @@ def run_etl(
     """
     raw = read_raw_tables(spark, raw_dir, raw_fmt)
     curated = build_curated(raw)
-    for name in CURATED_SCHEMAS:
-        write_table(curated[name], f"{out_dir.rstrip('/')}/{name}", fmt)
+    write_curated({name: curated[name] for name in CURATED_SCHEMAS}, out_dir, fmt)
     return written_row_counts(spark, out_dir, CURATED_SCHEMAS, fmt)

@@ -62,12 +62,13 @@ SECTIONS: dict[str, tuple[str, ...]] = {
     "operations": (
         "weekly_revenue", "rolling_revenue_7d", "orders_per_month", "revenue_pareto",
         "order_economics", "warehouse_scorecard", "warehouse_month_revenue", "orders_by_status",
-        "monthly_return_rate", "top_products", "top_categories", "top_warehouses",
+        "monthly_return_rate", "line_price_cost_points", "top_products", "top_categories", "top_warehouses",
         "order_revenue_histogram", "ship_share_histogram", "positive_revenue_histogram",
         "revenue_by_warehouse_box",
     ),
     "marketing": (
         "revenue_by_channel", "marketing_spend_monthly", "spend_by_channel", "cpa_by_channel",
+        "line_revenue_qty_points",
         "monthly_revenue_profit", "monthly_spend", "trailing_months_long", "revenue_pareto",
         "top_products", "top_categories", "top_warehouses", "top_customers", "spend_preview",
         "order_revenue_histogram", "spend_histogram",
@@ -125,6 +126,8 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame]) -> dict[str, Callable
         "loss_making_products": lambda: product_ops.loss_making_products(f),
         "quantity_vs_revenue": lambda: product_ops.quantity_vs_revenue(f),
         "price_cost_points": lambda: product_ops.price_cost_points(products),
+        "line_price_cost_points": lambda: product_ops.line_price_cost_points(f),
+        "line_revenue_qty_points": lambda: product_ops.line_revenue_qty_points(f),
         "product_preview": lambda: product_ops.table_preview(
             products, ["product_id", "sku", "category", "unit_price", "unit_cost"], ["sku", "product_id"]
         ),

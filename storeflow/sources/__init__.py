@@ -6,6 +6,7 @@ from storeflow.sources.files import (
     export_fact,
     read_csv_optional,
     read_written,
+    write_curated,
     write_table,
 )
 from storeflow.sources.jdbc import read_jdbc_table
@@ -24,5 +25,6 @@ __all__ = [
     "read_responses",
     "read_table",
     "read_written",
+    "write_curated",
     "write_table",
 ]

@@ -84,6 +84,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.format(fmt).save(path)
 
 
+def write_curated(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> None:
+    """Overwrite each curated table at ``<out_dir>/<name>``, one distributed write per table."""
+    for name, df in tables.items():
+        write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt)
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read back a table written by :func:`write_table`."""
     if fmt == "csv":

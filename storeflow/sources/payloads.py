@@ -26,8 +26,8 @@ ERROR_KEYS = ("message", "error", "details", "hint", "status")
 TEXT_FIELDS = ("order_id", "user_id", "warehouse_id", "channel", "status")
 # Record fields that must be JSON numbers.
 NUMBER_FIELDS = ("shipping_cost", "discount_amount")
-# Timestamp text: a date, then a space or 'T', then the time of day.
-ORDER_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Timestamp text: a date, then a space or 'T', then the time of day to the second.
+ORDER_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
 def _field(record: Column, name: str) -> Column:
@@ -53,9 +53,14 @@ def _number(record: Column, name: str) -> Column:
 
 
 def _timestamp(record: Column, name: str) -> Column:
+    """A naive timestamp from exactly ``yyyy-MM-dd HH:mm:ss`` (space or ``T``), else null.
+
+    The shape is checked first, then the text is cast straight to
+    ``timestamp_ntz``, which never consults the session time zone, so a wall
+    time inside a daylight-saving gap is kept as written.
+    """
     text = _text(record, name)
-    spaced = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    return F.try_to_timestamp(spaced, F.lit(ORDER_DATE_FORMAT)).cast("timestamp_ntz")
+    return F.when(text.rlike(ORDER_DATE_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def decode_order_payloads(responses: DataFrame) -> DataFrame:
