@@ -12,7 +12,8 @@ shuffle) takes whiskers and outlier counts.
 
 Both read their input twice, so the (narrow) input is first checkpointed to
 the session's shared folder: the fact upstream is computed once, and a lost
-executor does not replay it. The exact quartiles keep a
+executor does not replay it. The whisker join is salted so that a group
+holding a large share of all rows is split over many tasks. The exact quartiles keep a
 count per distinct value per group; :func:`approx_box_stats` swaps in a
 fixed-size quantile sketch for groups too large for that.
 """
@@ -59,6 +60,9 @@ BOX_GROUPINGS = (
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
+# Buckets a group's values are spread over when whiskers are computed.
+BOX_SALTS = 32
+SALT_SEED = 17
 
 
 def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
@@ -131,11 +135,13 @@ def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int |
     return histogram(values, column, bins or ROLLUP_BINS[metric])
 
 
-def _box(f: DataFrame, by: str, measure: str, quartiles: Column) -> DataFrame:
+def _box(f: DataFrame, by: str, measure: str, quartiles: Column, salts: int) -> DataFrame:
     shared_dir(f.sparkSession)
-    values = f.where(F.col(by).isNotNull() & F.col(measure).isNotNull()).select(
-        F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x")
-    ).checkpoint(eager=True)
+    values = (
+        f.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
+        .select(F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x"))
+        .checkpoint(eager=True)
+    )
     stats = values.groupBy("group_value").agg(quartiles.alias("qs"), F.count(F.lit(1)).alias("values"))
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(
@@ -150,26 +156,46 @@ def _box(f: DataFrame, by: str, measure: str, quartiles: Column) -> DataFrame:
             "_hi_fence": F.col("q3") + F.lit(WHISKER_REACH) * iqr,
         }
     )
-    joined = values.join(fences, "group_value")
+    # A group can hold a large share of all rows. Each value gets one of
+    # ``salts`` buckets and each group's fences are copied into every bucket,
+    # so the join and the first aggregation spread a hot group over
+    # ``salts`` tasks; the per-bucket results then merge per group. The
+    # values are checkpointed, so the seeded random bucket is the same if a
+    # task is retried.
+    salted_values = values.withColumn("_salt", F.floor(F.rand(SALT_SEED) * F.lit(salts)).cast("int"))
+    salted_fences = fences.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     x = F.col("x")
-    return joined.groupBy("group_value").agg(
-        F.any_value("q1").alias("q1"),
-        F.any_value("median").alias("median"),
-        F.any_value("q3").alias("q3"),
-        F.min(F.when(x >= F.col("_lo_fence"), x)).alias("lower_whisker"),
-        F.max(F.when(x <= F.col("_hi_fence"), x)).alias("upper_whisker"),
-        F.count(F.when((x < F.col("_lo_fence")) | (x > F.col("_hi_fence")), F.lit(1))).alias("outliers"),
-        F.any_value("values").cast("bigint").alias("values"),
+    partial = (
+        salted_values.join(salted_fences, ["group_value", "_salt"])
+        .groupBy("group_value", "_salt")
+        .agg(
+            F.min(F.when(x >= F.col("_lo_fence"), x)).alias("lo"),
+            F.max(F.when(x <= F.col("_hi_fence"), x)).alias("hi"),
+            F.count(F.when((x < F.col("_lo_fence")) | (x > F.col("_hi_fence")), F.lit(1))).alias("out"),
+        )
+    )
+    whiskers = partial.groupBy("group_value").agg(
+        F.min("lo").alias("lower_whisker"), F.max("hi").alias("upper_whisker"), F.sum("out").alias("outliers")
+    )
+    return fences.join(whiskers, "group_value").select(
+        "group_value",
+        "q1",
+        "median",
+        "q3",
+        "lower_whisker",
+        "upper_whisker",
+        F.col("outliers").cast("bigint").alias("outliers"),
+        F.col("values").cast("bigint").alias("values"),
     )
 
 
-def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct") -> DataFrame:
+def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct", salts: int = BOX_SALTS) -> DataFrame:
     """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count."""
-    return _box(f, by, measure, F.percentile("x", list(QUARTILES)))
+    return _box(f, by, measure, F.percentile("x", list(QUARTILES)), salts)
 
 
 def approx_box_stats(
-    f: DataFrame, by: str = "sku", measure: str = "margin_pct", accuracy: int = 10000
+    f: DataFrame, by: str = "sku", measure: str = "margin_pct", accuracy: int = 10000, salts: int = BOX_SALTS
 ) -> DataFrame:
     """As :func:`box_stats`, with quartiles from a bounded-memory quantile sketch.
 
@@ -177,4 +203,4 @@ def approx_box_stats(
     ``1 / accuracy`` of the requested one; whiskers and outliers follow
     exactly from the returned quartiles.
     """
-    return _box(f, by, measure, F.percentile_approx("x", list(QUARTILES), accuracy))
+    return _box(f, by, measure, F.percentile_approx("x", list(QUARTILES), accuracy), salts)

@@ -13,10 +13,12 @@ Plan shape, chosen for scale:
 * The window is partitioned by ``(order_id, order_date)``. Each order has
   one date, so this changes nothing, but it lets a date filter placed on
   the fact pass below the window down to the purchases scan.
-* No join is hinted. Adaptive execution measures each side at run time,
-  broadcasts a dimension only when it really is small, and otherwise keeps
-  a sort-merge join whose skewed partitions (one seller or product holding
-  a large share of lines) it splits.
+* No dimension is broadcast on faith. The few most frequent products and
+  sellers are split off and joined by broadcast (a bounded number of
+  rows), and the rest go through a join that adaptive execution turns into
+  a broadcast only when it measures the dimension small. One product or
+  seller holding a large share of all lines therefore never lands in a
+  single task.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions import clean_category, exact_sum_over, month_label, safe_div, sum_or_zero
 from storeflow.operators.etl import COST_RATIO, ORDER_CHANNEL, SKU_LENGTH
+from storeflow.operators.joins import HOT_KEY_LIMIT, heavy_hitters, left_join_split_hot
 from storeflow.schemas import FACT_COLUMNS
 
 
@@ -146,14 +149,25 @@ def line_profitability(lines: DataFrame, cost_ratio: float = COST_RATIO) -> Data
     )
 
 
-def join_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def _dimension_join(left: DataFrame, dim: DataFrame, key: str, hot_source: DataFrame, hot_key_limit: int) -> DataFrame:
+    if hot_key_limit <= 0:
+        return left.join(dim, key, "left")
+    return left_join_split_hot(left, dim, key, heavy_hitters(hot_source, key, hot_key_limit))
+
+
+def join_order_lines(
+    items: DataFrame, orders: DataFrame, products: DataFrame, hot_key_limit: int = HOT_KEY_LIMIT
+) -> DataFrame:
     """Lines left-joined to products, then orders; orphans keep null attributes.
 
     A null line price falls back to the catalog price, and
     ``line_total = qty * unit_price``. The category is cleaned after the join
-    so that lines of unknown products get ``unknown``.
+    so that lines of unknown products get ``unknown``. The most frequent
+    products are joined by broadcast, so a hot product does not pile up in
+    one task (see :mod:`storeflow.operators.joins`).
     """
-    joined = items.join(products, "product_id", "left").join(orders, "order_id", "left")
+    with_products = _dimension_join(items, products, "product_id", items, hot_key_limit)
+    joined = with_products.join(orders, "order_id", "left")
     price = F.coalesce(F.col("unit_price"), F.col("unit_price_prod"))
     return joined.withColumns(
         {
@@ -164,10 +178,17 @@ def join_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -
     ).withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
 
-def attach_warehouses(lines: DataFrame, warehouses: DataFrame | None) -> DataFrame:
+def attach_warehouses(
+    lines: DataFrame,
+    warehouses: DataFrame | None,
+    orders: DataFrame | None = None,
+    hot_key_limit: int = HOT_KEY_LIMIT,
+) -> DataFrame:
     """Warehouse name, city and state of each line's order.
 
     Without a warehouse table the name is the warehouse id and the rest null.
+    With ``orders``, the warehouses with the most orders are joined by
+    broadcast, so a hot seller does not pile up in one task.
     """
     if warehouses is None:
         return lines.withColumns(
@@ -177,7 +198,9 @@ def attach_warehouses(lines: DataFrame, warehouses: DataFrame | None) -> DataFra
                 "warehouse_state": F.lit(None).cast("string"),
             }
         )
-    return lines.join(conform_warehouses(warehouses), "warehouse_id", "left")
+    if orders is None:
+        return lines.join(conform_warehouses(warehouses), "warehouse_id", "left")
+    return _dimension_join(lines, conform_warehouses(warehouses), "warehouse_id", orders, hot_key_limit)
 
 
 def build_fact(
@@ -186,16 +209,18 @@ def build_fact(
     products: DataFrame,
     warehouses: DataFrame | None,
     cost_ratio: float = COST_RATIO,
+    hot_key_limit: int = HOT_KEY_LIMIT,
 ) -> DataFrame:
     """The profitability fact from curated orders, items, products and warehouses.
 
     One row per item row, duplicates kept. Columns follow
     :data:`storeflow.schemas.FACT_COLUMNS`.
     """
-    lines = join_order_lines(conform_items(items), conform_orders(orders), conform_products(products))
+    conformed_orders = conform_orders(orders)
+    lines = join_order_lines(conform_items(items), conformed_orders, conform_products(products), hot_key_limit)
     allocated = allocate_order_amounts(lines)
     priced = line_profitability(allocated, cost_ratio)
-    return attach_warehouses(priced, warehouses).select(*FACT_COLUMNS)
+    return attach_warehouses(priced, warehouses, conformed_orders, hot_key_limit).select(*FACT_COLUMNS)
 
 
 def fallback_orders(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 
 
 def duckdb_over_folder(folder: str):
-    """A DuckDB connection with one view per ``<name>.parquet`` in ``folder``."""
+    """A DuckDB connection with one view per ``<name>.parquet`` (file or folder of parts) in ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 
