@@ -13,10 +13,11 @@ Plan shape, chosen for scale:
 * The window is partitioned by ``(order_id, order_date)``. Each order has
   one date, so this changes nothing, but it lets a date filter placed on
   the fact pass below the window down to the purchases scan.
-* No dimension is broadcast on faith. The few most frequent products and
-  sellers are split off and joined by broadcast (a bounded number of
-  rows), and the rest go through a join that adaptive execution turns into
-  a broadcast only when it measures the dimension small. One product or
+* No dimension is broadcast on faith. The few most frequent products are
+  split off and joined by broadcast (a bounded number of rows), and the
+  rest go through a join that adaptive execution turns into a broadcast
+  only when it measures the dimension small. The warehouse join is split
+  the same way when the caller lists the hot sellers. One product or
   seller holding a large share of all lines therefore never lands in a
   single task.
 """
@@ -181,14 +182,13 @@ def join_order_lines(
 def attach_warehouses(
     lines: DataFrame,
     warehouses: DataFrame | None,
-    orders: DataFrame | None = None,
-    hot_key_limit: int = HOT_KEY_LIMIT,
+    hot_warehouses: DataFrame | None = None,
 ) -> DataFrame:
     """Warehouse name, city and state of each line's order.
 
     Without a warehouse table the name is the warehouse id and the rest null.
-    With ``orders``, the warehouses with the most orders are joined by
-    broadcast, so a hot seller does not pile up in one task.
+    Warehouses listed in ``hot_warehouses`` are joined by broadcast, so a
+    hot seller does not pile up in one task.
     """
     if warehouses is None:
         return lines.withColumns(
@@ -198,9 +198,10 @@ def attach_warehouses(
                 "warehouse_state": F.lit(None).cast("string"),
             }
         )
-    if orders is None:
-        return lines.join(conform_warehouses(warehouses), "warehouse_id", "left")
-    return _dimension_join(lines, conform_warehouses(warehouses), "warehouse_id", orders, hot_key_limit)
+    dim = conform_warehouses(warehouses)
+    if hot_warehouses is None:
+        return lines.join(dim, "warehouse_id", "left")
+    return left_join_split_hot(lines, dim, "warehouse_id", hot_warehouses)
 
 
 def build_fact(
@@ -210,9 +211,16 @@ def build_fact(
     warehouses: DataFrame | None,
     cost_ratio: float = COST_RATIO,
     hot_key_limit: int = HOT_KEY_LIMIT,
+    hot_warehouses: DataFrame | None = None,
 ) -> DataFrame:
     """The profitability fact from curated orders, items, products and warehouses.
 
+    The most frequent products (counted over ``items``) are split off the
+    product join. ``hot_warehouses`` (a bounded list of ``warehouse_id``,
+    such as :func:`storeflow.operators.joins.heavy_hitters` of the sellers'
+    lines or of stored orders) does the same for the warehouse join; which
+    keys are listed only affects balance, never the result.
+
     One row per item row, duplicates kept. Columns follow
     :data:`storeflow.schemas.FACT_COLUMNS`.
     """
@@ -220,7 +228,7 @@ def build_fact(
     lines = join_order_lines(conform_items(items), conformed_orders, conform_products(products), hot_key_limit)
     allocated = allocate_order_amounts(lines)
     priced = line_profitability(allocated, cost_ratio)
-    return attach_warehouses(priced, warehouses, conformed_orders, hot_key_limit).select(*FACT_COLUMNS)
+    return attach_warehouses(priced, warehouses, hot_warehouses).select(*FACT_COLUMNS)
 
 
 def fallback_orders(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
 from storeflow.operators import warehouses as warehouse_ops
 from storeflow.operators.filters import FactFilters
+from storeflow.operators.joins import heavy_hitters
 from storeflow.schemas import CURATED_SCHEMAS, DECODED_ORDERS_SCHEMA
 from storeflow.session import fresh_dir
 from storeflow.sources import files as file_io
@@ -45,15 +46,23 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return read_raw_tables(spark, raw_dir)
 
 
-def curated_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+def curated_tables(spark: SparkSession, raw_dir: str) -> etl_ops.CuratedTables:
     """The eight curated tables as lazy plans over the raw export."""
     return etl_ops.build_curated(raw_tables(spark, raw_dir))
 
 
+def fact_of(c: etl_ops.CuratedTables) -> DataFrame:
+    """The fact over curated tables; hot sellers are counted on the raw lines' seller column."""
+    sellers = c.raw["order_lines"].select(F.col("seller_id").alias("warehouse_id"))
+    return fact_ops.build_fact(
+        c["orders"], c["order_items"], c["products"], c["warehouses"],
+        hot_warehouses=heavy_hitters(sellers, "warehouse_id"),
+    )
+
+
 def build_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The order-line profitability fact over the curated tables."""
-    c = curated_tables(spark, raw_dir)
-    return fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"])
+    return fact_of(curated_tables(spark, raw_dir))
 
 
 def filtered_fact(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
@@ -206,7 +215,7 @@ def order_date_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, raw_dir: str) -> DataFrame:
     c = curated_tables(spark, raw_dir)
-    fact = fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"])
+    fact = fact_of(c)
     return filter_ops.filter_options(c["orders"], c["warehouses"], fact)
 
 
@@ -320,7 +329,7 @@ def loss_making_products(
 def top_categories(spark: SparkSession, raw_dir: str, n: int = 15, filters: FactFilters | None = None) -> DataFrame:
     c = curated_tables(spark, raw_dir)
     f = filter_ops.filter_fact(
-        fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"]), filters
+        fact_of(c), filters
     )
     return product_ops.top_categories(f, c["products"], n)
 
@@ -345,7 +354,7 @@ def customer_order_span(
 def top_customers(spark: SparkSession, raw_dir: str, n: int = 20, filters: FactFilters | None = None) -> DataFrame:
     c = curated_tables(spark, raw_dir)
     f = filter_ops.filter_fact(
-        fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"]), filters
+        fact_of(c), filters
     )
     return customer_ops.top_customers(f, c["users"], n)
 
@@ -419,7 +428,7 @@ def review_order_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters
     """Each curated review with its order's filtered revenue (null when no line remains)."""
     c = curated_tables(spark, raw_dir)
     f = filter_ops.filter_fact(
-        fact_ops.build_fact(c["orders"], c["order_items"], c["products"], c["warehouses"]), filters
+        fact_of(c), filters
     )
     return review_ops.review_order_revenue(c["reviews"], f)
 

@@ -31,6 +31,7 @@ from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
 from storeflow.operators import warehouses as warehouse_ops
 from storeflow.operators.fact import build_fact
+from storeflow.operators.joins import heavy_hitters
 from storeflow.operators.filters import FactFilters, filter_fact, filter_options, order_date_bounds
 from storeflow.plans.etl_job import run_etl
 from storeflow.sources.catalog import load_catalog
@@ -203,7 +204,10 @@ def build_report(
     root = out_dir.rstrip("/")
     run_etl(spark, raw_dir, f"{root}/curated")
     catalog = load_catalog(spark, f"{root}/curated")
-    fact = build_fact(catalog["orders"], catalog["order_items"], catalog["products"], catalog["warehouses"])
+    fact = build_fact(
+        catalog["orders"], catalog["order_items"], catalog["products"], catalog["warehouses"],
+        hot_warehouses=heavy_hitters(catalog["orders"], "warehouse_id"),
+    )
     write_table(filter_fact(fact, filters), f"{root}/fact")
     stored_fact = spark.read.parquet(f"{root}/fact")
 
