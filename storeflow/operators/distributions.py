@@ -59,6 +59,10 @@ BOX_GROUPINGS = (
 )
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q1", "median", "q3")
+# Percentage grid around each quartile for the sketch-based quartiles.
+GRID_STEP = 0.005
+GRID_HALF_WIDTH = 20
 WHISKER_REACH = 1.5
 # Buckets a group's values are spread over when whiskers are computed.
 BOX_SALTS = 32
@@ -135,22 +139,55 @@ def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int |
     return histogram(values, column, bins or ROLLUP_BINS[metric])
 
 
-def _box(f: DataFrame, by: str, measure: str, quartiles: Column, salts: int) -> DataFrame:
+def _exact_quartiles(values: DataFrame) -> DataFrame:
+    stats = values.groupBy("group_value").agg(
+        F.percentile("x", list(QUARTILES)).alias("qs"), F.count(F.lit(1)).alias("values")
+    )
+    return stats.select(
+        "group_value", *[F.col("qs")[i].alias(name) for i, name in enumerate(QUARTILE_NAMES)], "values"
+    )
+
+
+def _approx_quartiles(values: DataFrame, accuracy: int) -> DataFrame:
+    """Quartiles from a quantile sketch, each a value of its group near rank p(k-1).
+
+    A sketch asked for percentage q returns the value of rank ceil(q*k)-1
+    (to within k/accuracy ranks). To land on the rank nearest p*(k-1), the
+    sketch is asked for a grid of percentages around each quartile, and per
+    group the grid point whose rank is round(p*(k-1)) is taken, falling back
+    to p itself when no grid point hits it (very large groups, where one
+    rank is far inside the allowed error anyway).
+    """
+    offsets = range(-GRID_HALF_WIDTH, GRID_HALF_WIDTH + 1)
+    grids = [[min(1.0, max(0.0, p + j * GRID_STEP)) for j in offsets] for p in QUARTILES]
+    flat = [q for grid in grids for q in grid]
+    stats = values.groupBy("group_value").agg(
+        F.percentile_approx("x", flat, accuracy).alias("qs"), F.count(F.lit(1)).alias("values")
+    )
+    k = F.col("values").cast("double")
+    picked = []
+    for i, (p, grid) in enumerate(zip(QUARTILES, grids)):
+        target = F.rint(F.lit(p) * (k - F.lit(1.0)))
+        step = F.floor(((target + F.lit(1.0)) / k - F.lit(p)) / F.lit(GRID_STEP))
+        j = F.least(F.greatest(step, F.lit(-GRID_HALF_WIDTH)), F.lit(GRID_HALF_WIDTH)).cast("int")
+        q = F.element_at(F.array(*[F.lit(v) for v in grid]), j + F.lit(GRID_HALF_WIDTH + 1))
+        hits = (F.ceil(q * k) - F.lit(1)) == target
+        offset = F.when(hits, j).otherwise(F.lit(0))
+        base = i * len(grid)
+        picked.append(F.element_at(F.col("qs"), offset + F.lit(base + GRID_HALF_WIDTH + 1)).alias(QUARTILE_NAMES[i]))
+    return stats.select("group_value", *picked, "values")
+
+
+def _box(f: DataFrame, by: str, measure: str, quartiles, salts: int) -> DataFrame:
     shared_dir(f.sparkSession)
     values = (
         f.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
         .select(F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x"))
         .checkpoint(eager=True)
     )
-    stats = values.groupBy("group_value").agg(quartiles.alias("qs"), F.count(F.lit(1)).alias("values"))
+    stats = quartiles(values)
     iqr = F.col("q3") - F.col("q1")
-    fences = stats.select(
-        "group_value",
-        F.col("qs")[0].alias("q1"),
-        F.col("qs")[1].alias("median"),
-        F.col("qs")[2].alias("q3"),
-        "values",
-    ).withColumns(
+    fences = stats.withColumns(
         {
             "_lo_fence": F.col("q1") - F.lit(WHISKER_REACH) * iqr,
             "_hi_fence": F.col("q3") + F.lit(WHISKER_REACH) * iqr,
@@ -191,7 +228,7 @@ def _box(f: DataFrame, by: str, measure: str, quartiles: Column, salts: int) ->
 
 def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct", salts: int = BOX_SALTS) -> DataFrame:
     """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count."""
-    return _box(f, by, measure, F.percentile("x", list(QUARTILES)), salts)
+    return _box(f, by, measure, _exact_quartiles, salts)
 
 
 def approx_box_stats(
@@ -199,8 +236,9 @@ def approx_box_stats(
 ) -> DataFrame:
     """As :func:`box_stats`, with quartiles from a bounded-memory quantile sketch.
 
-    Each quartile is a value of the group whose rank is within
-    ``1 / accuracy`` of the requested one; whiskers and outliers follow
-    exactly from the returned quartiles.
+    Each quartile is a value of the group at (or, for groups of more than
+    about 200 values, within one rank plus ``k / accuracy`` of) the rank
+    nearest ``p * (k - 1)``; whiskers and outliers follow exactly from the
+    returned quartiles. Memory per group is bounded by the sketch size.
     """
-    return _box(f, by, measure, F.percentile_approx("x", list(QUARTILES), accuracy), salts)
+    return _box(f, by, measure, lambda values: _approx_quartiles(values, accuracy), salts)

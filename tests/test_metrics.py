@@ -70,17 +70,20 @@ def test_box_stats_quartiles_and_outliers(spark):
     assert (r.lower_whisker, r.upper_whisker, r.outliers, r.values) == (1.0, 3.0, 1, 4)
 
 
-def test_approx_box_stats_returns_group_values(spark):
-    random.seed(7)
-    values = [random.random() * 100 for _ in range(2000)]
+@pytest.mark.parametrize("k", [1, 2, 3, 7, 40, 41, 99, 150, 2000])
+def test_approx_box_stats_pick_the_nearest_rank(spark, k):
+    random.seed(k)
+    values = [random.random() * 100 for _ in range(k)]
     f = fact_rows(spark, [{"sku": "s", "margin_pct": v} for v in values])
     r = dist.approx_box_stats(f, "sku", "margin_pct").first()
     ordered = sorted(values)
-    k = len(ordered)
     for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
         rank = ordered.index(q)
-        assert abs(rank - p * (k - 1)) <= 0.01 * k
+        assert abs(rank - p * (k - 1)) <= max(0.5, 0.01 * k), (p, rank)
     assert r.values == k
+    lo, hi = r.q1 - 1.5 * (r.q3 - r.q1), r.q3 + 1.5 * (r.q3 - r.q1)
+    assert r.lower_whisker == min(v for v in values if v >= lo)
+    assert r.outliers == sum(1 for v in values if v < lo or v > hi)
 
 
 def test_ordered_positions_match_a_window_under_any_partitioning(spark):
