@@ -444,6 +444,11 @@ def weekly_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | Non
     return ts_ops.weekly_revenue(filtered_fact(spark, raw_dir, filters))
 
 
+def daily_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Filtered revenue per calendar day, from the first to the last dated day, gaps as 0."""
+    return ts_ops.daily_revenue(filtered_fact(spark, raw_dir, filters))
+
+
 def cumulative_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
     return ts_ops.cumulative_revenue(filtered_fact(spark, raw_dir, filters))
 

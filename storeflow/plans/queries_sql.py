@@ -694,6 +694,8 @@ SELECT w.week_end, coalesce(s.revenue, 0.0) AS revenue FROM weeks w LEFT JOIN we
     CURATED_FACT_CTES + ",",
 )
 
+DAILY_REVENUE_SQL = _with("SELECT day, revenue FROM daily", CURATED_FACT_CTES + "," + DAILY_CTE)
+
 CUMULATIVE_REVENUE_SQL = _with(
     f"SELECT day, revenue, {_xsum_over('revenue', 'ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW')} "
     "AS cum_revenue FROM daily",
@@ -798,6 +800,52 @@ FROM vals v JOIN fences USING (group_value) GROUP BY v.group_value""",
 )
 
 
+def filtered_fact_sql(
+    start: str | None = None,
+    end_exclusive: str | None = None,
+    category: str | None = None,
+    warehouse_state: str | None = None,
+    sku_pattern: str | None = None,
+    product_pattern: str | None = None,
+    qty_lo: float = 0,
+    qty_hi: float = 0,
+    rev_lo: float = 0,
+    rev_hi: float = 0,
+) -> str:
+    """The fact under dashboard filters; ``end_exclusive`` is the midnight after the last day."""
+    conds = []
+    if start:
+        conds.append(f"order_date >= TIMESTAMP '{start}'")
+    if end_exclusive:
+        conds.append(f"order_date < TIMESTAMP '{end_exclusive}'")
+    if category is not None:
+        conds.append(f"category = '{category}'")
+    if warehouse_state is not None:
+        conds.append(f"warehouse_state = '{warehouse_state}'")
+    if sku_pattern:
+        conds.append(f"regexp_matches(sku, '{sku_pattern}', 'i')")
+    if product_pattern:
+        conds.append(f"regexp_matches(product_id, '{product_pattern}', 'i')")
+    if qty_lo > 0:
+        conds.append(f"qty >= {float(qty_lo)}")
+    if qty_hi > 0:
+        conds.append(f"qty <= {float(qty_hi)}")
+    where = " AND ".join(conds) or "TRUE"
+    bounds = []
+    if rev_lo > 0:
+        bounds.append(f"order_revenue >= {float(rev_lo)}")
+    if rev_hi > 0:
+        bounds.append(f"order_revenue <= {float(rev_hi)}")
+    having = " AND ".join(bounds) or "TRUE"
+    return _with(
+        f"""
+kept AS (SELECT * FROM build_fact WHERE {where}),
+revenue AS (SELECT *, coalesce({_xsum_over("net_line_revenue", "PARTITION BY order_id")}, 0.0) AS order_revenue FROM kept)
+SELECT * EXCLUDE (order_revenue) FROM revenue WHERE {having}""",
+        CURATED_FACT_CTES + ",",
+    )
+
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 SQL_BY_QUERY = {
     "etl_users": ETL_USERS_SQL,
@@ -861,6 +909,7 @@ SQL_BY_QUERY = {
     "reviews_per_month": REVIEWS_PER_MONTH_SQL,
     "review_order_revenue": REVIEW_ORDER_REVENUE_SQL,
     "weekly_revenue": WEEKLY_REVENUE_SQL,
+    "daily_revenue": DAILY_REVENUE_SQL,
     "cumulative_revenue": CUMULATIVE_REVENUE_SQL,
     "rolling_revenue_7d": ROLLING_REVENUE_7D_SQL,
     "monthly_revenue_profit": MONTHLY_REVENUE_PROFIT_SQL,
