@@ -145,10 +145,12 @@ def build_orders(
     discount = F.when(
         F.col("paid").isNull(), F.lit(0.0)
     ).otherwise(round2(F.greatest(basket - F.col("paid"), F.lit(0.0))))
+    # The person lookup goes first, so that the result leaves the last joins
+    # hash-partitioned by order_id, which the fact's join on order_id reuses.
     return (
-        purchases.join(lines, "order_id", "left")
+        purchases.join(people, "customer_id", "left")
+        .join(lines, "order_id", "left")
         .join(paid, "order_id", "left")
-        .join(people, "customer_id", "left")
         .select(
             "order_id",
             "user_id",

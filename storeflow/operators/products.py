@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, safe_div, sum_or_zero
 from storeflow.operators.ordering import ordered_positions, top_n
+from storeflow.operators.warehouses import two_groupings
 
 
 def _grouped(f: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,15 +55,10 @@ def category_profitability(f: DataFrame) -> DataFrame:
 
 
 def quantity_vs_revenue(f: DataFrame) -> DataFrame:
-    """Quantity and revenue per SKU and per category, tagged by ``dim``."""
-    parts = []
-    for dim in ("sku", "category"):
-        parts.append(
-            _grouped(f, [dim])
-            .agg(sum_or_zero("qty").alias("qty"), sum_or_zero("net_line_revenue").alias("revenue"))
-            .select(F.lit(dim).alias("dim"), F.col(dim).alias("value"), "qty", "revenue")
-        )
-    return parts[0].unionByName(parts[1])
+    """Quantity and revenue per SKU and per category, tagged by ``dim``; one pass over ``f``."""
+    return two_groupings(
+        f, "sku", "category", sum_or_zero("qty").alias("qty"), sum_or_zero("net_line_revenue").alias("revenue")
+    )
 
 
 def category_revenue_share(f: DataFrame, n: int | None = 15) -> DataFrame:

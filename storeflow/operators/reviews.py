@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import month_label
-from storeflow.operators.kpis import is_return
+from storeflow.operators.kpis import is_return, order_economics
 from storeflow.operators.ordering import top_n
 
 
@@ -89,7 +89,5 @@ def sample_reviews(reviews: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
 
 def review_order_revenue(reviews: DataFrame, f: DataFrame) -> DataFrame:
     """Each review with its order's filtered revenue (null when no line survived)."""
-    from storeflow.operators.kpis import order_economics
-
     per_order = order_economics(f).select("order_id", F.col("revenue").alias("order_revenue"))
     return reviews.join(per_order, "order_id", "left")

@@ -90,7 +90,7 @@ SECTIONS: dict[str, tuple[str, ...]] = {
 }
 
 # Concurrent dataset writes submitted from the driver.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 def report_datasets(f: DataFrame, c: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
