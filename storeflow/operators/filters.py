@@ -62,6 +62,15 @@ def _lower_bound(value: dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime.combine(value, dt.time.min)
 
 
+def _naive(value: dt.datetime):
+    """A ``timestamp_ntz`` literal of a wall-clock time.
+
+    Built from text, because a Python datetime literal would be converted
+    through the local time zone of the Python process.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def filter_date_range(fact: DataFrame, start=None, end=None) -> DataFrame:
     """Lines whose ``order_date`` lies in the range; null dates never pass.
 
@@ -70,13 +79,13 @@ def filter_date_range(fact: DataFrame, start=None, end=None) -> DataFrame:
     """
     out = fact
     if start is not None:
-        out = out.where(F.col("order_date") >= F.lit(_lower_bound(start)).cast("timestamp_ntz"))
+        out = out.where(F.col("order_date") >= _naive(_lower_bound(start)))
     if end is not None:
         if isinstance(end, dt.datetime):
-            out = out.where(F.col("order_date") <= F.lit(end).cast("timestamp_ntz"))
+            out = out.where(F.col("order_date") <= _naive(end))
         else:
             next_day = dt.datetime.combine(end + dt.timedelta(days=1), dt.time.min)
-            out = out.where(F.col("order_date") < F.lit(next_day).cast("timestamp_ntz"))
+            out = out.where(F.col("order_date") < _naive(next_day))
     return out
 
 

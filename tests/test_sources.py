@@ -93,3 +93,35 @@ def test_export_fact_round_trip(spark, small_dir, scratch):
     assert normalised_rows(back.collect()) == normalised_rows(fact.collect())
     again = queries.export_fact(spark, small_dir, os.path.join(scratch, "export"))
     assert again.count() == fact.count()
+
+
+def test_jdbc_read_falls_back_to_empty(spark):
+    from storeflow.sources.jdbc import read_jdbc_table
+
+    # made-up URL of a database that does not exist: both names fail, the result is empty and typed
+    df = read_jdbc_table(spark, "jdbc:nosuchdb://nowhere/db", "orders", CURATED_SCHEMAS["orders"])
+    assert df.count() == 0 and df.schema == CURATED_SCHEMAS["orders"]
+
+
+def test_date_filter_ignores_process_time_zone(spark):
+    import time
+
+    from storeflow.operators.filters import filter_date_range
+    from storeflow.schemas import FACT_SCHEMA
+
+    names = FACT_SCHEMA.fieldNames()
+    row = tuple(dt.datetime(2018, 1, 31, 23, 30) if n == "order_date" else None for n in names)
+    fact = spark.createDataFrame([row], FACT_SCHEMA)
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/Sao_Paulo"
+    time.tzset()
+    try:
+        assert filter_date_range(fact, dt.date(2018, 1, 31), dt.date(2018, 1, 31)).count() == 1
+        assert filter_date_range(fact, dt.datetime(2018, 1, 31, 23, 30), None).count() == 1
+        assert filter_date_range(fact, None, dt.datetime(2018, 1, 31, 23, 29)).count() == 0
+    finally:
+        if old is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
