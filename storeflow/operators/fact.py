@@ -40,7 +40,7 @@ def conform_items(items: DataFrame) -> DataFrame:
     ``price``, else it is null.
     """
     cols = set(items.columns)
-    qty = F.coalesce(F.col("qty").cast("double"), F.lit(1.0)) if "qty" in cols else F.lit(1.0)
+    qty = F.coalesce(F.col("qty").try_cast("double"), F.lit(1.0)) if "qty" in cols else F.lit(1.0)
     if "unit_price" in cols:
         price = F.col("unit_price").try_cast("double")
     elif "price" in cols:
