@@ -37,7 +37,8 @@ from storeflow.sources import files as file_io
 from storeflow.sources.catalog import load_catalog as load_curated_catalog
 from storeflow.sources.catalog import read_first_available
 from storeflow.sources.payloads import decode_order_payloads as decode_payloads
-from storeflow.sources.raw import read_raw_tables, read_responses
+from storeflow.sources.raw import read_raw_tables, read_responses, table_glob
+from storeflow.streaming import start_order_payload_stream
 
 
 # ---------------------------------------------------------------- building blocks
@@ -149,6 +150,18 @@ def decode_order_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
     return decode_payloads(read_responses(spark, raw_dir))
 
 
+def stream_order_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the landed responses with the incremental (streaming) job, then read its output.
+
+    One available-now run over the responses table appends the decoded rows
+    to ``out_dir`` (a new shared folder by default); running it again with
+    the same checkpoint would add only responses that landed since.
+    """
+    out = out_dir or fresh_dir(spark, "payload-stream-out")
+    start_order_payload_stream(spark, table_glob(raw_dir, "responses"), out).awaitTermination()
+    return spark.read.schema(DECODED_ORDERS_SCHEMA).parquet(out)
+
+
 def read_first_available_source(spark: SparkSession, raw_dir: str, files_dir: str | None = None) -> DataFrame:
     """Curated orders from the first source with data: API responses, then files.
 

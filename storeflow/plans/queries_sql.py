@@ -863,6 +863,7 @@ SQL_BY_QUERY = {
     "export_fact": BUILD_FACT_SQL,
     "fact_from_raw": FACT_FROM_RAW_SQL,
     "decode_order_payloads": DECODE_ORDER_PAYLOADS_SQL,
+    "stream_order_payloads": DECODE_ORDER_PAYLOADS_SQL,
     "read_first_available_source": FIRST_AVAILABLE_ORDERS_SQL,
     "read_optional_csv": ETL_REVIEWS_SQL,
     "order_date_bounds": ORDER_DATE_BOUNDS_SQL,

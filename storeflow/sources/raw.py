@@ -17,6 +17,17 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def table_glob(root: str, name: str, fmt: str = "parquet") -> str:
+    """The table's location as a glob matching it whether it is one file or a folder of parts.
+
+    Streaming file sources need a folder or a pattern; a one-character class
+    on the last letter makes the path a pattern without matching anything
+    else.
+    """
+    path = table_path(root, name, fmt)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def bind_columns(df: DataFrame, schema: T.StructType, tolerant: bool = False) -> DataFrame:
     """Select the schema's columns by name and cast them to the declared types.
 
