@@ -12,4 +12,6 @@
 * ``timeseries``     daily, weekly and monthly series, Pareto
 * ``distributions``  histograms and box statistics
 * ``ordering``       distributed ranks, running totals and top-n
+* ``grouping``       several groupings of one input in one pass
+* ``joins``          dimension joins that split off hot keys
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, safe_div, sum_or_zero
 from storeflow.operators.ordering import ordered_positions, top_n
-from storeflow.operators.warehouses import two_groupings
+from storeflow.operators.grouping import two_groupings
 
 
 def _grouped(f: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import sum_or_zero
+from storeflow.operators.grouping import two_groupings
 from storeflow.operators.ordering import top_n, top_n_per_level
 
 
@@ -22,23 +23,6 @@ def _present(f: DataFrame, *keys: str) -> DataFrame:
     return out
 
 
-def two_groupings(f: DataFrame, first: str, second: str, *aggs) -> DataFrame:
-    """``aggs`` per value of ``first`` and per value of ``second`` in one pass over ``f``.
-
-    Grouping sets aggregate both groupings from a single scan of the input,
-    so an expensive input (the fact) is computed once. Rows are tagged with
-    ``dim`` (the column name) and ``value``; null keys are left out.
-    """
-    grouped = f.groupingSets([[first], [second]], first, second).agg(F.grouping_id().alias("_set"), *aggs)
-    by_first = F.col("_set") == F.lit(1)
-    tagged = grouped.select(
-        F.when(by_first, F.lit(first)).otherwise(F.lit(second)).alias("dim"),
-        F.when(by_first, F.col(first)).otherwise(F.col(second)).cast("string").alias("value"),
-        *[c for c in grouped.columns if c not in (first, second, "_set")],
-    )
-    return tagged.where(F.col("value").isNotNull())
-
-
 def warehouse_scorecard(f: DataFrame) -> DataFrame:
     """Per warehouse id and per warehouse name: revenue, profit, orders, shipping, qty."""
     return two_groupings(
