@@ -77,15 +77,18 @@ def filtered_fact(spark: SparkSession, raw_dir: str, filters: FactFilters | None
 
 
 def etl_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated users: person id, first-purchase date, city and state, one row per distinct combination."""
     r = raw_tables(spark, raw_dir)
     return etl_ops.build_users(r["customers"], r["purchases"])
 
 
 def etl_warehouses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated warehouses: every seller, named by the first eight characters of its id."""
     return etl_ops.build_warehouses(raw_tables(spark, raw_dir)["sellers"])
 
 
 def etl_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated products: translated category, exact median sold price, 70% cost and SKU."""
     r = raw_tables(spark, raw_dir)
     return etl_ops.build_products(r["products"], r["order_lines"], r["category_names"])
 
@@ -99,25 +102,30 @@ def approx_product_prices(spark: SparkSession, raw_dir: str, accuracy: int = 100
 
 
 def etl_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated orders: person, purchase time, main seller, freight total and discount implied by payments."""
     r = raw_tables(spark, raw_dir)
     return etl_ops.build_orders(r["purchases"], r["customers"], r["order_lines"], r["payments"])
 
 
 def etl_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated order items: every raw line with quantity one and its price, repeats kept."""
     return etl_ops.build_order_items(raw_tables(spark, raw_dir)["order_lines"])
 
 
 def etl_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated reviews: renamed, dated to the day, with the product of the order's first line."""
     r = raw_tables(spark, raw_dir)
     return etl_ops.build_reviews(r["reviews"], r["order_lines"])
 
 
 def etl_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated returns: cancelled or unavailable orders with their purchase date and amount paid."""
     r = raw_tables(spark, raw_dir)
     return etl_ops.build_returns(r["purchases"], r["payments"])
 
 
 def etl_marketing_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated marketing spend: monthly ads budget scaled to order volume, and social at 40% of it."""
     return etl_ops.build_marketing_spend(raw_tables(spark, raw_dir)["purchases"])
 
 
@@ -221,49 +229,60 @@ def read_optional_csv(spark: SparkSession, raw_dir: str, csv_dir: str | None = N
 
 
 def order_date_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Earliest and latest order date, the default range of the date filter."""
     return filter_ops.order_date_bounds(etl_orders(spark, raw_dir))
 
 
 def filter_options(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The sorted choices of every dimension filter, with their position."""
     c = curated_tables(spark, raw_dir)
     fact = fact_of(c)
     return filter_ops.filter_options(c["orders"], c["warehouses"], fact)
 
 
 def reviews_in_rating_range(spark: SparkSession, raw_dir: str, lo: int = 0, hi: int = 5) -> DataFrame:
+    """Curated reviews with a rating in the inclusive range ``lo``..``hi``."""
     return filter_ops.filter_rating(etl_reviews(spark, raw_dir), lo, hi)
 
 
 def kpi_summary(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Header figures over the filtered fact: revenue, gross profit, orders, AOV and margin."""
     return kpi_ops.kpi_summary(filtered_fact(spark, raw_dir, filters))
 
 
 def return_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of all curated orders that were cancelled or unavailable (ignores the filters)."""
     return kpi_ops.return_rate(etl_orders(spark, raw_dir))
 
 
 def kpi_header_labels(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """The header figures as display text: money, percentages and counts."""
     return kpi_ops.kpi_header_labels(kpi_summary(spark, raw_dir, filters), return_rate(spark, raw_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyers, buyers with more than one order, and their share."""
     return kpi_ops.repeat_purchase_rate(etl_orders(spark, raw_dir))
 
 
 def order_economics(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per filtered order: revenue, shipping and discount over its remaining lines."""
     return kpi_ops.order_economics(filtered_fact(spark, raw_dir, filters))
 
 
 def orders_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated orders per status, largest first, with a rank."""
     return kpi_ops.orders_by_status(etl_orders(spark, raw_dir))
 
 
 def orders_by_customer_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated orders per state of the buying person."""
     c = curated_tables(spark, raw_dir)
     return kpi_ops.orders_by_customer_state(c["orders"], c["users"])
 
 
 def revenue_by_channel(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Filtered revenue per sales channel."""
     return kpi_ops.revenue_by_channel(filtered_fact(spark, raw_dir, filters))
 
 
@@ -271,18 +290,22 @@ def revenue_by_channel(spark: SparkSession, raw_dir: str, filters: FactFilters |
 
 
 def marketing_spend_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Spend rows with the month normalised to year-month text."""
     return marketing_ops.marketing_spend_monthly(etl_marketing_spend(spark, raw_dir))
 
 
 def spend_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total marketing spend per channel."""
     return marketing_ops.spend_by_channel(etl_marketing_spend(spark, raw_dir))
 
 
 def monthly_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total marketing spend per month across channels."""
     return marketing_ops.monthly_spend(etl_marketing_spend(spark, raw_dir))
 
 
 def cpa_by_channel(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Monthly spend per channel over the filtered orders of that month and channel."""
     return marketing_ops.cpa_by_channel(etl_marketing_spend(spark, raw_dir), filtered_fact(spark, raw_dir, filters))
 
 
@@ -300,44 +323,53 @@ def table_preview(spark: SparkSession, raw_dir: str, n: int = 50) -> DataFrame:
 
 
 def product_profitability(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per product: filtered revenue, gross profit, quantity and mean line margin."""
     return product_ops.product_profitability(filtered_fact(spark, raw_dir, filters))
 
 
 def product_popularity(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per product: quantity sold and mean gross profit per line."""
     return product_ops.product_popularity(filtered_fact(spark, raw_dir, filters))
 
 
 def category_profitability(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per category: filtered revenue and gross profit, ranked by profit."""
     return product_ops.category_profitability(filtered_fact(spark, raw_dir, filters))
 
 
 def quantity_vs_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Quantity against revenue per SKU and per category."""
     return product_ops.quantity_vs_revenue(filtered_fact(spark, raw_dir, filters))
 
 
 def category_revenue_share(
     spark: SparkSession, raw_dir: str, n: int | None = 15, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Each top category's share of the top categories' revenue."""
     return product_ops.category_revenue_share(filtered_fact(spark, raw_dir, filters), n)
 
 
 def top_products(spark: SparkSession, raw_dir: str, n: int = 15, filters: FactFilters | None = None) -> DataFrame:
+    """Top products by filtered revenue."""
     return product_ops.top_products(filtered_fact(spark, raw_dir, filters), n)
 
 
 def top_products_by_profit(
     spark: SparkSession, raw_dir: str, n: int = 15, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Top products by filtered gross profit."""
     return product_ops.top_products_by_profit(filtered_fact(spark, raw_dir, filters), n)
 
 
 def loss_making_products(
     spark: SparkSession, raw_dir: str, n: int = 20, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Products with negative filtered gross profit, worst first."""
     return product_ops.loss_making_products(filtered_fact(spark, raw_dir, filters), n)
 
 
 def top_categories(spark: SparkSession, raw_dir: str, n: int = 15, filters: FactFilters | None = None) -> DataFrame:
+    """Top categories by revenue, falling back to line counts or catalog counts."""
     c = curated_tables(spark, raw_dir)
     f = filter_ops.filter_fact(
         fact_of(c), filters
@@ -346,6 +378,7 @@ def top_categories(spark: SparkSession, raw_dir: str, n: int = 15, filters: Fact
 
 
 def price_cost_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalog price against unit cost per product."""
     return product_ops.price_cost_points(etl_products(spark, raw_dir))
 
 
@@ -353,16 +386,19 @@ def price_cost_points(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_value(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per buyer: filtered revenue and distinct orders."""
     return customer_ops.customer_value(filtered_fact(spark, raw_dir, filters))
 
 
 def customer_order_span(
     spark: SparkSession, raw_dir: str, key: str = "user_id", filters: FactFilters | None = None
 ) -> DataFrame:
+    """Per buyer (or other key): whole days between first and last order date."""
     return customer_ops.customer_order_span(filtered_fact(spark, raw_dir, filters), key)
 
 
 def top_customers(spark: SparkSession, raw_dir: str, n: int = 20, filters: FactFilters | None = None) -> DataFrame:
+    """Top buyers by filtered revenue with order count and city."""
     c = curated_tables(spark, raw_dir)
     f = filter_ops.filter_fact(
         fact_of(c), filters
@@ -371,10 +407,12 @@ def top_customers(spark: SparkSession, raw_dir: str, n: int = 20, filters: FactF
 
 
 def top_user_locations(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
+    """Cities and states with the most curated user rows."""
     return customer_ops.top_user_locations(etl_users(spark, raw_dir), n)
 
 
 def new_users_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct new users per month of first purchase."""
     return customer_ops.new_users_per_month(etl_users(spark, raw_dir))
 
 
@@ -382,26 +420,31 @@ def new_users_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def warehouse_scorecard(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Per warehouse id and name: revenue, profit, orders, shipping and quantity."""
     return warehouse_ops.warehouse_scorecard(filtered_fact(spark, raw_dir, filters))
 
 
 def warehouse_month_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Filtered revenue per month and warehouse name, long form."""
     return warehouse_ops.warehouse_month_revenue(filtered_fact(spark, raw_dir, filters))
 
 
 def top_warehouses(spark: SparkSession, raw_dir: str, n: int = 20, filters: FactFilters | None = None) -> DataFrame:
+    """Top warehouse names by revenue, by profit and by quantity."""
     return warehouse_ops.top_warehouses(filtered_fact(spark, raw_dir, filters), n)
 
 
 def top_warehouse_regions(
     spark: SparkSession, raw_dir: str, n: int = 20, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Top warehouse cities and states by filtered revenue."""
     return warehouse_ops.top_warehouse_regions(filtered_fact(spark, raw_dir, filters), n)
 
 
 def warehouse_leaderboard(
     spark: SparkSession, raw_dir: str, n: int = 100, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Warehouses by filtered revenue with order counts, keyed by name, city and state."""
     return warehouse_ops.warehouse_leaderboard(filtered_fact(spark, raw_dir, filters), n)
 
 
@@ -409,29 +452,35 @@ def warehouse_leaderboard(
 
 
 def rating_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated review rows per rating."""
     return review_ops.rating_distribution(etl_reviews(spark, raw_dir))
 
 
 def return_rate_by_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per rating: share of reviewed orders that were cancelled or unavailable."""
     c = curated_tables(spark, raw_dir)
     return review_ops.return_rate_by_rating(c["reviews"], c["orders"])
 
 
 def reviews_with_sku(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every curated review with the SKU of its product."""
     c = curated_tables(spark, raw_dir)
     return review_ops.reviews_with_sku(c["reviews"], c["products"])
 
 
 def low_rated_skus(spark: SparkSession, raw_dir: str, max_rating: int = 2, n: int = 20) -> DataFrame:
+    """SKUs with the most reviews rated ``max_rating`` or lower."""
     c = curated_tables(spark, raw_dir)
     return review_ops.low_rated_skus(c["reviews"], c["products"], max_rating, n)
 
 
 def most_reviewed_products(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
+    """Products with the most curated review rows."""
     return review_ops.most_reviewed_products(etl_reviews(spark, raw_dir), n)
 
 
 def reviews_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct review ids per month of review date."""
     return review_ops.reviews_per_month(etl_reviews(spark, raw_dir))
 
 
@@ -445,6 +494,7 @@ def review_order_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters
 
 
 def sample_reviews(spark: SparkSession, raw_dir: str, n: int = 50, seed: int = 0) -> DataFrame:
+    """A reproducible sample of ``n`` curated reviews without replacement."""
     return review_ops.sample_reviews(etl_reviews(spark, raw_dir), n, seed)
 
 
@@ -452,6 +502,7 @@ def sample_reviews(spark: SparkSession, raw_dir: str, n: int = 50, seed: int = 0
 
 
 def weekly_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Filtered revenue per Monday-to-Sunday week, labelled by its Sunday, gaps as 0."""
     return ts_ops.weekly_revenue(filtered_fact(spark, raw_dir, filters))
 
 
@@ -461,38 +512,46 @@ def daily_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None
 
 
 def cumulative_revenue(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Running total of zero-filled daily filtered revenue."""
     return ts_ops.cumulative_revenue(filtered_fact(spark, raw_dir, filters))
 
 
 def rolling_revenue_7d(
     spark: SparkSession, raw_dir: str, days: int = 7, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Trailing ``days``-day mean of zero-filled daily filtered revenue."""
     return ts_ops.rolling_revenue(filtered_fact(spark, raw_dir, filters), days)
 
 
 def monthly_revenue_profit(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Filtered revenue and gross profit per month present."""
     return ts_ops.monthly_revenue_profit(filtered_fact(spark, raw_dir, filters))
 
 
 def trailing_months_long(
     spark: SparkSession, raw_dir: str, n: int = 12, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Revenue and gross profit of the last ``n`` months present, in long form."""
     return ts_ops.trailing_months_long(filtered_fact(spark, raw_dir, filters), n)
 
 
 def monthly_aov(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Average order value per month."""
     return ts_ops.monthly_aov(filtered_fact(spark, raw_dir, filters))
 
 
 def orders_per_month(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """Distinct filtered orders per month."""
     return ts_ops.orders_per_month(filtered_fact(spark, raw_dir, filters))
 
 
 def monthly_return_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase month: orders, returned orders and their ratio."""
     return ts_ops.monthly_return_rate(etl_orders(spark, raw_dir))
 
 
 def revenue_pareto(spark: SparkSession, raw_dir: str, filters: FactFilters | None = None) -> DataFrame:
+    """SKUs by descending revenue with rank and cumulative share of the total."""
     return ts_ops.revenue_pareto(filtered_fact(spark, raw_dir, filters))
 
 
@@ -502,6 +561,7 @@ def revenue_pareto(spark: SparkSession, raw_dir: str, filters: FactFilters | Non
 def order_revenue_histogram(
     spark: SparkSession, raw_dir: str, bins: int = 60, filters: FactFilters | None = None
 ) -> DataFrame:
+    """Equal-width histogram of per-order filtered revenue."""
     return dist_ops.order_revenue_histogram(filtered_fact(spark, raw_dir, filters), bins)
 
 
@@ -512,6 +572,7 @@ def line_histogram(
     bins: int | None = None,
     filters: FactFilters | None = None,
 ) -> DataFrame:
+    """Equal-width histogram of a per-line measure of the filtered fact."""
     return dist_ops.line_histogram(filtered_fact(spark, raw_dir, filters), measure, bins)
 
 
@@ -537,6 +598,7 @@ def rollup_histogram(
     bins: int | None = None,
     filters: FactFilters | None = None,
 ) -> DataFrame:
+    """Equal-width histogram of orders per buyer, date span per buyer or shipping per warehouse."""
     return dist_ops.rollup_histogram(filtered_fact(spark, raw_dir, filters), metric, bins)
 
 
@@ -547,6 +609,7 @@ def box_stats(
     measure: str = "margin_pct",
     filters: FactFilters | None = None,
 ) -> DataFrame:
+    """Exact box-plot statistics of a line measure per group."""
     return dist_ops.box_stats(filtered_fact(spark, raw_dir, filters), by, measure)
 
 
@@ -557,6 +620,7 @@ def approx_box_stats(
     measure: str = "margin_pct",
     filters: FactFilters | None = None,
 ) -> DataFrame:
+    """Box-plot statistics per group from bounded-memory quantile sketches."""
     return dist_ops.approx_box_stats(filtered_fact(spark, raw_dir, filters), by, measure)
 
 
