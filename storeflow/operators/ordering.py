@@ -32,13 +32,16 @@ def ordered_positions(
     running_sum: str | None = None,
     position_col: str = "position",
     running_col: str = "running_total",
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Add a 1-based position in ``order_by`` order and optionally a running sum.
 
-    ``partition_by`` restarts the numbering per value; it is meant for a few
-    groups (such as filter dimensions), because the offset table has one row
-    per range partition and group. ``order_by`` must make the order total
-    (end with a unique key) for positions to be reproducible.
+    ``partition_by`` restarts the numbering per value. The offset table has
+    one row per range partition and group; it is broadcast when the groups
+    are few (such as filter dimensions) and shuffle-joined otherwise
+    (``broadcast_offsets=False``). ``order_by`` must make the order total
+    (end with a unique key), or ties must be interchangeable, for positions
+    to be reproducible.
 
     The sorted rows are checkpointed to the session's shared checkpoint
     folder before their partition index is used twice (for the local
@@ -68,7 +71,7 @@ def ordered_positions(
     # plus the number of groups, so it is safe to broadcast.
     offsets = stats.select(*partition_by, _PART, *offset_cols)
 
-    out = local.join(F.broadcast(offsets), [*partition_by, _PART])
+    out = local.join(F.broadcast(offsets) if broadcast_offsets else offsets, [*partition_by, _PART])
     out = out.withColumn(position_col, F.col("_rows_before") + F.col("_local_pos"))
     drop = [_PART, "_local_pos", "_rows_before"]
     if running_sum is not None:

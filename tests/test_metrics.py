@@ -189,3 +189,15 @@ def test_header_labels(spark):
         percent_label(F.col("c")).alias("c"), count_label(F.col("n")).alias("n"),
     ).first()
     assert (r.a, r.b, r.c, r.n) == ("R$1,234,568", "R$-1,234", "12.34%", "1,234,567")
+
+
+def test_large_groups_take_the_rank_path_with_the_same_quartiles(spark, odd_dir):
+    from storeflow.plans import queries
+
+    f = queries.build_fact(spark, odd_dir)
+    by_aggregate = sorted(tuple(r) for r in dist.box_stats(f, "warehouse_name", "net_line_revenue").collect())
+    by_rank = sorted(tuple(r) for r in dist.box_stats(f, "warehouse_name", "net_line_revenue", max_group_values=5).collect())
+    assert len(by_rank) == len(by_aggregate)
+    for a, b in zip(by_aggregate, by_rank):
+        assert a[0] == b[0] and a[5:] == b[5:]
+        assert a[1:5] == pytest.approx(b[1:5], rel=1e-12)
