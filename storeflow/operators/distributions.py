@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from storeflow.operators.customers import customer_order_span, customer_value
 from storeflow.operators.kpis import order_economics
-from storeflow.operators.ordering import ordered_positions
+from storeflow.operators.quantiles import MAX_GROUP_VALUES, exact_percentiles
 from storeflow.operators.warehouses import warehouse_scorecard
 from storeflow.sources.files import empty_table
 from storeflow.schemas import ddl_schema
@@ -65,8 +65,6 @@ QUARTILE_NAMES = ("q1", "median", "q3")
 GRID_STEP = 0.005
 GRID_HALF_WIDTH = 20
 WHISKER_REACH = 1.5
-# Largest group whose exact quartiles are aggregated inside one task.
-MAX_GROUP_VALUES = 1_000_000
 # Buckets a group's values are spread over when whiskers are computed.
 BOX_SALTS = 32
 SALT_SEED = 17
@@ -142,65 +140,9 @@ def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int |
     return histogram(values, column, bins or ROLLUP_BINS[metric])
 
 
-def _quartiles_by_aggregate(values: DataFrame) -> DataFrame:
-    stats = values.groupBy("group_value").agg(
-        F.percentile("x", list(QUARTILES)).alias("qs"), F.count(F.lit(1)).alias("values")
-    )
-    return stats.select(
-        "group_value", *[F.col("qs")[i].alias(name) for i, name in enumerate(QUARTILE_NAMES)], "values"
-    )
-
-
-def _quartiles_by_rank(values: DataFrame, counts: DataFrame) -> DataFrame:
-    """Exact linear quartiles of large groups without holding a group in one task.
-
-    The values are range-sorted by (group, value) and numbered within their
-    group by the distributed ranking (a large group spans many partitions).
-    Each group then needs only the rows at the two ranks around
-    ``p * (k - 1)`` for each quartile, found by a join on (group, rank).
-    """
-    ranked = ordered_positions(
-        values, [F.col("x").asc()], partition_by=["group_value"], position_col="_rank", broadcast_offsets=False
-    )
-    k = F.col("values").cast("double")
-    targets = []
-    for p in QUARTILES:
-        pos = F.lit(p) * (k - F.lit(1.0))
-        targets += [F.floor(pos) + F.lit(1), F.ceil(pos) + F.lit(1)]
-    wanted = counts.select(
-        "group_value", F.explode(F.array_distinct(F.array(*[t.cast("long") for t in targets]))).alias("_rank")
-    )
-    picked = ranked.join(wanted, ["group_value", "_rank"]).groupBy("group_value").agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", "x"))).alias("_at")
-    )
-    with_counts = picked.join(counts, "group_value")
-    cols = []
-    for p, name in zip(QUARTILES, QUARTILE_NAMES):
-        pos = F.lit(p) * (k - F.lit(1.0))
-        lower, upper = F.floor(pos), F.ceil(pos)
-        lo_value = F.element_at(F.col("_at"), (lower + F.lit(1)).cast("long"))
-        hi_value = F.element_at(F.col("_at"), (upper + F.lit(1)).cast("long"))
-        interpolated = (upper - pos) * lo_value + (pos - lower) * hi_value
-        cols.append(F.when(lower == upper, lo_value).otherwise(interpolated).alias(name))
-    return with_counts.select("group_value", *cols, "values")
-
-
-def _exact_quartiles(values: DataFrame, max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
-    """Exact quartiles: an aggregate for ordinary groups, ranking for very large ones.
-
-    The ``percentile`` aggregate keeps a count per distinct value of a group
-    in one task, which is fine up to ``max_group_values`` values. Groups
-    above that (at most ``rows / max_group_values`` of them, so their list
-    is safely broadcast) take the rank-based path instead.
-    """
-    counts = values.groupBy("group_value").agg(F.count(F.lit(1)).alias("values"))
-    large = counts.where(F.col("values") > F.lit(max_group_values)).select("group_value")
-    if large.isEmpty():
-        return _quartiles_by_aggregate(values)
-    ordinary = _quartiles_by_aggregate(values.join(F.broadcast(large), "group_value", "left_anti"))
-    big_values = values.join(F.broadcast(large), "group_value")
-    big_counts = counts.join(F.broadcast(large), "group_value")
-    return ordinary.unionByName(_quartiles_by_rank(big_values, big_counts))
+def _exact_quartiles(values: DataFrame, max_group_values: int) -> DataFrame:
+    stats = exact_percentiles(values, "group_value", "x", QUARTILES, QUARTILE_NAMES, max_group_values)
+    return stats.withColumnRenamed("_k", "values")
 
 
 def _approx_quartiles(values: DataFrame, accuracy: int) -> DataFrame:

@@ -69,10 +69,12 @@ def build_warehouses(sellers: DataFrame) -> DataFrame:
 def _median_line_price(order_lines: DataFrame, approximate: bool, accuracy: int) -> DataFrame:
     prices = order_lines.where(F.col("price").isNotNull())
     if approximate:
-        median = F.percentile_approx("price", 0.5, accuracy)
-    else:
-        median = F.median("price")
-    return prices.groupBy("product_id").agg(median.alias("unit_price"))
+        return prices.groupBy("product_id").agg(F.percentile_approx("price", 0.5, accuracy).alias("unit_price"))
+    # The exact median keeps one count per distinct price of a product, merged
+    # across tasks; prices are in cents, so even a product with a large share
+    # of all lines has few distinct prices. Box plots of continuous measures
+    # use storeflow.operators.quantiles, which also handles huge groups.
+    return prices.groupBy("product_id").agg(F.median("price").alias("unit_price"))
 
 
 def build_products(
