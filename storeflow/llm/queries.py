@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.llm import decontamination, mixing, pii, quality, simhash
+from storeflow.llm import decontamination, html_text, language_model, mixing, neighbours, pii, quality, reply_trees, simhash
 
 #: Documents that score less are rejected.
 GOOD_ENOUGH = 0.3
@@ -62,3 +62,40 @@ def leaked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), words=4, max_bits=4).drop("key")
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of each document by word frequency and by the byte model, learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(table(spark, sf_dir, "documents"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_text.with_main_text(table(spark, sf_dir, "pages").select("page_id", "url", "html"), "text")
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``), read them back and digest what was read."""
+    written = reply_trees.formatted_conversations(reply_trees.linear_replies(turns))
+    read = written.select(
+        "conv_id",
+        reply_trees.parsed_turns(F.col("formatted")).alias("turns"),
+        F.array_join(reply_trees.loss_texts(F.col("formatted"), F.col("loss")), "").alias("learnt"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
