@@ -33,7 +33,7 @@ from storeflow.llm.common import materialised
 
 DEPTH = 6
 #: Contexts times different bytes of the model, at most; each takes eight bytes.
-CELLS = 1 << 23
+CELLS = 1 << 22
 #: Documents whose contexts may join the trie, about.
 SAMPLE_DOCS = 8192
 #: The commonest words, looked up in memory.
@@ -247,17 +247,19 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
     runs = materialised(runs)
     states = CELLS // (runs.where("length = 1").count() + 2)
     # A part of a run is at least as common and shorter, so it is never cut off before it.
-    chosen = runs.orderBy(F.desc("n"), "length", "run").limit(states - 1).select("length", "run").toPandas()
-    trie = build_trie(chosen["length"].to_numpy(dtype=np.int64), chosen["run"].to_numpy(dtype=np.int64))
+    chosen = runs.orderBy(F.desc("n"), "length", "run").limit(states - 1).select("length", "run").toArrow()
+    trie = build_trie(chosen["length"].to_numpy(), chosen["run"].to_numpy())
 
     shared_trie = spark.sparkContext.broadcast(tuple(trie))
     counts = training.select("text").mapInArrow(lambda batches: _counted(Trie(*shared_trie.value), batches), "word binary, cell int, n long")
     counts = materialised(counts.groupBy("word", "cell").agg(F.sum("n").alias("n")))
     words = counts.where("word is not null").select("word", "n")
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    seen = counts.where("cell is not null").select("cell", "n").toPandas()
-    table = probabilities(trie, seen["cell"].to_numpy(dtype=np.int64), seen["n"].to_numpy(dtype=np.int64))
-    common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(common_words).collect()}
+    seen = counts.where("cell is not null").select("cell", "n").toArrow()
+    table = probabilities(trie, seen["cell"].to_numpy(), seen["n"].to_numpy())
+    del seen
+    common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True))
     shared = spark.sparkContext.broadcast((tuple(trie), table, common))
     whole = tokens + 0.5 * (different + 1)
 
