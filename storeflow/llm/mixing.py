@@ -37,7 +37,7 @@ def source_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
     Each pass raises the words per unit of weight until no more source fills up.
     """
     full = F.col("source_size") * F.lit(float(most))
-    level = -1.0
+    level = 0.0
     while True:
         share = F.col("weight") * F.lit(level)
         row = sources.agg(
@@ -47,7 +47,7 @@ def source_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
         if raised <= level * (1 + 1e-12):
             break
         level = raised
-    return sources.withColumn("target", F.least(full, F.col("weight") * F.lit(max(level, 0.0))).cast("double"))
+    return sources.withColumn("target", F.least(full, F.col("weight") * F.lit(level)).cast("double"))
 
 
 def _uniform(*columns: Column) -> Column:
