@@ -210,6 +210,7 @@ def test_neighbours_are_found(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
     vectors[100:160] = vectors[100]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(3000, None), (3020, [0.0] * 16), (3040, [float("nan")] * 16), (3060, [None] * 16), (None, vectors[0].tolist())]
     got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0)
