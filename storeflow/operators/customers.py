@@ -51,7 +51,8 @@ def customer_order_span(f: DataFrame, key: str = "user_id") -> DataFrame:
     )
     return spans.select(
         "group_value",
-        F.timestamp_diff("DAY", F.col("first"), F.col("last")).cast("bigint").alias("span_days"),
+        # Subtracting naive times doesn't depend on the session's time zone.
+        F.extract(F.lit("DAY"), F.col("last") - F.col("first")).cast("bigint").alias("span_days"),
     )
 
 

@@ -32,6 +32,9 @@ from storeflow.operators.etl import COST_RATIO, ORDER_CHANNEL, SKU_LENGTH
 from storeflow.operators.joins import HOT_KEY_LIMIT, heavy_hitters, left_join_split_hot
 from storeflow.schemas import FACT_COLUMNS
 
+#: Enough to deal out the lines of a hot product or seller; hashing more columns would keep them all in the plan.
+LINE_KEYS = ("order_id", "product_id")
+
 
 def conform_items(items: DataFrame) -> DataFrame:
     """Line input with a numeric quantity (missing or null as 1) and unit price.
@@ -153,7 +156,9 @@ def line_profitability(lines: DataFrame, cost_ratio: float = COST_RATIO) -> Data
 def _dimension_join(left: DataFrame, dim: DataFrame, key: str, hot_source: DataFrame, hot_key_limit: int) -> DataFrame:
     if hot_key_limit <= 0:
         return left.join(dim, key, "left")
-    return left_join_split_hot(left, dim, key, heavy_hitters(hot_source, key, hot_key_limit))
+    return left_join_split_hot(
+        left, dim, key, heavy_hitters(hot_source, key, hot_key_limit), spread_by=LINE_KEYS
+    )
 
 
 def join_order_lines(
@@ -201,7 +206,7 @@ def attach_warehouses(
     dim = conform_warehouses(warehouses)
     if hot_warehouses is None:
         return lines.join(dim, "warehouse_id", "left")
-    return left_join_split_hot(lines, dim, "warehouse_id", hot_warehouses)
+    return left_join_split_hot(lines, dim, "warehouse_id", hot_warehouses, spread_by=LINE_KEYS)
 
 
 def build_fact(

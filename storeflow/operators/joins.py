@@ -24,6 +24,8 @@ one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,14 @@ def left_join_split_hot(
     key: str,
     hot_keys: DataFrame,
     spread: int = 1 << 20,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``left`` left-joined to dimension ``right`` (one row per ``key``), hot keys split off.
 
     ``hot_keys`` holds at most a bounded number of ``key`` values (see
     :func:`heavy_hitters`); it and their dimension rows are broadcast.
+    ``spread_by`` names the columns whose hash deals out the hot rows (default:
+    all of them); naming a few lets Spark drop the others before the join.
     """
     values = [c for c in right.columns if c != key]
     hot = hot_keys.select(F.col(key).alias("_hot_key")).withColumn("_is_hot", F.lit(True))
@@ -65,7 +70,7 @@ def left_join_split_hot(
     # A hash of the row, not a random number: the key stays deterministic, so
     # Catalyst still pushes filters (such as the date range) through this
     # step down to the scans, and a retried task recomputes the same keys.
-    row_hash = F.xxhash64(F.lit(SPREAD_SEED), *[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(F.lit(SPREAD_SEED), *[F.col(c) for c in spread_by or left.columns])
     spread_key = F.concat(F.lit(SPREAD_PREFIX), F.pmod(row_hash, F.lit(spread)).cast("string"))
     keyed = with_hot.withColumn(
         "_join_key",

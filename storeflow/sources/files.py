@@ -14,8 +14,10 @@ from storeflow.sources.raw import bind_columns
 log = logging.getLogger(__name__)
 
 # CSV options that keep free text intact: quotes, embedded line breaks and
-# outer white space survive a write and a read.
+# outer white space survive a write and a read. Times are written to the
+# microsecond; Spark's default would cut them to milliseconds.
 CSV_WRITE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "header": "true",
     "quote": '"',
     "escape": '"',

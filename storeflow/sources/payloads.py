@@ -27,7 +27,7 @@ TEXT_FIELDS = ("order_id", "user_id", "warehouse_id", "channel", "status")
 # Record fields that must be JSON numbers.
 NUMBER_FIELDS = ("shipping_cost", "discount_amount")
 # Timestamp text: a date, then a space or 'T', then the time of day to the second.
-ORDER_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+ORDER_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def _field(record: Column, name: str) -> Column:
@@ -71,8 +71,12 @@ def decode_order_payloads(responses: DataFrame) -> DataFrame:
     shipping_cost and discount_amount. Records repeated across pages stay
     repeated; text is unchanged.
     """
+    # The parser stops after the first value; what follows it shows once the
+    # body has to fit inside a list and an object.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+    whole &= F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
     parsed = responses.where(
-        (F.col("status_code") == 200) & F.col("body").isNotNull()
+        (F.col("status_code") == 200) & F.col("body").isNotNull() & whole
     ).select("response_id", F.try_parse_json("body").alias("doc"))
     kind = F.schema_of_variant("doc")
     as_array = F.col("doc").try_cast("array<variant>")

@@ -68,9 +68,11 @@ def read_table(
         )
         return bind_columns(reader.csv(path), schema)
     if fmt == "parquet":
-        # The Parquet reader binds the declared schema to the file's columns
-        # by name, so no footer has to be read to plan the scan, and only the
-        # declared columns are ever decoded.
+        # The reader binds the declared schema to the file's columns by name
+        # and would fill a missing one with nulls.
+        present = {c.lower() for c in spark.read.parquet(path).columns}
+        if missing := [c for c in schema.names if c.lower() not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         return spark.read.schema(schema).parquet(path)
     return bind_columns(spark.read.format(fmt).load(path), schema)
 
