@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import month_label, sum_or_zero
+from storeflow.operators.grouping import two_groupings
 from storeflow.operators.ordering import top_n, top_n_per_level
 
 
+def _row_order() -> Column:
+    """Orders users rows by ``(created_at, city, state)``; the null flags put nulls after every value."""
+    return F.struct(
+        F.col("created_at").isNull().alias("a"), F.col("created_at").alias("created_at"),
+        F.col("city").isNull().alias("b"), F.col("city").alias("city"),
+        F.col("state").isNull().alias("c"), F.col("state").alias("state"),
+    )
+
+
 def one_user_row(users: DataFrame) -> DataFrame:
     """One users row per person: the lowest ``(created_at, city, state)``, nulls last.
 
     A person with several customer ids has several curated rows; lookups by
-    person use this one so that they never multiply rows. The null flags in
-    front of each field put nulls after every value.
+    person use this one so that they never multiply rows.
     """
-    key = F.struct(
-        F.col("created_at").isNull().alias("a"), F.col("created_at").alias("created_at"),
-        F.col("city").isNull().alias("b"), F.col("city").alias("city"),
-        F.col("state").isNull().alias("c"), F.col("state").alias("state"),
-    )
-    first = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(key).alias("k"))
+    first = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(_row_order()).alias("k"))
     return first.select(
         "user_id",
         F.col("k.created_at").alias("created_at"),
@@ -59,23 +63,21 @@ def customer_order_span(f: DataFrame, key: str = "user_id") -> DataFrame:
 def top_customers(f: DataFrame, users: DataFrame, n: int = 20) -> DataFrame:
     """Top buyers by revenue with their order count and city.
 
-    The city lookup happens after the limit, against one users row per
-    person, so it touches only the kept buyers and never adds rows.
+    The city lookup happens after the limit, so only the kept buyers' users
+    rows are compared. Each buyer gets the city of :func:`one_user_row`.
     """
     top = top_n(customer_value(f), n, [F.col("revenue").desc(), F.col("user_id").asc()])
-    cities = one_user_row(users).select("user_id", "city")
-    return top.join(cities, "user_id", "left").select("user_id", "revenue", "orders", "city", "rank")
+    rows = top.join(users.select("user_id", _row_order().alias("_row")), "user_id", "left")
+    located = rows.groupBy(*top.columns).agg(F.min("_row").getField("city").alias("city"))
+    return located.select("user_id", "revenue", "orders", "city", "rank")
 
 
 def top_user_locations(users: DataFrame, n: int = 20) -> DataFrame:
     """Cities and states with the most users rows (each row counted)."""
-    levels = {
-        level: users.where(F.col(level).isNotNull())
-        .groupBy(F.col(level).alias("place"))
-        .agg(F.count(F.lit(1)).alias("users"))
-        for level in ("city", "state")
-    }
-    ranked = top_n_per_level(levels, n, [F.col("users").desc(), F.col("place").asc()])
+    places = two_groupings(users, "city", "state", F.count(F.lit(1)).alias("users")).select(
+        F.col("dim").alias("level"), F.col("value").alias("place"), "users"
+    )
+    ranked = top_n_per_level(places, n, [F.col("users").desc(), F.col("place").asc()])
     return ranked.select("level", "place", "users", F.col("rank").cast("int").alias("rank"))
 
 

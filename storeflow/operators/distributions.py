@@ -5,27 +5,29 @@ every value with plain column arithmetic (``lo`` and ``hi`` become
 literals) and count per bin with a partial aggregate, so no row ever leaves
 its task except as a per-bin count.
 
-Box statistics need each group's quartiles before its whiskers: quartiles
-come from one aggregate, the values are joined back to their group's
-fences, and a second aggregate (on the same key, so without another
-shuffle) takes whiskers and outlier counts.
+Box statistics need each group's quartiles before its whiskers: the
+quartiles come first, the values are joined back to their group's fences, and
+an aggregate takes whiskers and outlier counts.
 
 Both read their input twice, so the (narrow) input is first checkpointed to
 the session's shared folder: the fact upstream is computed once, and a lost
-executor does not replay it. The whisker join is salted so that a group
-holding a large share of all rows is split over many tasks. The exact quartiles keep a
-count per distinct value per group; :func:`approx_box_stats` swaps in a
-fixed-size quantile sketch for groups too large for that.
+executor does not replay it. Values enter the whisker join once per
+(group, value) with their count, and the largest groups are split over all
+tasks. :func:`approx_box_stats` takes the quartiles from a fixed-size sketch
+instead of a sort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.operators.customers import customer_order_span, customer_value
+from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.operators.kpis import order_economics
-from storeflow.operators.quantiles import MAX_GROUP_VALUES, exact_percentiles
+from storeflow.operators.quantiles import exact_percentiles
 from storeflow.operators.warehouses import warehouse_scorecard
 from storeflow.sources.files import empty_table
 from storeflow.schemas import ddl_schema
@@ -65,9 +67,6 @@ QUARTILE_NAMES = ("q1", "median", "q3")
 GRID_STEP = 0.005
 GRID_HALF_WIDTH = 20
 WHISKER_REACH = 1.5
-# Buckets a group's values are spread over when whiskers are computed.
-BOX_SALTS = 32
-SALT_SEED = 17
 
 
 def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
@@ -140,8 +139,8 @@ def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int |
     return histogram(values, column, bins or ROLLUP_BINS[metric])
 
 
-def _exact_quartiles(values: DataFrame, max_group_values: int) -> DataFrame:
-    stats = exact_percentiles(values, "group_value", "x", QUARTILES, QUARTILE_NAMES, max_group_values)
+def _exact_quartiles(values: DataFrame) -> DataFrame:
+    stats = exact_percentiles(values, "group_value", "x", QUARTILES, QUARTILE_NAMES)
     return stats.withColumnRenamed("_k", "values")
 
 
@@ -175,7 +174,7 @@ def _approx_quartiles(values: DataFrame, accuracy: int) -> DataFrame:
     return stats.select("group_value", *picked, "values")
 
 
-def _box(f: DataFrame, by: str, measure: str, quartiles, salts: int) -> DataFrame:
+def _box(f: DataFrame, by: str, measure: str, quartiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
     shared_dir(f.sparkSession)
     values = (
         f.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
@@ -190,26 +189,21 @@ def _box(f: DataFrame, by: str, measure: str, quartiles, salts: int) -> DataFram
             "_hi_fence": F.col("q3") + F.lit(WHISKER_REACH) * iqr,
         }
     )
-    # A group can hold a large share of all rows. Each value gets one of
-    # ``salts`` buckets and each group's fences are copied into every bucket,
-    # so the join and the first aggregation spread a hot group over
-    # ``salts`` tasks; the per-bucket results then merge per group. The
-    # values are checkpointed, so the seeded random bucket is the same if a
-    # task is retried.
-    salted_values = values.withColumn("_salt", F.floor(F.rand(SALT_SEED) * F.lit(salts)).cast("int"))
-    salted_fences = fences.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    x = F.col("x")
-    partial = (
-        salted_values.join(salted_fences, ["group_value", "_salt"])
-        .groupBy("group_value", "_salt")
-        .agg(
-            F.min(F.when(x >= F.col("_lo_fence"), x)).alias("lo"),
-            F.max(F.when(x <= F.col("_hi_fence"), x)).alias("hi"),
-            F.count(F.when((x < F.col("_lo_fence")) | (x > F.col("_hi_fence")), F.lit(1))).alias("out"),
-        )
+    # A group can hold a large share of all rows, and one value a large share of a group.
+    counted = values.groupBy("group_value", "x").agg(F.count(F.lit(1)).alias("_n"))
+    fenced = left_join_split_hot(
+        counted,
+        fences.select("group_value", "_lo_fence", "_hi_fence"),
+        "group_value",
+        heavy_hitters(counted, "group_value"),
+        spread_by=["x"],
     )
-    whiskers = partial.groupBy("group_value").agg(
-        F.min("lo").alias("lower_whisker"), F.max("hi").alias("upper_whisker"), F.sum("out").alias("outliers")
+    x = F.col("x")
+    outside = (x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))
+    whiskers = fenced.groupBy("group_value").agg(
+        F.min(F.when(x >= F.col("_lo_fence"), x)).alias("lower_whisker"),
+        F.max(F.when(x <= F.col("_hi_fence"), x)).alias("upper_whisker"),
+        F.sum(F.when(outside, F.col("_n")).otherwise(F.lit(0))).alias("outliers"),
     )
     return fences.join(whiskers, "group_value").select(
         "group_value",
@@ -223,23 +217,13 @@ def _box(f: DataFrame, by: str, measure: str, quartiles, salts: int) -> DataFram
     )
 
 
-def box_stats(
-    f: DataFrame,
-    by: str = "sku",
-    measure: str = "margin_pct",
-    salts: int = BOX_SALTS,
-    max_group_values: int = MAX_GROUP_VALUES,
-) -> DataFrame:
-    """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count.
-
-    Groups of more than ``max_group_values`` values get their quartiles by
-    distributed ranking instead of an in-task aggregate.
-    """
-    return _box(f, by, measure, lambda values: _exact_quartiles(values, max_group_values), salts)
+def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct") -> DataFrame:
+    """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count."""
+    return _box(f, by, measure, _exact_quartiles)
 
 
 def approx_box_stats(
-    f: DataFrame, by: str = "sku", measure: str = "margin_pct", accuracy: int = 10000, salts: int = BOX_SALTS
+    f: DataFrame, by: str = "sku", measure: str = "margin_pct", accuracy: int = 10000
 ) -> DataFrame:
     """As :func:`box_stats`, with quartiles from a bounded-memory quantile sketch.
 
@@ -248,4 +232,4 @@ def approx_box_stats(
     nearest ``p * (k - 1)``; whiskers and outliers follow exactly from the
     returned quartiles. Memory per group is bounded by the sketch size.
     """
-    return _box(f, by, measure, lambda values: _approx_quartiles(values, accuracy), salts)
+    return _box(f, by, measure, lambda values: _approx_quartiles(values, accuracy))

@@ -142,7 +142,9 @@ def build_orders(
     """
     lines = _line_totals(order_lines)
     paid = _payment_totals(payments)
-    people = customers.select("customer_id", F.col("customer_unique_id").alias("user_id"))
+    # Grouped, so that repeated customer rows add no orders, and so that Spark
+    # drops the lookup from a query that doesn't read the person.
+    people = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("user_id"))
     basket = F.coalesce(F.col("price_sum"), F.lit(0.0)) + F.coalesce(F.col("freight_sum"), F.lit(0.0))
     discount = F.when(
         F.col("paid").isNull(), F.lit(0.0)

@@ -6,10 +6,14 @@ line value, cost of goods and gross profit.
 
 Plan shape, chosen for scale:
 
+* Warehouses join orders, one row per order, before orders meet the lines.
 * Lines join products first, then orders. The allocation window that
   follows is partitioned by ``order_id``, so it reuses the orders join's
-  hash partitioning instead of shuffling again; joining products after
-  orders would re-shuffle by product and undo it.
+  hash partitioning instead of shuffling again, and so does a later
+  aggregation by order. Any join after that would undo it.
+* The warehouse and person lookups are grouped by their key. Spark then
+  knows that they add no rows, and drops them from a query that reads none
+  of their columns.
 * The window is partitioned by ``(order_id, order_date)``. Each order has
   one date, so this changes nothing, but it lets a date filter placed on
   the fact pass below the window down to the purchases scan.
@@ -18,7 +22,7 @@ Plan shape, chosen for scale:
   rest go through a join that adaptive execution turns into a broadcast
   only when it measures the dimension small. The warehouse join is split
   the same way when the caller lists the hot sellers. One product or
-  seller holding a large share of all lines therefore never lands in a
+  seller holding a large share of all rows therefore never lands in a
   single task.
 """
 
@@ -29,10 +33,10 @@ from pyspark.sql import functions as F
 
 from storeflow.functions import clean_category, exact_sum_over, month_label, safe_div, sum_or_zero
 from storeflow.operators.etl import COST_RATIO, ORDER_CHANNEL, SKU_LENGTH
-from storeflow.operators.joins import HOT_KEY_LIMIT, heavy_hitters, left_join_split_hot
+from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.schemas import FACT_COLUMNS
 
-#: Enough to deal out the lines of a hot product or seller; hashing more columns would keep them all in the plan.
+#: Deals out the lines of a hot product; hashing more columns would keep them all in the plan.
 LINE_KEYS = ("order_id", "product_id")
 
 
@@ -103,13 +107,13 @@ def conform_products(products: DataFrame) -> DataFrame:
 
 
 def conform_warehouses(warehouses: DataFrame) -> DataFrame:
-    """Warehouse attributes renamed for the fact."""
-    return warehouses.select(
-        "warehouse_id",
+    """Warehouse attributes renamed for the fact, one row per ``warehouse_id``."""
+    attributes = F.struct(
         F.col("name").alias("warehouse_name"),
         F.col("city").alias("warehouse_city"),
         F.col("state").alias("warehouse_state"),
     )
+    return warehouses.groupBy("warehouse_id").agg(F.min(attributes).alias("_at")).select("warehouse_id", "_at.*")
 
 
 def allocate_order_amounts(lines: DataFrame) -> DataFrame:
@@ -153,16 +157,8 @@ def line_profitability(lines: DataFrame, cost_ratio: float = COST_RATIO) -> Data
     )
 
 
-def _dimension_join(left: DataFrame, dim: DataFrame, key: str, hot_source: DataFrame, hot_key_limit: int) -> DataFrame:
-    if hot_key_limit <= 0:
-        return left.join(dim, key, "left")
-    return left_join_split_hot(
-        left, dim, key, heavy_hitters(hot_source, key, hot_key_limit), spread_by=LINE_KEYS
-    )
-
-
 def join_order_lines(
-    items: DataFrame, orders: DataFrame, products: DataFrame, hot_key_limit: int = HOT_KEY_LIMIT
+    items: DataFrame, orders: DataFrame, products: DataFrame, hot_key_limit: int | None = None
 ) -> DataFrame:
     """Lines left-joined to products, then orders; orphans keep null attributes.
 
@@ -172,7 +168,8 @@ def join_order_lines(
     products are joined by broadcast, so a hot product does not pile up in
     one task (see :mod:`storeflow.operators.joins`).
     """
-    with_products = _dimension_join(items, products, "product_id", items, hot_key_limit)
+    hot_products = heavy_hitters(items, "product_id", hot_key_limit)
+    with_products = left_join_split_hot(items, products, "product_id", hot_products, spread_by=LINE_KEYS)
     joined = with_products.join(orders, "order_id", "left")
     price = F.coalesce(F.col("unit_price"), F.col("unit_price_prod"))
     return joined.withColumns(
@@ -185,18 +182,18 @@ def join_order_lines(
 
 
 def attach_warehouses(
-    lines: DataFrame,
+    orders: DataFrame,
     warehouses: DataFrame | None,
     hot_warehouses: DataFrame | None = None,
 ) -> DataFrame:
-    """Warehouse name, city and state of each line's order.
+    """Warehouse name, city and state of each order.
 
     Without a warehouse table the name is the warehouse id and the rest null.
     Warehouses listed in ``hot_warehouses`` are joined by broadcast, so a
     hot seller does not pile up in one task.
     """
     if warehouses is None:
-        return lines.withColumns(
+        return orders.withColumns(
             {
                 "warehouse_name": F.col("warehouse_id"),
                 "warehouse_city": F.lit(None).cast("string"),
@@ -205,8 +202,8 @@ def attach_warehouses(
         )
     dim = conform_warehouses(warehouses)
     if hot_warehouses is None:
-        return lines.join(dim, "warehouse_id", "left")
-    return left_join_split_hot(lines, dim, "warehouse_id", hot_warehouses, spread_by=LINE_KEYS)
+        return orders.join(dim, "warehouse_id", "left")
+    return left_join_split_hot(orders, dim, "warehouse_id", hot_warehouses, spread_by=["order_id"])
 
 
 def build_fact(
@@ -215,7 +212,7 @@ def build_fact(
     products: DataFrame,
     warehouses: DataFrame | None,
     cost_ratio: float = COST_RATIO,
-    hot_key_limit: int = HOT_KEY_LIMIT,
+    hot_key_limit: int | None = None,
     hot_warehouses: DataFrame | None = None,
 ) -> DataFrame:
     """The profitability fact from curated orders, items, products and warehouses.
@@ -229,11 +226,9 @@ def build_fact(
     One row per item row, duplicates kept. Columns follow
     :data:`storeflow.schemas.FACT_COLUMNS`.
     """
-    conformed_orders = conform_orders(orders)
-    lines = join_order_lines(conform_items(items), conformed_orders, conform_products(products), hot_key_limit)
-    allocated = allocate_order_amounts(lines)
-    priced = line_profitability(allocated, cost_ratio)
-    return attach_warehouses(priced, warehouses, hot_warehouses).select(*FACT_COLUMNS)
+    located = attach_warehouses(conform_orders(orders), warehouses, hot_warehouses)
+    lines = join_order_lines(conform_items(items), located, conform_products(products), hot_key_limit)
+    return line_profitability(allocate_order_amounts(lines), cost_ratio).select(*FACT_COLUMNS)
 
 
 def fallback_orders(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -29,15 +29,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys handled by broadcast: any key holding more than 1/256 of the rows is among them.
+# Least number of keys handled by broadcast; larger clusters split off one per shuffle partition.
 HOT_KEY_LIMIT = 256
 SPREAD_SEED = 29
 # Prefix of the join key given to hot or missing keys; real keys never start with it.
 SPREAD_PREFIX = "\u0000spread:"
 
 
-def heavy_hitters(df: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The ``limit`` most frequent non-null values of ``key`` (ties by key)."""
+def heavy_hitters(df: DataFrame, key: str, limit: int | None = None) -> DataFrame:
+    """The ``limit`` most frequent non-null values of ``key`` (ties by key).
+
+    By default there are as many as shuffle partitions, and at least 256. A key
+    that is left out then holds less than an average partition's rows.
+    """
+    if limit is None:
+        limit = max(HOT_KEY_LIMIT, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.orderBy(F.col("_rows").desc(), F.col(key).asc()).limit(limit).select(key)
 

@@ -33,10 +33,12 @@ def ordered_positions(
     position_col: str = "position",
     running_col: str = "running_total",
     broadcast_offsets: bool = True,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add a 1-based position in ``order_by`` order and optionally a running sum.
 
-    ``partition_by`` restarts the numbering per value. The offset table has
+    ``partition_by`` restarts the numbering per value. ``total_col`` adds the
+    final value of the running sum to every row. The offset table has
     one row per range partition and group; it is broadcast when the groups
     are few (such as filter dimensions) and shuffle-joined otherwise
     (``broadcast_offsets=False``). ``order_by`` must make the order total
@@ -67,6 +69,9 @@ def ordered_positions(
     offset_cols = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before")]
     if running_sum is not None:
         offset_cols.append(F.coalesce(F.sum("_sum").over(before), as_exact(F.lit(0.0))).alias("_sum_before"))
+        if total_col is not None:
+            whole = F.sum("_sum").over(Window.partitionBy(*partition_by))
+            offset_cols.append(whole.cast("double").alias(total_col))
     # One row per (group, range partition): bounded by the partition count
     # plus the number of groups, so it is safe to broadcast.
     offsets = stats.select(*partition_by, _PART, *offset_cols)
@@ -101,18 +106,21 @@ def top_n(
 
 
 def top_n_per_level(
-    levels: dict[str, DataFrame],
+    df: DataFrame,
     n: int,
     order_by: Sequence[Column],
     level_col: str = "level",
     rank_col: str = "rank",
 ) -> DataFrame:
-    """:func:`top_n` of several small tables, tagged with their level and unioned."""
-    parts = [
-        top_n(df, n, order_by, rank_col).withColumn(level_col, F.lit(level))
-        for level, df in levels.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The first ``n`` rows of each ``level_col`` in ``order_by`` order, in one pass over ``df``.
+
+    There are only a few levels, so rows are first ranked within many slices
+    of each level. At most ``n`` rows per slice then meet in one task.
+    """
+    slices = 4 * df.sparkSession.sparkContext.defaultParallelism
+    names = df.columns
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*names), F.lit(slices)))
+    within = Window.partitionBy(level_col, "_slice").orderBy(*order_by)
+    kept = sliced.withColumn(rank_col, F.row_number().over(within)).where(F.col(rank_col) <= int(n)).select(*names)
+    ranked = kept.withColumn(rank_col, F.row_number().over(Window.partitionBy(level_col).orderBy(*order_by)))
+    return ranked.where(F.col(rank_col) <= int(n))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, safe_div, sum_or_zero
-from storeflow.operators.ordering import ordered_positions, top_n
+from storeflow.operators.ordering import ordered_positions, top_n, top_n_per_level
 from storeflow.operators.grouping import two_groupings
 
 
@@ -109,27 +109,20 @@ def top_categories(f: DataFrame, products: DataFrame, n: int = 15) -> DataFrame:
     """Top categories by revenue, with two fallbacks decided inside the plan.
 
     Three candidate top-``n`` lists are built: by revenue, by line count and
-    by catalog product count. A window over their union (at most ``3n``
-    rows) picks one: revenue when the fact has rows and the kept revenues
-    are not all zero, line counts when they are, and catalog counts when the
-    fact is empty.
+    by catalog product count. A window over them (at most ``3n`` rows) picks
+    one: revenue when the fact has rows and the kept revenues are not all
+    zero, line counts when they are, and catalog counts when the fact is empty.
     """
-    totals = category_totals(f)
-    by_revenue = top_n(totals, n, [F.col("revenue").desc(), F.col("category").asc()]).select(
-        "category", F.lit("revenue").alias("basis"), F.col("revenue").alias("value"), "rank"
-    )
-    by_lines = top_n(totals, n, [F.col("lines").desc(), F.col("category").asc()]).select(
-        "category", F.lit("lines").alias("basis"), F.col("lines").cast("double").alias("value"), "rank"
-    )
+    totals = category_totals(f).select("category", "revenue", F.col("lines").cast("double").alias("lines"))
     catalog = (
         products.select(clean_category(F.col("category")).alias("category"))
         .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("products"))
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
     )
-    by_products = top_n(catalog, n, [F.col("products").desc(), F.col("category").asc()]).select(
-        "category", F.lit("products").alias("basis"), F.col("products").cast("double").alias("value"), "rank"
+    measures = totals.unpivot("category", ["revenue", "lines"], "basis", "value").unionByName(
+        catalog.withColumn("basis", F.lit("products"))
     )
-    candidates = by_revenue.unionByName(by_lines).unionByName(by_products)
+    candidates = top_n_per_level(measures, n, [F.col("value").desc(), F.col("category").asc()], level_col="basis")
     everything = Window.partitionBy()
     has_rows = F.max(F.when(F.col("basis") == "revenue", F.lit(1)).otherwise(F.lit(0))).over(everything) == 1
     revenue_abs = F.coalesce(

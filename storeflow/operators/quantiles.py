@@ -1,13 +1,10 @@
 """Exact per-group percentiles that never hold a huge group in one task.
 
-Spark's ``percentile`` aggregate keeps a count per distinct value of each
-group and merges them in one task per group: fine for ordinary groups, not
-for one group holding a large share of all rows. Groups above a size limit
-(at most ``rows / limit`` of them, so their list is safely broadcast) get
-their percentiles by ranking instead: the values are range-sorted by
-(group, value) and numbered within their group by the distributed ranking,
-and only the rows at the two ranks around ``p * (k - 1)`` are fetched.
-Both paths interpolate linearly between the closest ranks.
+Rows are first counted per (group, value), so a value that repeats often
+becomes one row. The counts are range-sorted by (group, value) with a running
+total per group, which tells the ranks that each value covers. The values at
+the two ranks around ``p * (k - 1)`` then come from an ordinary aggregate, and
+are interpolated linearly. Groups of every size take this path.
 """
 
 from __future__ import annotations
@@ -19,67 +16,37 @@ from pyspark.sql import functions as F
 
 from storeflow.operators.ordering import ordered_positions
 
-# Largest group whose exact percentiles are aggregated inside one task.
-MAX_GROUP_VALUES = 1_000_000
-
-
-def _by_aggregate(values: DataFrame, key: str, x: str, probabilities: Sequence[float], names: Sequence[str]) -> DataFrame:
-    stats = values.groupBy(key).agg(
-        F.percentile(x, list(probabilities)).alias("_ps"), F.count(F.lit(1)).alias("_k")
-    )
-    return stats.select(key, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)], "_k")
-
-
-def _by_rank(
-    values: DataFrame, counts: DataFrame, key: str, x: str, probabilities: Sequence[float], names: Sequence[str]
-) -> DataFrame:
-    ranked = ordered_positions(
-        values.select(key, x), [F.col(x).asc()], partition_by=[key], position_col="_rank", broadcast_offsets=False
-    )
-    k = F.col("_k").cast("double")
-    targets = []
-    for p in probabilities:
-        pos = F.lit(p) * (k - F.lit(1.0))
-        targets += [F.floor(pos) + F.lit(1), F.ceil(pos) + F.lit(1)]
-    wanted = counts.select(key, F.explode(F.array_distinct(F.array(*[t.cast("long") for t in targets]))).alias("_rank"))
-    picked = ranked.join(wanted, [key, "_rank"]).groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", x))).alias("_at")
-    )
-    cols = []
-    for p, name in zip(probabilities, names):
-        pos = F.lit(p) * (k - F.lit(1.0))
-        lower, upper = F.floor(pos), F.ceil(pos)
-        lo_value = F.element_at(F.col("_at"), (lower + F.lit(1)).cast("long"))
-        hi_value = F.element_at(F.col("_at"), (upper + F.lit(1)).cast("long"))
-        interpolated = (upper - pos) * lo_value + (pos - lower) * hi_value
-        cols.append(F.when(lower == upper, lo_value).otherwise(interpolated).alias(name))
-    return picked.join(counts, key).select(key, *cols, "_k")
-
 
 def exact_percentiles(
-    values: DataFrame,
-    key: str,
-    x: str,
-    probabilities: Sequence[float],
-    names: Sequence[str],
-    max_group_values: int = MAX_GROUP_VALUES,
+    values: DataFrame, key: str, x: str, probabilities: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Per ``key``: the linear percentiles of the non-null ``x`` as ``names``, and ``_k`` values.
 
     Groups without a non-null value have no row.
     """
-    present = values.where(F.col(x).isNotNull() & F.col(key).isNotNull()).select(key, x)
-    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-    large = counts.where(F.col("_k") > F.lit(max_group_values)).select(key)
-    if large.isEmpty():
-        return _by_aggregate(present, key, x, probabilities, names)
-    ordinary = _by_aggregate(present.join(F.broadcast(large), key, "left_anti"), key, x, probabilities, names)
-    big = _by_rank(
-        present.join(F.broadcast(large), key),
-        counts.join(F.broadcast(large), key),
-        key,
-        x,
-        probabilities,
-        names,
+    present = values.where(F.col(x).isNotNull() & F.col(key).isNotNull())
+    counted = present.groupBy(key, x).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ordered_positions(
+        counted,
+        [F.col(x).asc()],
+        partition_by=[key],
+        running_sum="_n",
+        running_col="_upto",
+        total_col="_k",
+        broadcast_offsets=False,
+    )
+
+    def value_at(rank):
+        return F.min(F.when(F.col("_upto") > rank, F.col(x)))
+
+    places = {name: F.lit(p) * (F.col("_k") - F.lit(1.0)) for p, name in zip(probabilities, names)}
+    found = ranked.groupBy(key, "_k").agg(
+        *[value_at(F.floor(place)).alias(f"_lower_{name}") for name, place in places.items()],
+        *[value_at(F.ceil(place)).alias(f"_upper_{name}") for name, place in places.items()],
     )
-    return ordinary.unionByName(big)
+    columns = []
+    for name, place in places.items():
+        lower, upper = F.col(f"_lower_{name}"), F.col(f"_upper_{name}")
+        between = (F.ceil(place) - place) * lower + (place - F.floor(place)) * upper
+        columns.append(F.when(F.floor(place) == F.ceil(place), lower).otherwise(between).alias(name))
+    return found.select(key, *columns, F.col("_k").cast("bigint").alias("_k"))

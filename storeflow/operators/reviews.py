@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import month_label
+from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.operators.kpis import is_return, order_economics
 from storeflow.operators.ordering import top_n
 
@@ -35,19 +36,20 @@ def return_rate_by_rating(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def reviews_with_sku(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Each review with the SKU of its product (null when unknown)."""
+    """Each review with the SKU of its product (null when unknown); much-reviewed products are split over all tasks."""
     skus = products.select("product_id", "sku")
-    return reviews.join(skus, "product_id", "left").select(*reviews.columns, "sku")
+    hot = heavy_hitters(reviews, "product_id")
+    return left_join_split_hot(reviews, skus, "product_id", hot, spread_by=["review_id", "order_id"])
 
 
 def low_rated_skus(reviews: DataFrame, products: DataFrame, max_rating: int = 2, n: int = 20) -> DataFrame:
-    """SKUs with the most reviews rated ``max_rating`` or lower."""
-    low = reviews.where(F.col("rating").isNotNull() & (F.col("rating") <= max_rating))
+    """SKUs with the most reviews rated ``max_rating`` or lower, counted per product before the SKU lookup."""
+    low = reviews.where(F.col("rating") <= max_rating).groupBy("product_id").agg(F.count(F.lit(1)).alias("_low"))
     counted = (
-        reviews_with_sku(low, products)
+        low.join(products.select("product_id", "sku"), "product_id")
         .where(F.col("sku").isNotNull())
         .groupBy("sku")
-        .agg(F.count(F.lit(1)).alias("low_reviews"))
+        .agg(F.sum("_low").alias("low_reviews"))
     )
     ranked = top_n(counted, n, [F.col("low_reviews").desc(), F.col("sku").asc()])
     return ranked.select("sku", "low_reviews", F.col("rank").cast("int").alias("rank"))

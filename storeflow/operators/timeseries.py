@@ -1,10 +1,10 @@
 """Time series over the filtered fact and the curated orders.
 
-Daily and weekly series are zero-filled from a generated calendar: a
-one-row aggregate of the first and last date is exploded with ``sequence``,
-then left-joined to the per-period sums. Running and rolling figures are
-windows over that calendar, whose size is bounded by the number of days in
-the data's span (a few thousand rows), not by the number of lines.
+Daily and weekly series are zero-filled from the per-period sums alone: each
+period looks at the next one that has data and adds the empty ones between
+them, so the fact is read once. This and the running and rolling figures are
+windows over the calendar, whose size is bounded by the number of days in the
+data's span (a few thousand rows), not by the number of lines.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ def _dated(f: DataFrame) -> DataFrame:
     return f.where(F.col("order_date").isNotNull())
 
 
-def _zero_filled(sums: DataFrame, key: str, step: str) -> DataFrame:
-    """``sums`` (one row per ``key`` date) on a gap-free calendar, missing as 0."""
-    bounds = sums.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}"))).alias(key)
+def _zero_filled(sums: DataFrame, key: str, days: int) -> DataFrame:
+    """``sums`` (one row per ``key`` date, ``days`` apart or more) with the missing dates as 0."""
+    following = F.lead(key).over(Window.orderBy(key))
+    last_empty = F.coalesce(F.date_sub(following, days), F.col(key))
+    filled = sums.withColumn("_end", last_empty).select(
+        F.col(key).alias("_start"), "revenue", F.explode(F.sequence(key, "_end", F.expr(f"INTERVAL {days} DAYS"))).alias(key)
     )
-    return calendar.join(sums, key, "left").select(key, F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+    return filled.select(key, F.when(F.col(key) == F.col("_start"), F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"))
 
 
 def weekly_revenue(f: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def weekly_revenue(f: DataFrame) -> DataFrame:
     weekly = _dated(f).groupBy(week_ending_sunday(F.col("order_date")).alias("week_end")).agg(
         sum_or_zero("net_line_revenue").alias("revenue")
     )
-    return _zero_filled(weekly, "week_end", "7 DAYS")
+    return _zero_filled(weekly, "week_end", 7)
 
 
 def daily_revenue(f: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def daily_revenue(f: DataFrame) -> DataFrame:
     daily = _dated(f).groupBy(day_of(F.col("order_date")).alias("day")).agg(
         sum_or_zero("net_line_revenue").alias("revenue")
     )
-    return _zero_filled(daily, "day", "1 DAY")
+    return _zero_filled(daily, "day", 1)
 
 
 def cumulative_revenue(f: DataFrame) -> DataFrame:

@@ -56,22 +56,19 @@ def top_warehouses(f: DataFrame, n: int = 20) -> DataFrame:
         sum_or_zero("gross_profit").alias("profit"),
         sum_or_zero("qty").alias("qty"),
     )
-    levels = {m: totals.select("warehouse_name", F.col(m).alias("value")) for m in ("revenue", "profit", "qty")}
+    measures = totals.unpivot("warehouse_name", ["revenue", "profit", "qty"], "measure", "value")
     ranked = top_n_per_level(
-        levels, n, [F.col("value").desc(), F.col("warehouse_name").asc()], level_col="measure"
+        measures, n, [F.col("value").desc(), F.col("warehouse_name").asc()], level_col="measure"
     )
     return ranked.select("measure", "warehouse_name", "value", F.col("rank").cast("int").alias("rank"))
 
 
 def top_warehouse_regions(f: DataFrame, n: int = 20) -> DataFrame:
     """Top warehouse cities and states by revenue."""
-    levels = {
-        level: _present(f, column)
-        .groupBy(F.col(column).alias("place"))
-        .agg(sum_or_zero("net_line_revenue").alias("revenue"))
-        for level, column in (("city", "warehouse_city"), ("state", "warehouse_state"))
-    }
-    ranked = top_n_per_level(levels, n, [F.col("revenue").desc(), F.col("place").asc()])
+    places = two_groupings(
+        f, "warehouse_city", "warehouse_state", sum_or_zero("net_line_revenue").alias("revenue")
+    ).select(F.replace("dim", F.lit("warehouse_")).alias("level"), F.col("value").alias("place"), "revenue")
+    ranked = top_n_per_level(places, n, [F.col("revenue").desc(), F.col("place").asc()])
     return ranked.select("level", "place", "revenue", F.col("rank").cast("int").alias("rank"))
 
 

@@ -118,15 +118,11 @@ def test_run_etl_fails_on_missing_table(spark, scratch):
         run_etl(spark, scratch, os.path.join(scratch, "out"))
 
 
-def test_median_of_a_huge_product_by_ranking(spark):
+def test_exact_medians_of_unequal_groups(spark):
     from storeflow.operators.quantiles import exact_percentiles
 
     # made-up prices: one product with many lines, others with few
     rows = [("hot", float(v)) for v in (5, 1, 9, 3, 7, 2, 8, 4)] + [("a", 1.0), ("a", 2.0), ("b", None)]
     df = spark.createDataFrame(rows, "product_id string, price double")
-    small = {r.product_id: r.unit_price for r in exact_percentiles(df, "product_id", "price", (0.5,), ("unit_price",)).collect()}
-    ranked = {
-        r.product_id: r.unit_price
-        for r in exact_percentiles(df, "product_id", "price", (0.5,), ("unit_price",), max_group_values=3).collect()
-    }
-    assert small == ranked == {"hot": 4.5, "a": 1.5}
+    medians = exact_percentiles(df, "product_id", "price", (0.5,), ("unit_price",))
+    assert {r.product_id: r.unit_price for r in medians.collect()} == {"hot": 4.5, "a": 1.5}

@@ -191,13 +191,21 @@ def test_header_labels(spark):
     assert (r.a, r.b, r.c, r.n) == ("R$1,234,568", "R$-1,234", "12.34%", "1,234,567")
 
 
-def test_large_groups_take_the_rank_path_with_the_same_quartiles(spark, odd_dir):
-    from storeflow.plans import queries
-
-    f = queries.build_fact(spark, odd_dir)
-    by_aggregate = sorted(tuple(r) for r in dist.box_stats(f, "warehouse_name", "net_line_revenue").collect())
-    by_rank = sorted(tuple(r) for r in dist.box_stats(f, "warehouse_name", "net_line_revenue", max_group_values=5).collect())
-    assert len(by_rank) == len(by_aggregate)
-    for a, b in zip(by_aggregate, by_rank):
-        assert a[0] == b[0] and a[5:] == b[5:]
-        assert a[1:5] == pytest.approx(b[1:5], rel=1e-12)
+def test_percentiles_of_a_group_that_mostly_repeats_one_value(spark):
+    from storeflow.operators.quantiles import exact_percentiles
+
+    # made-up values: 70% of the large group are equal
+    large = [5.0] * 7000 + [float(v) for v in range(3000)]
+    rows = [("large", v) for v in large] + [("small", 1.0), ("small", 2.0), ("small", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    got = {r.g: tuple(r)[1:] for r in exact_percentiles(df, "g", "v", (0.1, 0.75, 0.9), ("a", "b", "c")).collect()}
+
+    def linear(values, p):
+        values, place = sorted(values), p * (len(values) - 1)
+        low = int(place)
+        return values[low] + (values[min(low + 1, len(values) - 1)] - values[low]) * (place - low)
+
+    assert set(got) == {"large", "small"}
+    for name, values in (("large", large), ("small", [1.0, 2.0])):
+        assert got[name][:3] == pytest.approx([linear(values, p) for p in (0.1, 0.75, 0.9)])
+        assert got[name][3] == len(values)
