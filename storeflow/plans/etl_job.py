@@ -39,14 +39,13 @@ def run_etl(
 
     All raw tables are opened (and their columns checked) before anything is
     written, so a missing table fails the run without touching the output.
-    Every run overwrites all eight tables, each replaced whole by Spark's
-    job commit; a run restarted after a stop therefore rewrites every table
-    rather than resuming. ``fmt`` is ``parquet`` (default) or ``csv``; CSV
+    Every run writes all eight tables as a new set and makes it current at the
+    end. Until then, and after a stop, readers see the earlier set. ``fmt`` is ``parquet`` (default) or ``csv``; CSV
     output keeps quotes, line breaks and outer white space in text.
 
     Returns ``(table_name, rows)`` counted from what was written.
     """
     raw = read_raw_tables(spark, raw_dir, raw_fmt)
     curated = build_curated(raw)
-    write_curated({name: curated[name] for name in CURATED_SCHEMAS}, out_dir, fmt)
-    return written_row_counts(spark, out_dir, CURATED_SCHEMAS, fmt)
+    written = write_curated(spark, {name: curated[name] for name in CURATED_SCHEMAS}, out_dir, fmt)
+    return written_row_counts(spark, written, CURATED_SCHEMAS, fmt)

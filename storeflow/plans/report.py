@@ -2,7 +2,7 @@
 
 Steps:
 
-1. The ETL job writes the curated tables, and the catalog reads them back.
+1. The ETL job writes the curated tables, which are read back.
 2. The filtered fact is built once and written; every dataset then reads
    the stored fact, so no dataset recomputes the joins and the allocation,
    and a lost executor never has to replay them.
@@ -34,8 +34,8 @@ from storeflow.operators.fact import build_fact
 from storeflow.operators.joins import heavy_hitters
 from storeflow.operators.filters import FactFilters, filter_fact, filter_options, order_date_bounds
 from storeflow.plans.etl_job import run_etl
-from storeflow.sources.catalog import load_catalog
-from storeflow.sources.files import write_table
+from storeflow.schemas import CURATED_SCHEMAS
+from storeflow.sources.files import current_set, read_written, write_table
 
 # Datasets shown in each section of the dashboard.
 SECTIONS: dict[str, tuple[str, ...]] = {
@@ -44,28 +44,29 @@ SECTIONS: dict[str, tuple[str, ...]] = {
         "weekly_revenue", "cumulative_revenue", "monthly_revenue_profit", "monthly_aov",
         "orders_per_month", "revenue_pareto", "repeat_purchase_rate", "order_economics",
         "warehouse_month_revenue", "top_products", "top_categories", "top_warehouses",
-        "top_customers", "order_revenue_histogram", "margin_histogram",
+        "top_customers", "order_revenue_histogram", "margin_histogram", "qty_histogram",
     ),
     "products": (
         "top_products", "top_products_by_profit", "top_categories", "product_preview",
         "revenue_pareto", "quantity_vs_revenue", "price_cost_points", "product_profitability",
         "product_popularity", "category_profitability", "category_revenue_share",
         "loss_making_products", "order_revenue_histogram", "margin_histogram", "qty_histogram",
-        "unit_price_histogram", "unit_cost_histogram", "margin_by_sku_box", "margin_by_category_box",
+        "line_total_histogram", "unit_price_histogram", "unit_cost_histogram", "margin_by_sku_box", "margin_by_category_box",
     ),
     "customers": (
         "monthly_revenue_profit", "monthly_aov", "orders_per_month", "repeat_purchase_rate",
         "customer_value", "customer_order_span", "new_users_per_month", "top_products",
         "top_categories", "top_customers", "top_user_locations", "user_preview",
         "orders_by_customer_state", "order_revenue_histogram", "line_total_histogram",
-        "orders_per_user_histogram", "span_days_histogram", "revenue_by_user_box",
+        "positive_revenue_histogram", "orders_per_user_histogram", "span_days_histogram", "revenue_by_user_box",
     ),
     "operations": (
         "weekly_revenue", "rolling_revenue_7d", "orders_per_month", "revenue_pareto",
         "order_economics", "warehouse_scorecard", "warehouse_month_revenue", "orders_by_status",
         "monthly_return_rate", "line_price_cost_points", "top_products", "top_categories", "top_warehouses",
-        "order_revenue_histogram", "ship_share_histogram", "positive_revenue_histogram",
-        "revenue_by_warehouse_box",
+        "order_revenue_histogram", "qty_histogram", "margin_histogram", "cogs_histogram", "ship_share_histogram",
+        "discount_share_histogram", "positive_revenue_histogram", "revenue_by_warehouse_box",
+        "shipping_by_warehouse_box",
     ),
     "marketing": (
         "revenue_by_channel", "marketing_spend_monthly", "spend_by_channel", "cpa_by_channel",
@@ -79,13 +80,14 @@ SECTIONS: dict[str, tuple[str, ...]] = {
         "review_order_revenue", "reviews_with_sku", "reviews_per_month", "revenue_pareto",
         "top_products", "top_categories", "top_customers", "low_rated_skus",
         "most_reviewed_products", "review_preview", "sample_reviews", "order_revenue_histogram",
-        "margin_histogram", "rating_histogram",
+        "margin_histogram", "qty_histogram", "rating_histogram",
     ),
     "warehouses": (
         "order_economics", "warehouse_scorecard", "warehouse_month_revenue", "revenue_pareto",
         "top_products", "top_categories", "top_warehouses", "top_warehouse_regions",
         "warehouse_leaderboard", "top_customers", "warehouse_preview", "order_revenue_histogram",
-        "discount_share_histogram", "shipping_per_warehouse_histogram", "shipping_by_warehouse_box",
+        "qty_histogram", "margin_histogram", "discount_share_histogram", "shipping_per_warehouse_histogram",
+        "revenue_by_warehouse_box", "shipping_by_warehouse_box",
     ),
 }
 
@@ -171,6 +173,7 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame]) -> dict[str, Callable
         "margin_histogram": lambda: dist_ops.line_histogram(f, "margin_pct"),
         "qty_histogram": lambda: dist_ops.line_histogram(f, "qty"),
         "line_total_histogram": lambda: dist_ops.line_histogram(f, "line_total"),
+        "cogs_histogram": lambda: dist_ops.line_histogram(f, "cogs"),
         "ship_share_histogram": lambda: dist_ops.line_histogram(f, "ship_share"),
         "discount_share_histogram": lambda: dist_ops.line_histogram(f, "discount_share"),
         "positive_revenue_histogram": lambda: dist_ops.line_histogram(f, "positive_revenue"),
@@ -198,12 +201,14 @@ def build_report(
 ) -> DataFrame:
     """Write every dataset of ``sections`` under ``out_dir``; rows per dataset.
 
-    Layout: ``curated/<table>``, ``fact`` and ``datasets/<name>`` (Parquet).
+    Layout: ``curated`` (a set of tables), ``fact`` and ``datasets/<name>`` (Parquet).
     """
     sections = sections or SECTIONS
     root = out_dir.rstrip("/")
     run_etl(spark, raw_dir, f"{root}/curated")
-    catalog = load_catalog(spark, f"{root}/curated")
+    # Read strictly: a table that fails to load must stop the report, not count as empty.
+    curated = current_set(spark, f"{root}/curated")
+    catalog = {name: read_written(spark, f"{curated}/{name}", schema) for name, schema in CURATED_SCHEMAS.items()}
     fact = build_fact(
         catalog["orders"], catalog["order_items"], catalog["products"], catalog["warehouses"],
         hot_warehouses=heavy_hitters(catalog["orders"], "warehouse_id"),

@@ -2,6 +2,7 @@
 
 from storeflow.sources.catalog import load_catalog, read_first_available
 from storeflow.sources.files import (
+    current_set,
     empty_table,
     export_fact,
     read_csv_optional,
@@ -14,6 +15,7 @@ from storeflow.sources.payloads import decode_order_payloads
 from storeflow.sources.raw import read_raw_tables, read_responses, read_table
 
 __all__ = [
+    "current_set",
     "decode_order_payloads",
     "empty_table",
     "export_fact",

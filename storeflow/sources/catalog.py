@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storeflow.schemas import CURATED_SCHEMAS
-from storeflow.sources.files import empty_table, read_csv_optional
+from storeflow.sources.files import current_set, empty_table, read_csv_optional
 from storeflow.sources.raw import bind_columns
 
 log = logging.getLogger(__name__)
@@ -24,15 +24,16 @@ def load_catalog(
 ) -> dict[str, DataFrame]:
     """All curated tables as named, typed DataFrames.
 
-    Each table is read from ``<root>/<name>`` and bound by column name to its
-    declared schema. A table that fails to load becomes an empty table with
+    Each table is read from the current set under ``root`` (or ``<root>/<name>``
+    without one) and bound by column name to its declared schema. A table that fails to load becomes an empty table with
     its schema, without failing the others. With ``register_views`` each is
     also available to SQL under its name.
     """
     catalog: dict[str, DataFrame] = {}
+    root = current_set(spark, root)
     for name in tables or CURATED_SCHEMAS:
         schema = CURATED_SCHEMAS[name]
-        path = f"{root.rstrip('/')}/{name}"
+        path = f"{root}/{name}"
         if fmt == "csv":
             catalog[name] = read_csv_optional(spark, path, schema)
         else:

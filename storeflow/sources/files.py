@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ from storeflow.sources.raw import bind_columns
 
 log = logging.getLogger(__name__)
 
+# Lists the complete sets of curated tables in an output folder.
+SETS = "sets"
+
 # CSV options that keep free text intact: quotes, embedded line breaks and
 # outer white space survive a write and a read. Times are written to the
 # microsecond; Spark's default would cut them to milliseconds.
@@ -86,10 +91,32 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.format(fmt).save(path)
 
 
-def write_curated(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> None:
-    """Overwrite each curated table at ``<out_dir>/<name>``, one distributed write per table."""
-    for name, df in tables.items():
-        write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt)
+def write_curated(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> str:
+    """Write the tables as one set and return its folder; readers find it by :func:`current_set`.
+
+    Each call writes a new folder ``<out_dir>/set-<id>`` with one folder per
+    table. A last row in ``<out_dir>/sets`` then makes the set current, so a
+    run that stops before leaves the earlier set in use, whole. Earlier sets
+    stay on disk until their owner deletes them.
+    """
+    name = f"set-{uuid.uuid4().hex[:12]}"
+    for table, df in tables.items():
+        write_table(df, f"{out_dir.rstrip('/')}/{name}/{table}", fmt)
+    entry = spark.range(0, 1, 1, 1).select(F.lit(name).alias("name"), F.lit(time.time()).alias("written"))
+    entry.write.mode("append").parquet(f"{out_dir.rstrip('/')}/{SETS}")
+    return f"{out_dir.rstrip('/')}/{name}"
+
+
+def current_set(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete set under ``root``, or ``root`` itself if it holds plain tables."""
+    try:
+        sets = spark.read.schema("name string, written double").parquet(f"{root.rstrip('/')}/{SETS}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return root.rstrip("/")
+    newest = sets.agg(F.max_by("name", "written")).first()[0]
+    return f"{root.rstrip('/')}/{newest}" if newest else root.rstrip("/")
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

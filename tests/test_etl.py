@@ -105,9 +105,9 @@ def test_run_etl_writes_csv_and_keeps_text(spark, small_dir, scratch):
     assert set(counts) == {"users", "warehouses", "products", "orders", "order_items", "reviews", "returns", "marketing_spend"}
     assert counts["order_items"] == spark.read.parquet(os.path.join(small_dir, "order_lines.parquet")).count()
     from storeflow.schemas import CURATED_SCHEMAS
-    from storeflow.sources.files import read_written
+    from storeflow.sources.files import current_set, read_written
 
-    back = read_written(spark, os.path.join(scratch, "reviews"), CURATED_SCHEMAS["reviews"], "csv")
+    back = read_written(spark, os.path.join(current_set(spark, scratch), "reviews"), CURATED_SCHEMAS["reviews"], "csv")
     texts = {r.review_text for r in back.collect() if r.review_text}
     src = {r.review_comment_message for r in spark.read.parquet(os.path.join(small_dir, "reviews.parquet")).collect() if r.review_comment_message}
     assert texts == src
