@@ -254,14 +254,30 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
-def test_token_files(spark, tmp_path):
-    lengths, end = [3, 0, 70_000, 5, 1], 9
-    tokens = [t for n in lengths for t in [1] * n + [end]] + [2, 2]
-    data = np.array(tokens, dtype="<u2").tobytes()
-    for k, (a, b) in enumerate([(0, 6), (6, 6), (6, 60_000), (60_000, len(data))]):
-        (tmp_path / f"part-{k}").write_bytes(data[a:b])
-    got = token_scan.document_lengths(spark, str(tmp_path), end).orderBy("document").collect()
-    assert [tuple(r) for r in got] == list(enumerate([*lengths, 2], 1))
+@pytest.mark.parametrize(("dtype", "end"), [("<u2", 9), (">u2", 0), ("<u4", 10), ("<u2", 0x0B0A)])
+def test_token_files(spark, tmp_path, dtype, end):
+    """Files of several blocks, cut anywhere between tokens; one is empty and one starts like a byte order mark."""
+    chance = random.Random(end)
+    common = [1, 10, 2560, 2570, 256, 0xBBEF, 0xC4BF]
+    documents = [[t for t in chance.choices(common, k=n) if t != end] for n in [3, 0, 7_000, 5, 1, *range(300)]]
+    tokens = [t for d in documents for t in [*d, end]]
+    start = np.frombuffer(b"\xef\xbb\xbf\xc4", dtype=dtype).tolist()
+    tail = [*start, 1, end, 2, 2]
+    cuts = [0, 3, 3, 3_000, 9_001, len(tokens)]
+    parts = [tokens[a:b] for a, b in zip(cuts, cuts[1:], strict=False)] + [tail]
+    for k, part in enumerate(parts):
+        (tmp_path / f"part {k}").write_bytes(np.array(part, dtype=dtype).tobytes())
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, 5001)
+    try:
+        got = token_scan.document_lengths(spark, str(tmp_path), end, dtype).orderBy("document").collect()
+    finally:
+        spark.conf.unset(size)
+    assert [tuple(r) for r in got] == list(enumerate([*map(len, documents), len(start) + 1, 2], 1))
+
+
+def test_no_token_files(spark, tmp_path):
+    assert token_scan.document_lengths(spark, str(tmp_path), 9).count() == 0
 
 
 def test_branches_are_ranked(spark):
