@@ -9,7 +9,7 @@ product or order from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions import exact_sum, month_label, round0, round2, sum_or_zero
@@ -112,17 +112,25 @@ def _line_totals(order_lines: DataFrame) -> DataFrame:
     with a seller, ties to the lowest seller id; ``min`` over a struct that is
     null for seller-less lines expresses exactly that.
     """
-    seller_key = F.when(
-        F.col("seller_id").isNotNull(), F.struct("order_item_id", "seller_id")
-    )
     return order_lines.groupBy("order_id").agg(
         exact_sum("price").alias("price_sum"),
         exact_sum("freight_value").alias("freight_sum"),
-        F.min(seller_key).getField("seller_id").alias("warehouse_id"),
+        _main_seller(),
     )
 
 
-def _payment_totals(payments: DataFrame) -> DataFrame:
+def _main_seller() -> Column:
+    seller_key = F.when(F.col("seller_id").isNotNull(), F.struct("order_item_id", "seller_id"))
+    return F.min(seller_key).getField("seller_id").alias("warehouse_id")
+
+
+def main_sellers(order_lines: DataFrame) -> DataFrame:
+    """Per order, its main seller as ``warehouse_id``, as in :func:`build_orders`."""
+    return order_lines.groupBy("order_id").agg(_main_seller())
+
+
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per order with payment rows, the sum ``paid`` (0 when all values are null)."""
     return payments.groupBy("order_id").agg(
         sum_or_zero("payment_value").alias("paid"),
     )
@@ -141,7 +149,7 @@ def build_orders(
     discount.
     """
     lines = _line_totals(order_lines)
-    paid = _payment_totals(payments)
+    paid = payment_totals(payments)
     # Grouped, so that repeated customer rows add no orders, and so that Spark
     # drops the lookup from a query that doesn't read the person.
     people = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("user_id"))

@@ -57,13 +57,34 @@ def conform_items(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id", qty.alias("qty"), price.alias("unit_price"))
 
 
-def conform_orders(orders: DataFrame) -> DataFrame:
-    """Order attributes the fact needs, filling absent columns.
-
-    Absent columns get: channel ``online``; shipping and discount 0; user,
-    warehouse and status null.
+def conform_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Order attributes the fact needs, deriving absent columns from the raw ones that are there.
+
+    An absent ``order_date`` is the purchase time, ``shipping_cost`` the
+    freight of the order's ``items``, ``discount_amount`` what their prices
+    and shipping exceed ``payment_value`` by, ``warehouse_id`` the seller of
+    the first item and ``channel`` ``online``. Without the raw column, amounts
+    are 0 and the rest is null.
     """
     cols = set(orders.columns)
+    sources = {"shipping_cost": "freight_value", "discount_amount": "price", "warehouse_id": "seller_id"}
+    wanted = {raw for name, raw in sources.items() if name not in cols and raw in items.columns}
+    totals = [sum_or_zero(raw).alias(f"_{raw}") for raw in ("freight_value", "price") if raw in wanted]
+    if "seller_id" in wanted:
+        number = ["order_item_id"] if "order_item_id" in items.columns else []
+        totals.append(F.min(F.struct(*number, "seller_id")).getField("seller_id").alias("_seller_id"))
+    if totals:
+        orders = orders.join(items.groupBy("order_id").agg(*totals), "order_id", "left")
+
+    zero = F.lit(0.0)
+    freight = F.coalesce("_freight_value", zero) if "freight_value" in wanted else zero
+    shipping = F.col("shipping_cost").try_cast("double") if "shipping_cost" in cols else freight
+    discount = zero
+    if "payment_value" in cols:
+        prices = F.coalesce("_price", zero) if "price" in wanted else zero
+        unpaid = prices + F.coalesce(shipping, zero) - F.col("payment_value")
+        # Less than this is what is left of rounding doubles.
+        discount = F.when(unpaid >= 1e-6, unpaid).otherwise(zero)
 
     def pick(name: str, default: Column, dtype: str) -> Column:
         value = F.col(name).try_cast(dtype) if name in cols else default.cast(dtype)
@@ -72,21 +93,29 @@ def conform_orders(orders: DataFrame) -> DataFrame:
     return orders.select(
         "order_id",
         pick("user_id", F.lit(None), "string"),
-        pick("order_date", F.lit(None), "timestamp_ntz"),
+        pick("order_date", F.col("order_purchase_timestamp") if "order_purchase_timestamp" in cols else F.lit(None), "timestamp_ntz"),
         pick("status", F.lit(None), "string"),
         pick("channel", F.lit(ORDER_CHANNEL), "string"),
-        pick("warehouse_id", F.lit(None), "string"),
-        pick("shipping_cost", F.lit(0.0), "double"),
-        pick("discount_amount", F.lit(0.0), "double"),
+        pick("warehouse_id", F.col("_seller_id") if "seller_id" in wanted else F.lit(None), "string"),
+        shipping.alias("shipping_cost"),
+        pick("discount_amount", discount, "double"),
     )
 
 
-def conform_products(products: DataFrame) -> DataFrame:
+def conform_products(products: DataFrame | None, items: DataFrame) -> DataFrame:
     """Product attributes: sku, category, unit cost and catalog price.
 
-    Absent ``sku`` is the id prefix and absent ``category`` is ``unknown``;
-    an absent cost stays null so the fact's cost rule applies.
+    An absent ``sku`` is the id prefix, ``category`` the raw category name or
+    null, ``unit_price`` the median price of the product's ``items``, and
+    ``unit_cost`` 70 % of the unit price. Without a product table
+    (``None``), the products are those of the items, with neither price nor category.
     """
+    if products is None:
+        products = items.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+        products = products.withColumn("unit_price", F.lit(None).cast("double"))
+    if "unit_price" not in products.columns and "price" in items.columns:
+        prices = items.where(F.col("price").isNotNull()).groupBy("product_id").agg(F.median("price").alias("unit_price"))
+        products = products.join(prices, "product_id", "left")
     cols = set(products.columns)
     sku = F.col("sku") if "sku" in cols else F.substring("product_id", 1, SKU_LENGTH)
     if "category" in cols:
@@ -95,8 +124,8 @@ def conform_products(products: DataFrame) -> DataFrame:
         category = F.col("product_category_name")
     else:
         category = F.lit(None).cast("string")
-    cost = F.col("unit_cost").try_cast("double") if "unit_cost" in cols else F.lit(None).cast("double")
     price = F.col("unit_price").try_cast("double") if "unit_price" in cols else F.lit(None).cast("double")
+    cost = F.col("unit_cost").try_cast("double") if "unit_cost" in cols else F.lit(COST_RATIO) * price
     return products.select(
         "product_id",
         sku.alias("sku"),
@@ -209,7 +238,7 @@ def attach_warehouses(
 def build_fact(
     orders: DataFrame,
     items: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     warehouses: DataFrame | None,
     cost_ratio: float = COST_RATIO,
     hot_key_limit: int | None = None,
@@ -226,8 +255,8 @@ def build_fact(
     One row per item row, duplicates kept. Columns follow
     :data:`storeflow.schemas.FACT_COLUMNS`.
     """
-    located = attach_warehouses(conform_orders(orders), warehouses, hot_warehouses)
-    lines = join_order_lines(conform_items(items), located, conform_products(products), hot_key_limit)
+    located = attach_warehouses(conform_orders(orders, items), warehouses, hot_warehouses)
+    lines = join_order_lines(conform_items(items), located, conform_products(products, items), hot_key_limit)
     return line_profitability(allocate_order_amounts(lines), cost_ratio).select(*FACT_COLUMNS)
 
 

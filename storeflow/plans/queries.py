@@ -23,6 +23,7 @@ from storeflow.operators import fact as fact_ops
 from storeflow.operators import filters as filter_ops
 from storeflow.operators import kpis as kpi_ops
 from storeflow.operators import marketing as marketing_ops
+from storeflow.operators import orders as order_ops
 from storeflow.operators import products as product_ops
 from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
@@ -31,6 +32,7 @@ from storeflow.operators.filters import FactFilters
 from storeflow.operators.joins import heavy_hitters
 from storeflow.schemas import CURATED_SCHEMAS, DECODED_ORDERS_SCHEMA
 from storeflow.plans.etl_job import run_etl as run_job
+from storeflow.plans.quarantine_job import quarantine_rows
 from storeflow.plans.report import build_report as run_report
 from storeflow.session import fresh_dir
 from storeflow.sources import files as file_io
@@ -632,3 +634,41 @@ def build_report(
 ) -> DataFrame:
     """Run the dashboard report job; ``(section, dataset, rows)`` per written dataset."""
     return run_report(spark, raw_dir, out_dir or fresh_dir(spark, "report"), filters)
+
+
+# ---------------------------------------------------------------- whole orders
+
+
+def quarantine_raw_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the raw tables into clean and quarantined rows under ``out_dir`` (a new shared folder by default); failures per rule."""
+    return quarantine_rows(spark, raw_dir, out_dir or fresh_dir(spark, "quarantine"))
+
+
+def reconcile_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each order was billed against what was paid."""
+    r = raw_tables(spark, raw_dir)
+    return order_ops.reconcile_payments(r["purchases"], r["order_lines"], r["payments"])
+
+
+def delivery_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery times and lateness by warehouse state and customer state."""
+    r = raw_tables(spark, raw_dir)
+    return order_ops.delivery_lanes(r["purchases"], r["customers"], r["order_lines"], r["sellers"])
+
+
+def customer_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cohorts of buyers: who orders again, and for how much."""
+    c = curated_tables(spark, raw_dir)
+    return order_ops.customer_retention(c["orders"], fact_of(c))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return order_ops.products_bought_together(raw_tables(spark, raw_dir)["order_lines"])
+
+
+def sales_cube(spark: SparkSession, raw_dir: str, out_dir: str | None = None, filters: FactFilters | None = None) -> DataFrame:
+    """Write the figures of every combination of dimensions to ``out_dir`` (a new shared folder by default) and return them read back."""
+    out = out_dir or fresh_dir(spark, "sales-cube")
+    order_ops.sales_cube(filtered_fact(spark, raw_dir, filters)).write.parquet(out)
+    return spark.read.parquet(out)

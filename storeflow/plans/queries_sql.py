@@ -846,6 +846,124 @@ SELECT * EXCLUDE (order_revenue) FROM revenue WHERE {having}""",
     )
 
 
+# --------------------------------------------------------------------- whole orders
+
+RECONCILE_PAYMENTS_SQL = f"""
+WITH lines AS (
+  SELECT order_id, coalesce(price, 0) AS price, coalesce(freight_value, 0) AS freight FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY price NULLS FIRST, freight_value NULLS FIRST) AS rn
+    FROM order_lines) WHERE rn = 1),
+pays AS (
+  SELECT order_id, coalesce(payment_value, 0) AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY payment_value NULLS FIRST) AS rn
+    FROM payments) WHERE rn = 1),
+ids AS (SELECT order_id FROM purchases UNION SELECT order_id FROM lines UNION SELECT order_id FROM pays),
+billed AS (SELECT order_id, {_round2(f"{_xsum('price')} + {_xsum('freight')}")} AS billed FROM lines GROUP BY 1),
+paid AS (SELECT order_id, {_round2(_xsum("value"))} AS paid FROM pays GROUP BY 1),
+orders AS (
+  SELECT i.order_id, coalesce(b.billed, 0.0) AS billed, coalesce(p.paid, 0.0) AS paid, p.paid IS NOT NULL AS has_payment,
+         EXISTS (SELECT 1 FROM purchases o WHERE o.order_id IS NOT DISTINCT FROM i.order_id) AS known
+  FROM ids i
+  LEFT JOIN billed b ON b.order_id IS NOT DISTINCT FROM i.order_id
+  LEFT JOIN paid p ON p.order_id IS NOT DISTINCT FROM i.order_id),
+compared AS (SELECT *, {_round2("paid - billed")} AS difference FROM orders)
+SELECT order_id, billed, paid, difference,
+       CASE WHEN NOT known THEN 'unknown_order' WHEN difference = 0 THEN 'settled' WHEN NOT has_payment THEN 'unpaid'
+            WHEN difference < 0 THEN 'underpaid' ELSE 'overpaid' END AS outcome
+FROM compared
+"""
+
+DELIVERY_LANES_SQL = _with(
+    """
+, places AS (SELECT warehouse_id, min(state) AS state FROM etl_warehouses GROUP BY 1),
+people AS (SELECT customer_id, min(customer_state) AS state FROM customers GROUP BY 1),
+lanes AS (
+  SELECT w.state AS warehouse_state, c.state AS customer_state,
+         CAST(p.order_delivered_customer_date AS DATE) > CAST(p.order_estimated_delivery_date AS DATE) AS late,
+         date_diff('microsecond', p.order_purchase_timestamp, p.order_delivered_customer_date) / 8.64e10 AS days
+  FROM purchases p
+  JOIN main_seller m ON m.order_id = p.order_id
+  JOIN places w ON w.warehouse_id = m.warehouse_id
+  JOIN people c ON c.customer_id = p.customer_id
+  WHERE p.order_delivered_customer_date IS NOT NULL AND w.state IS NOT NULL AND c.state IS NOT NULL)
+SELECT warehouse_state, customer_state, count(*) AS delivered, count(*) FILTER (late) AS late,
+       count(*) FILTER (late) / count(*) AS late_rate, avg(days) AS mean_days,
+       (1 - (9e-1 * (count(days) - 1)) % 1) * list_sort(list(days) FILTER (days IS NOT NULL))[CAST(floor(9e-1 * (count(days) - 1)) AS INTEGER) + 1]
+       + (9e-1 * (count(days) - 1)) % 1 * list_sort(list(days) FILTER (days IS NOT NULL))[CAST(ceil(9e-1 * (count(days) - 1)) AS INTEGER) + 1] AS p90_days
+FROM lanes GROUP BY 1, 2""",
+    CURATED_CTES,
+)
+
+CUSTOMER_RETENTION_SQL = _with(
+    f"""
+, visits AS (
+  SELECT DISTINCT user_id, date_trunc('month', order_date) AS month FROM etl_orders
+  WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+firsts AS (SELECT user_id, min(month) AS cohort FROM visits GROUP BY 1),
+earned AS (
+  SELECT user_id, date_trunc('month', order_date) AS month, {_xsum("net_line_revenue")} AS revenue
+  FROM build_fact GROUP BY 1, 2),
+sizes AS (SELECT cohort, count(*) AS cohort_buyers FROM firsts GROUP BY 1)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort, date_diff('month', f.cohort, v.month) AS months_since, s.cohort_buyers,
+       count(*) AS buyers, count(*) / s.cohort_buyers AS retention, coalesce({_xsum("e.revenue")}, 0.0) AS revenue
+FROM visits v
+JOIN firsts f ON f.user_id = v.user_id
+JOIN sizes s ON s.cohort = f.cohort
+LEFT JOIN earned e ON e.user_id = v.user_id AND e.month = v.month
+GROUP BY f.cohort, v.month, s.cohort_buyers"""
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders, x.n AS orders_a, y.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM order_lines) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN sold x ON x.product_id = product_a JOIN sold y ON y.product_id = product_b
+"""
+
+SALES_CUBE_SQL = _with(
+    f"""
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(channel) = 0 THEN 'channel' END,
+                 CASE WHEN grouping(warehouse_state) = 0 THEN 'warehouse_state' END, CASE WHEN grouping(category) = 0 THEN 'category' END) AS level,
+       month, channel, warehouse_state, category, coalesce({_xsum("net_line_revenue")}, 0.0) AS revenue,
+       coalesce({_xsum("gross_profit")}, 0.0) AS profit, coalesce({_xsum("qty")}, 0.0) AS qty,
+       count(*) AS lines, count(DISTINCT order_id) AS orders
+FROM build_fact GROUP BY CUBE (month, channel, warehouse_state, category)"""
+)
+
+
+def _missing(table: str, column: str, other: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS rule, count(*) AS rows,
+       count(*) FILTER ({column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {other} WHERE {column} IS NOT NULL)) AS failed
+FROM {table}"""
+
+
+def _repeated(table: str, keys: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, 'repeated' AS rule, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) AS failed
+FROM {table}"""
+
+
+QUARANTINE_RAW_ROWS_SQL = " UNION ALL ".join(
+    [
+        _missing("purchases", "customer_id", "customers"),
+        _missing("order_lines", "order_id", "purchases"),
+        _missing("order_lines", "product_id", "products"),
+        _missing("order_lines", "seller_id", "sellers"),
+        _repeated("order_lines", "order_id, order_item_id"),
+        _missing("payments", "order_id", "purchases"),
+        _repeated("payments", "order_id, payment_sequential"),
+        _missing("reviews", "order_id", "purchases"),
+        _repeated("reviews", "review_id"),
+    ]
+)
+
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 SQL_BY_QUERY = {
     "etl_users": ETL_USERS_SQL,
@@ -924,4 +1042,10 @@ SQL_BY_QUERY = {
     "attribute_histogram": ATTRIBUTE_HISTOGRAM_SQL,
     "rollup_histogram": ROLLUP_HISTOGRAM_SQL,
     "box_stats": BOX_STATS_SQL,
+    "reconcile_payments": RECONCILE_PAYMENTS_SQL,
+    "delivery_lanes": DELIVERY_LANES_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "quarantine_raw_rows": QUARANTINE_RAW_ROWS_SQL,
 }

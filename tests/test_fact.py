@@ -170,3 +170,24 @@ def test_fact_from_raw_has_no_warehouse_table(spark, small_dir):
     rows = fact.where("warehouse_id IS NOT NULL").limit(5).collect()
     assert rows and all(r.warehouse_name == r.warehouse_id and r.warehouse_city is None for r in rows)
     assert fact.where("discount_share <> 0").count() == 0
+
+
+def test_absent_columns_come_from_raw_ones(spark):
+    orders = spark.createDataFrame(
+        [("o1", dt.datetime(2018, 1, 2), 25.0), ("o2", None, None), ("o3", dt.datetime(2018, 1, 3), 99.0)],
+        "order_id string, order_purchase_timestamp timestamp_ntz, payment_value double",
+    )
+    items = spark.createDataFrame(
+        [("o1", 2, "p1", "s2", 20.0, 1.0), ("o1", 1, "p1", "s1", 10.0, None), ("o2", 1, "p2", None, 5.0, 2.0)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, freight_value double",
+    )
+    got = {r["order_id"]: r for r in fact_ops.conform_orders(orders, items).collect()}
+    assert [got["o1"][c] for c in ("order_date", "warehouse_id", "shipping_cost", "discount_amount", "channel")] == [dt.datetime(2018, 1, 2), "s1", 1.0, 6.0, "online"]
+    assert [got["o2"][c] for c in ("warehouse_id", "shipping_cost", "discount_amount")] == [None, 2.0, 0.0]
+    assert [got["o3"][c] for c in ("warehouse_id", "shipping_cost", "discount_amount")] == [None, 0.0, 0.0]
+
+    products = spark.createDataFrame([("p1-and-more", "toys"), ("p1", None)], "product_id string, product_category_name string")
+    rows = {r["product_id"]: r.asDict() for r in fact_ops.conform_products(products, items).collect()}
+    assert rows["p1"] == {"product_id": "p1", "sku": "p1", "category": None, "unit_cost": 0.7 * 15.0, "unit_price_prod": 15.0}
+    assert rows["p1-and-more"]["sku"] == "p1-and-m" and rows["p1-and-more"]["unit_cost"] is None
+    assert {r["product_id"] for r in fact_ops.conform_products(None, items).collect()} == {"p1", "p2"}

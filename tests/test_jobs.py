@@ -51,3 +51,14 @@ def test_report_writes_every_dataset_once(spark, small_dir, scratch):
     assert listed[("overview", "weekly_revenue")] == queries.weekly_revenue(spark, small_dir).count()
     stored = spark.read.parquet(os.path.join(out, "datasets", "monthly_revenue_profit"))
     assert normalised_rows(stored.collect()) == normalised_rows(queries.monthly_revenue_profit(spark, small_dir).collect())
+
+
+def test_quarantine_keeps_every_row_once(spark, odd_dir, tmp_path):
+    report = queries.quarantine_raw_rows(spark, odd_dir, str(tmp_path / "split")).collect()
+    raw = queries.raw_tables(spark, odd_dir)
+    for name in {r["table_name"] for r in report}:
+        clean = spark.read.parquet(str(tmp_path / "split" / "clean" / name))
+        held = spark.read.parquet(str(tmp_path / "split" / "quarantined" / name))
+        assert held.where("size(failed_rules) = 0").isEmpty()
+        both = clean.unionByName(held.drop("failed_rules"))
+        assert both.exceptAll(raw[name]).isEmpty() and raw[name].exceptAll(both).isEmpty()
