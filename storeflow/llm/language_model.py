@@ -1,18 +1,17 @@
 """Scoring text with a byte-level model: prediction by partial matching.
 
-The model is a trie of byte contexts, up to six bytes deep, with counts of
-the bytes that followed them in the training texts. A byte is predicted from
-the longest context that the trie has; if it was never seen there, an escape
-leads to the next shorter one. Escapes are estimated from how many different
-bytes a context has had, and bytes that a longer context knows are excluded
-from the shorter ones.
-
-The contexts are the commonest ones of a sample, as many as :data:`CELLS`
-allows, so the model has the same size for any corpus and can be sent to
-every task. Counts and escapes come from all training texts. Since the model
-is fixed once it is trained, the probability of every byte in every context
-is worked out beforehand, and reading a text is a walk from context to
-context.
+A byte is predicted from the longest context, up to six bytes, that the
+training texts have; if it never followed there, an escape leads to the next
+shorter one. Escapes are estimated from how many different bytes a context has
+had, and bytes that a longer context knows are excluded from the shorter ones.
+
+The model has every context of every training text, so it grows with the
+corpus and is never in one place. Texts are put into blocks, and each block
+lists the windows (a context and the byte behind it) that it has. The lists are
+dealt out by the last three bytes of the context, which brings a context
+together with its shorter ones; there the windows are counted over all blocks
+and get their probabilities, which go back to the blocks that asked. Only the
+counts of shorter contexts, which are few in any corpus, go to every task.
 
 A word-frequency score is computed alongside. Word counts grow with the
 corpus: the commonest ones are sent to every task, all others are joined.
@@ -21,62 +20,46 @@ corpus: the commonest ones are sent to every task, all others are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.llm.common import materialised
 
 DEPTH = 6
-#: Contexts times different bytes of the model, at most; each takes eight bytes.
-CELLS = 1 << 22
-#: Documents whose contexts may join the trie, about.
-SAMPLE_DOCS = 8192
+#: Contexts up to this length are known to every task; longer ones are dealt out by one byte more.
+SHORT = 2
+#: Parts that the windows are dealt out to.
+PARTS = 1024
+#: Bytes of text in a block, and in a piece of it that is read at once, about.
+BLOCK = 1 << 26
+PIECE = 1 << 22
 #: The commonest words, looked up in memory.
 COMMON_WORDS = 200_000
 #: Different words that a task counts before it hands them on.
 HELD_WORDS = 500_000
-#: Texts that are read side by side.
-TOGETHER = 500
 #: Stands behind every text, and so before the next one.
 EDGE = b"\0"
 #: The key of a text's end among the words, none of which is empty.
 END = b""
 
 
-class Trie(NamedTuple):
-    """Contexts as numbered states, 0 being the empty one, shorter ones first."""
+class Level(NamedTuple):
+    """What followed the contexts of one length. Windows and contexts are sorted."""
 
-    #: The column of each byte; bytes that the sample hasn't share the last one.
-    code: np.ndarray
-    #: The longest context after one more byte, by state and column.
-    onward: np.ndarray
-    #: The context without its first byte.
-    shorter: np.ndarray
-    #: Where the contexts of each length start, and the number of states.
-    lengths: np.ndarray
-
-
-def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all runs of 1 to :data:`DEPTH` bytes. An edge can only be the first of a run."""
-    for batch in batches:
-        texts = batch.column(0).to_pylist()
-        for at in range(0, len(texts), TOGETHER):
-            data = np.frombuffer(EDGE + _joined(texts[at : at + TOGETHER])[0], dtype=np.uint8).astype(np.int64)
-            key, whole = np.zeros(len(data), dtype=np.int64), np.ones(len(data), dtype=bool)
-            for length in range(1, DEPTH + 1):
-                # The run that starts at each place, one byte longer than before.
-                key, whole = key[: len(data) - length + 1], whole[: len(data) - length + 1]
-                byte = data[length - 1 :]
-                key = key << 8 | byte
-                whole = whole & ((byte > 0) | (length == 1))
-                runs, n = np.unique(key[whole], return_counts=True)
-                columns = [pa.array(np.full(len(runs), length, dtype=np.int32)), pa.array(runs), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["length", "run", "n"])
+    windows: np.ndarray
+    n: np.ndarray
+    contexts: np.ndarray
+    #: By context: how many bytes followed, and how many different ones.
+    total: np.ndarray
+    kinds: np.ndarray
+    #: By context: how often the bytes that it knows followed the next shorter one.
+    below: np.ndarray
 
 
 def _joined(texts: list[bytes | None]) -> tuple[bytes, np.ndarray]:
@@ -86,76 +69,84 @@ def _joined(texts: list[bytes | None]) -> tuple[bytes, np.ndarray]:
     return EDGE.join([*small, b""]), starts
 
 
-def build_trie(length: np.ndarray, run: np.ndarray) -> Trie:
-    """The trie of some runs of bytes. With a run, those without its first or last byte must be there."""
-    code = np.full(256, -1, dtype=np.int64)
-    used = np.unique(np.concatenate([[0], run[length == 1]])).astype(np.int64)
-    code[used] = np.arange(len(used))
-    code[code < 0] = len(used)
-    keys = [np.zeros(1, dtype=np.int64), *(np.sort(run[length == k]) for k in range(1, DEPTH + 1))]
-    starts = np.cumsum([0, *map(len, keys)])
-    onward = np.zeros((starts[-1], len(used) + 1), dtype=np.int32)
-    shorter = np.zeros(starts[-1], dtype=np.int64)
-    for k in range(DEPTH + 1):
-        own = slice(starts[k], starts[k + 1])
-        if k:
-            shorter[own] = starts[k - 1] + np.searchsorted(keys[k - 1], keys[k] & ((1 << 8 * (k - 1)) - 1))
-            onward[own] = onward[shorter[own]]
-        if k < DEPTH:
-            parent = starts[k] + np.searchsorted(keys[k], keys[k + 1] >> 8)
-            onward[parent, code[keys[k + 1] & 255]] = starts[k + 1] + np.arange(len(keys[k + 1]))
-    onward[:, 0] = onward[0, 0]  # nothing is remembered across an edge
-    return Trie(code, onward, shorter, starts)
-
-
-def cells(trie: Trie, data: bytes) -> np.ndarray:
-    """For each byte its cell: the context it is read in, times the columns, plus its own column.
-
-    The bytes are read in many lanes at once. A context depends on the last
-    :data:`DEPTH` bytes only, so each lane starts as many bytes early.
+def windows(data: bytes) -> np.ndarray:
+    """For each byte of joined texts a number: the bytes before it, the nearest one highest, then the byte itself.
+
+    Nothing is remembered across an edge: what is before it counts as edges too.
     """
-    width, onward = trie.onward.shape[1], trie.onward.ravel()
-    codes = trie.code[np.frombuffer(data, dtype=np.uint8)]
-    steps = max(4 * DEPTH, int(len(codes) ** 0.5) // 4)
-    lanes = -(-len(codes) // steps)
-    grid = np.zeros(DEPTH + lanes * steps, dtype=np.int64)
-    grid[DEPTH : DEPTH + len(codes)] = codes
-    ahead = np.lib.stride_tricks.sliding_window_view(grid, DEPTH)[: lanes * steps : steps].T
-    rows = np.ascontiguousarray(grid[DEPTH:].reshape(lanes, steps).T)
-    state = np.zeros(lanes, dtype=np.int64)
-    for column in ahead:
-        state = onward[state * width + column]
-    for row in rows:
-        row += state * np.int64(width)
-        state = onward[row]
-    return rows.T.ravel()[: len(codes)]
-
-
-def _counted(trie: Trie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of the trie's cells; a word may come up several times."""
-
-    def rows(words: Iterable[bytes], places: Iterable[int], counts: Iterable[int]) -> pa.RecordBatch:
-        columns = [pa.array(words, pa.binary()), pa.array(places, pa.int32()), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "cell", "n"])
+    held = EDGE * DEPTH + data + EDGE * 2
+    before = np.ndarray(len(data), dtype="<i8", buffer=held, strides=(1,)) & ((1 << 8 * DEPTH) - 1)
+    own = np.frombuffer(data, dtype=np.uint8)
+    keys = before << 8 | own
+    edges = np.flatnonzero(own == 0)
+    for far in range(1, DEPTH):
+        edges = edges[edges + far < len(data)]
+        keys[edges + far] &= ~((1 << 8 * (DEPTH + 1 - far)) - 1) | 255
+    return keys
 
-    words: Counter[bytes] = Counter()
-    seen = np.zeros(trie.onward.size, dtype=np.int32)
+
+def _summed(keys: Sequence[np.ndarray], n: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and the sum of each one's numbers."""
+    keys, n = np.concatenate(keys), np.concatenate(n)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small or slowly growing whole numbers in little space."""
+    steps = np.diff(numbers.astype("<i8"), prepend=0)
+    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), dtype=np.uint8)
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view("<i8").ravel())
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts joined to pieces, either of training texts or of held-out ones; pieces in a row make up a block."""
+    block, room = None, 0
+    for batch in batches:
+        held = batch.column("held_out")
+        for out in (False, True):
+            own = batch.filter(pc.equal(held, out))
+            sizes = pc.fill_null(pc.binary_length(own.column("text")), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(own)], strict=True):
+                if a == b:
+                    continue
+                part = own.slice(a, b - a)
+                data, starts = _joined(part.column("text").to_pylist())
+                if room <= 0:
+                    block, room = part.column("at")[0].as_py(), BLOCK
+                room -= len(data)
+                texts = pa.StructArray.from_arrays([part.column("at"), part.column("doc_id"), pa.array(starts)], ["at", "doc_id", "start"])
+                texts = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), texts)
+                columns = [pa.array([block]), pa.array([out]), texts, pa.array([len(data)]), pa.array([pa.compress(data, "zstd", asbytes=True)])]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "held_out", "texts", "size", "data"])
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, np.ndarray]]:
+    """Each piece as its row, its data and where its texts start."""
     for batch in batches:
-        texts = batch.column(0).to_pylist()
-        for at in range(0, len(texts), TOGETHER):
-            data, starts = _joined(texts[at : at + TOGETHER])
-            words.update(data.replace(EDGE, b" ").split() if data.count(EDGE) == len(starts) else _words(data, starts))
-            words[END] += len(starts)
-            places, n = np.unique(cells(trie, data), return_counts=True)
-            seen[places] += n.astype(np.int32)
+        for i in range(len(batch)):
+            row = {name: batch.column(name)[i] for name in ("block", "held_out", "texts")}
+            data = pa.decompress(batch.column("data")[i].as_buffer(), batch.column("size")[i].as_py(), "zstd", asbytes=True)
+            yield row, data, row["texts"].values.field("start").to_numpy()
+
+
+def _counted_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words; a word may come up several times."""
+    words: Counter[bytes] = Counter()
+    for _, data, starts in _read(batches):
+        words.update(data.replace(EDGE, b" ").split() if data.count(EDGE) == len(starts) else _words(data, starts))
+        words[END] += len(starts)
         if len(words) > HELD_WORDS:
-            yield rows(list(words), [None] * len(words), list(words.values()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
             words.clear()
-    yield rows(list(words), [None] * len(words), list(words.values()))
-    places = np.flatnonzero(seen)
-    for at in range(0, len(places), 1 << 17):
-        part = places[at : at + (1 << 17)]
-        yield rows([None] * len(part), part, seen[part])
+    yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
 
 
 def _words(data: bytes, starts: np.ndarray) -> Iterator[bytes]:
@@ -164,51 +155,147 @@ def _words(data: bytes, starts: np.ndarray) -> Iterator[bytes]:
         yield from data[a : b - 1].split()
 
 
-def _predicted(levels: list[np.ndarray]) -> np.ndarray:
-    """log10 probability of each byte in each context, from counts by context (rows) and byte, longest contexts first."""
-    out, escape = np.zeros(levels[0].shape), np.zeros((len(levels[0]), 1))
-    unseen = np.ones(out.shape, dtype=bool)
-    for counts in levels:
-        counts = np.where(unseen, counts, 0)
-        seen = counts > 0
-        total, kinds = counts.sum(axis=1, keepdims=True), seen.sum(axis=1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        out = np.where(seen, escape + np.log10(np.maximum(counts, 1) / whole), out)
-        escape = escape + np.log10(np.where(kinds > 0, kinds / whole, 1))
-        unseen &= ~seen
-    return np.where(unseen, escape - np.log10(np.maximum(unseen.sum(axis=1, keepdims=True), 1)), out)
-
-
-def probabilities(trie: Trie, places: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """log10 probability of each cell, from how often each was the longest context's."""
-    counts = np.zeros(trie.onward.shape, dtype=np.int64)
-    counts.ravel()[places] = n
-    for k in range(DEPTH, 0, -1):  # what followed a context also followed its shorter ones
-        own = slice(trie.lengths[k], trie.lengths[k + 1])
-        np.add.at(counts, trie.shorter[own], counts[own])
-    out = np.zeros(counts.shape, dtype=np.float32)
-    for k in range(DEPTH + 1):
-        for at in range(trie.lengths[k], trie.lengths[k + 1], 4096):
-            state = own = np.arange(at, min(at + 4096, trie.lengths[k + 1]))
-            levels = [counts[own]]
-            for _ in range(k):
-                state = trie.shorter[state]
-                levels.append(counts[state])
-            out[own] = _predicted(levels)
-    out[:, -1] -= np.log10(max(1, 257 - counts.shape[1]))  # the bytes that share the last column
-    return out.ravel()
-
-
-def _scored(
-    model: tuple[Trie, np.ndarray, dict[bytes, int]], worth: Callable[[np.ndarray], np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row for each text, and one for each of its words that isn't common."""
-    trie, table, common = Trie(*model[0]), model[1], model[2]
-    for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, len(b), TOGETHER)):
-        at, texts = batch.column("at").to_pylist(), batch.column("text").to_pylist()
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different windows of each block by part, and how often training texts have them."""
+
+    def rows() -> pa.RecordBatch:
+        found, n = _summed(keys, counts)
+        part = ((found >> 8 * (DEPTH - SHORT)) * 0x9E3779B1 >> 22 & (PARTS - 1)).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        found, n = found[order], n[order]
+        parts, starts = np.unique(part[order], return_index=True)
+        spans = list(zip(starts, [*starts[1:], len(found)], strict=True))
+        columns = [pa.array(parts.astype(np.int32)), pa.array([block] * len(parts), pa.int64()), pa.array([b - a for a, b in spans], pa.int32())]
+        columns += [pa.array([_packed(x[a:b]) for a, b in spans], pa.binary()) for x in (found, n)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "block", "size", "windows", "n"])
+
+    block, keys, counts = None, [], []
+    for row, data, _ in _read(batches):
+        if keys and row["block"].as_py() != block:
+            yield rows()
+            keys, counts = [], []
+        block = row["block"].as_py()
+        found, n = np.unique(windows(data), return_counts=True)
+        keys.append(found)
+        counts.append(n * (not row["held_out"].as_py()))
+        if len(keys) > 8:
+            summed = _summed(keys, counts)
+            keys, counts = [summed[0]], [summed[1]]
+    if keys:
+        yield rows()
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """Windows without the farthest byte of their context."""
+    return keys >> 16 << 8 | keys & 255
+
+
+def _short_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of windows with :data:`SHORT` bytes of context."""
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            keys = _unpacked(row["windows"], row["size"])
+            found.append(_summed([keys >> 8 * (DEPTH + 1 - SHORT) << 8 | keys & 255], [_unpacked(row["n"], row["size"])]))
+        if found:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _summed(*zip(*found, strict=True)))), ["window", "n"])
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for those that aren't there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def levels(keys: np.ndarray, n: np.ndarray, longest: int, known: dict[int, Level]) -> dict[int, Level]:
+    """The levels from the sorted windows of the longest one down to those that are ``known``, which are included."""
+    out = dict(known)
+    keys, n = keys[n > 0], n[n > 0]
+    for k in range(longest, len(known) - 1, -1):
+        contexts = keys >> 8
+        first = np.flatnonzero(np.diff(contexts, prepend=-1))
+        less, at = np.unique(_shorter(keys), return_inverse=True)
+        if k - 1 in known:
+            fewer = _find(known[k - 1].windows, known[k - 1].n, less)
+        else:
+            fewer = np.bincount(at, n, len(less)).astype(np.int64)
+        total, below = (np.add.reduceat(x, first) if len(first) else x for x in (n, fewer[at]))
+        out[k] = Level(keys, n, contexts[first], total, np.diff(first, append=len(keys)), below)
+        keys, n = less, fewer
+    return out
+
+
+def probabilities(model: dict[int, Level], keys: np.ndarray) -> np.ndarray:
+    """log10 probability of the byte of each window in its context."""
+    out, escape = np.zeros(len(keys)), np.zeros(len(keys))
+    left, below, fewer = np.arange(len(keys)), np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=np.int64)
+    for k in range(DEPTH, -1, -1):
+        level, own = model[k], keys[left]
+        context = own >> 8 * (DEPTH + 1 - k)
+        n = _find(level.windows, level.n, context << 8 | own & 255)
+        kinds = _find(level.contexts, level.kinds, context)
+        whole = np.maximum(_find(level.contexts, level.total, context) - below + kinds - fewer, 1)
+        seen = n > 0
+        out[left[seen]] = escape[seen] + np.log10(n[seen] / whole[seen])
+        escape = escape + np.log10(np.where(kinds > fewer, (kinds - fewer) / whole, 1))
+        below, fewer = _find(level.contexts, level.below, context), kinds
+        left, escape, below, fewer = (x[~seen] for x in (left, escape, below, fewer))
+    out[left] = escape - np.log10(np.maximum(256 - fewer, 1))
+    return out
+
+
+def _answered(short: dict[int, Level], part: pa.Table) -> pa.Table:
+    """The probabilities of a part's windows, for each block that has them."""
+    sizes = part.column("size").to_pylist()
+    asked, n = ([_unpacked(x, size) for x, size in zip(part.column(c).to_pylist(), sizes, strict=True)] for c in ("windows", "n"))
+    keys, n = _summed(asked, n)
+    worth = probabilities(levels(keys, n, DEPTH, short), keys).astype("<f4")
+    worth = [worth[np.searchsorted(keys, own)].tobytes() for own in asked]
+    return part.select(["block", "size", "windows"]).append_column("worth", pa.array(worth, pa.binary()))
+
+
+class Lookup:
+    """Values by whole number for many numbers at once; all of them must be there, and each key only once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.keys, self.values, self.tables = keys, values, []
+        left = np.arange(len(keys), dtype=np.int32)
+        while len(left):  # keys that lose their slot to another go to the next table
+            bits = len(left).bit_length() + 1
+            factor = np.uint64((0x9E3779B97F4A7C15 * (2 * len(self.tables) + 1)) & (1 << 64) - 1)
+            table, slots = np.zeros(1 << bits, dtype=np.int32), self._slots(keys[left], factor, bits)
+            table[slots] = left
+            self.tables.append((factor, bits, table))
+            left = left[table[slots] != left]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
+        return (keys.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        at, left = np.zeros(len(wanted), dtype=np.int32), np.arange(len(wanted))
+        for factor, bits, table in self.tables:
+            own = wanted[left]
+            found = table[self._slots(own, factor, bits)]
+            at[left] = found
+            left = left[self.keys[found] != own]
+        return self.values[at]
+
+
+def _scored(common: dict[bytes, int], worth: Callable[[np.ndarray], np.ndarray], answers: pa.Table, pieces: pa.Table) -> pa.Table:
+    """A row for each text of a block, and one for each of its words that isn't common."""
+    asked = zip(*(answers.column(c).to_pylist() for c in ("windows", "size")), strict=True)
+    keys = np.concatenate([np.zeros(0, dtype=np.int64), *(_unpacked(*x) for x in asked)])
+    table = Lookup(keys, np.frombuffer(b"".join(answers.column("worth").to_pylist()), dtype="<f4"))
+    out = []
+    for row, data, starts in _read(pieces.to_batches()):
+        texts = row["texts"].values
+        at = texts.field("at").to_pylist()
         n_tokens, n_known, base, rare, of = [], [], [], [], []
-        for uid, text in zip(at, texts, strict=True):
-            words = [*(text or b"").lower().split(), END]
+        for uid, a, b in zip(at, starts, [*starts[1:], len(data)], strict=True):
+            words = [*data[a : b - 1].split(), END]
             known = [common.get(w, 0) for w in words]
             unknown = [w for w, n in zip(words, known, strict=True) if not n]
             counts = np.array(known, dtype=np.int64)
@@ -217,14 +304,15 @@ def _scored(
             base.append(float(worth(counts[counts > 0]).sum()))
             rare += unknown
             of += [uid] * len(unknown)
-        data, starts = _joined(texts)
-        score = np.add.reduceat(table[cells(trie, data)], starts, dtype=np.float64)
-        own = [batch.column("doc_id"), batch.column("held_out"), *map(pa.array, (n_tokens, n_known, base, score))]
+        score = np.add.reduceat(table[windows(data)], starts, dtype=np.float64)
+        held_out = pa.array([row["held_out"].as_py()] * len(at))
+        own = [texts.field("doc_id"), held_out, *map(pa.array, (n_tokens, n_known, base, score))]
         own = pa.StructArray.from_arrays(own, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
         # No word begins with a space, so these keys match none and spread the rows evenly.
         keys = pa.array([b" %d" % uid for uid in at] + rare, pa.binary())
         columns = [pa.array(at + of, pa.int64()), keys, pa.concat_arrays([own, pa.nulls(len(rare), own.type)])]
-        yield pa.RecordBatch.from_arrays(columns, ["at", "word", "text"])
+        out.append(pa.RecordBatch.from_arrays(columns, ["at", "word", "text"]))
+    return pa.Table.from_batches(out)
 
 
 def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -238,38 +326,34 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
     frequency) and ``score`` (log10 probability by the byte model).
     """
     spark = docs.sparkSession
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    training = texts.where("not held_out")
-
-    share = SAMPLE_DOCS / max(SAMPLE_DOCS, docs.count())
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    runs = sample.mapInArrow(_contexts, "length int, run long, n long").groupBy("length", "run").agg(F.sum("n").alias("n"))
-    runs = materialised(runs)
-    states = CELLS // (runs.where("length = 1").count() + 2)
-    # A part of a run is at least as common and shorter, so it is never cut off before it.
-    chosen = runs.orderBy(F.desc("n"), "length", "run").limit(states - 1).select("length", "run").toArrow()
-    trie = build_trie(chosen["length"].to_numpy(), chosen["run"].to_numpy())
-
-    shared_trie = spark.sparkContext.broadcast(tuple(trie))
-    counts = training.select("text").mapInArrow(lambda batches: _counted(Trie(*shared_trie.value), batches), "word binary, cell int, n long")
-    counts = materialised(counts.groupBy("word", "cell").agg(F.sum("n").alias("n")))
-    words = counts.where("word is not null").select("word", "n")
+    fields = f"block long, held_out boolean, texts array<struct<at:bigint,doc_id:{id_type},start:bigint>>, size long, data binary"
+    pieces = materialised(texts.withColumn("at", F.monotonically_increasing_id()).mapInArrow(_pieces, fields))
+
+    words = pieces.where("not held_out").mapInArrow(_counted_words, "word binary, n long")
+    words = materialised(words.groupBy("word").agg(F.sum("n").alias("n")))
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    seen = counts.where("cell is not null").select("cell", "n").toArrow()
-    table = probabilities(trie, seen["cell"].to_numpy(), seen["n"].to_numpy())
-    del seen
     common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-    common = dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True))
-    shared = spark.sparkContext.broadcast((tuple(trie), table, common))
+    common = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True)))
     whole = tokens + 0.5 * (different + 1)
 
     def worth(n: np.ndarray) -> np.ndarray:
         return np.log10((n + 0.5) / whole)
 
-    fields = "doc_id {}, held_out boolean, n_tokens long, n_known long, base double, score double"
-    fields = fields.format(docs.schema["doc_id"].dataType.simpleString())
-    rows = texts.withColumn("at", F.monotonically_increasing_id()).mapInArrow(
-        lambda batches: _scored(shared.value, worth, batches), f"at long, word binary, text struct<{fields}>"
+    listed = materialised(pieces.mapInArrow(_listed, "part int, block long, size int, windows binary, n binary"))
+    short = listed.select("size", "windows", "n").mapInArrow(_short_counts, "window long, n long")
+    short = short.groupBy("window").agg(F.sum("n").alias("n")).orderBy("window").toArrow()
+    short = levels(short["window"].to_numpy(), short["n"].to_numpy(), SHORT, {})
+    short = spark.sparkContext.broadcast({k: tuple(level) for k, level in short.items()})
+    answers = listed.groupBy("part").applyInArrow(
+        lambda part: _answered({k: Level(*level) for k, level in short.value.items()}, part),
+        "block long, size int, windows binary, worth binary",
+    )
+
+    fields = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
+    rows = answers.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(
+        lambda answers, pieces: _scored(common.value, worth, answers, pieces), f"at long, word binary, text struct<{fields}>"
     )
     rare = F.col("text").isNull()
     rows = rows.join(words, "word", "left").select(

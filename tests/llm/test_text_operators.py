@@ -187,23 +187,57 @@ def test_word_frequency_score(odd, none):
     assert language_model.score_texts(none, held).count() == 0
 
 
+def plain_byte_scores(train: list[bytes], texts: list[bytes]) -> list[float]:
+    """Prediction by partial matching, byte by byte, with all contexts; none reaches across an edge."""
+    follow = defaultdict(Counter)
+
+    def steps(text):
+        joined = b"\0" + text + b"\0"
+        for i in range(1, len(joined)):
+            yield [joined[j:i] for j in range(max(joined.rfind(b"\0", 0, i), i - 6), i + 1)], joined[i]
+
+    for text in train:
+        for contexts, byte in steps(text):
+            for context in contexts:
+                follow[context][byte] += 1
+    out = []
+    for text in texts:
+        score = 0.0
+        for contexts, byte in steps(text):
+            known = set()
+            for context in contexts:
+                counts = {b: n for b, n in follow[context].items() if b not in known}
+                whole = sum(counts.values()) + len(counts)
+                if byte in counts:
+                    score += np.log10(counts[byte] / whole)
+                    break
+                score += np.log10(len(counts) / whole) if counts else 0
+                known |= set(counts)
+            else:
+                score -= np.log10(256 - len(known))
+        out.append(score)
+    return out
+
+
+def test_byte_model_knows_every_context(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE", 2000)
+    monkeypatch.setattr(language_model, "BLOCK", 6000)
+    texts = [prose(i, 40) for i in range(120)] + ["", "Grüße, 数据!", "zq" * 9, "a\0b"]
+    texts += [f"{i} {i * i} rare words of one text" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+    small = [t.encode().lower() for t in texts]
+    want = plain_byte_scores([t for i, t in enumerate(small) if i % 5 != 1], small)
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-5)
+
+
 def test_byte_model_is_a_distribution():
-    texts = [prose(i, 50).encode() for i in range(40)]
-    data, _ = language_model._joined(texts)
-    joined = language_model.EDGE + data
-    runs = Counter((k, joined[i : i + k]) for k in range(1, 7) for i in range(len(joined) - k + 1) if 0 not in joined[i + 1 : i + k])
-    chosen = sorted(runs, key=lambda r: (-runs[r], r))[:900]
-    length, run = np.array([k for k, _ in chosen]), np.array([int.from_bytes(r, "big") for _, r in chosen])
-    trie = language_model.build_trie(length, run)
-    cells = language_model.cells(trie, data)
-    table = language_model.probabilities(trie, *np.unique(cells, return_counts=True)).reshape(trie.onward.shape)
-    sums = (10.0 ** table[:, :-1]).sum(axis=1) + (257 - table.shape[1]) * 10.0 ** table[:, -1]
-    assert (sums < 1.0001).all() and (sums > 0.9).all()
-    known, state = {r for _, r in chosen}, cells // trie.onward.shape[1]
-    for i in range(0, len(data), 37):  # the context is the longest known one
-        before = joined[max(0, joined.rfind(b"\0", 0, i + 1), i - 5) : i + 1]
-        best = next(k for k in range(len(before), -1, -1) if not k or before[-k:] in known)
-        assert np.searchsorted(trie.lengths, state[i], side="right") - 1 == best
+    data, _ = language_model._joined([prose(i, 50).encode() for i in range(40)])
+    keys, n = np.unique(language_model.windows(data), return_counts=True)
+    model = language_model.levels(keys, n, language_model.DEPTH, {})
+    contexts = np.concatenate([model[6].contexts[::50], [int.from_bytes(b"xk\xffabc", "big"), int.from_bytes(b"nab\xff\xff\xff", "big")]])
+    every = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    assert (10.0 ** language_model.probabilities(model, every)).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
 
 
 def test_neighbours_are_found(spark):
