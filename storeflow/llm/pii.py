@@ -74,8 +74,8 @@ INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+")
 
 DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 _D = "|".join(DIGITS)
-#: At least four of these words in a row.
-SPELLED = re.compile(rf"\b(?:plus|{_D})(?:[\s,-]+(?:dot|point|[0-9]+|{_D})){{3,}}\b", re.I)
+#: At least four of these words in a row. A numeral begins a run only before a dot, so that it isn't joined to digits that follow it.
+SPELLED = re.compile(rf"\b(?:plus|{_D}|[0-9]+(?=[\s,-]+(?:dot|point)\b))(?:[\s,-]+(?:dot|point|[0-9]+|{_D})){{3,}}\b", re.I)
 SPELLED_WORD = re.compile(rf"plus|dot|point|[0-9]+|{_D}", re.I)
 AT = re.compile(r"\s{0,9}[\[({<]\s{0,9}at\s{0,9}[\])}>]\s{0,9}|(?<=\w)\s{1,9}at\s{1,9}(?=[\w-]{1,63}(?:\s{1,9}dot\s{1,9}|\s{0,9}[\[({<]\s{0,9}dot)\b)", re.I)
 DOT = re.compile(r"\s{0,9}[\[({<]\s{0,9}dot\s{0,9}[\])}>]\s{0,9}|(?<=\w)\s{1,9}dot\s{1,9}(?=\w)", re.I)
@@ -112,7 +112,7 @@ def disguised_spans(text: str) -> list[Span]:
     """Identifiers that only the rewritten text shows, as spans of the original."""
     plain = text.translate(LOOKS) if not text.isascii() and LOOK.search(text) else text
     if plain is text and not (
-        " dot " in text.lower() or BRACKETED.search(text) or SPELLED.search(text) or not text.isascii() and INVISIBLE.search(text)
+        "dot" in text.lower() and DOT.search(text) or BRACKETED.search(text) or SPELLED.search(text) or not text.isascii() and INVISIBLE.search(text)
     ):
         return []
     at = np.arange(len(text))

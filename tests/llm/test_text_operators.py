@@ -78,6 +78,10 @@ PERSONAL = [
     ("plus four nine three oh one", []),
     ("plus four nine three zero one two three four", [("phone", "plus four nine three zero one two three four", True)]),
     ("host one zero dot one dot two dot three", [("ip", "one zero dot one dot two dot three", True)]),
+    ("jo at example\ndot com", [("email", "jo at example\ndot com", True)]),
+    ("jo at example\tdot\tcom", [("email", "jo at example\tdot\tcom", True)]),
+    ("host 192 dot 168 dot one dot one", [("ip", "192 dot 168 dot one dot one", True)]),
+    ("room 12, one zero dot one dot two dot three", [("ip", "one zero dot one dot two dot three", True)]),
     ("meet at noon. One two three dots.", []),
     ("", []),
     (None, []),
