@@ -7,10 +7,14 @@ result row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.llm import decontamination, html_text, language_model, mixing, neighbours, pii, quality, reply_trees, simhash
+from storeflow.llm import centroids, decontamination, html_text, language_model, mixing, neighbours, pii, quality, reply_trees, simhash, warc
+from storeflow.llm.common import materialised
+from storeflow.session import fresh_dir
 
 #: Documents that score less are rejected.
 GOOD_ENOUGH = 0.3
@@ -99,3 +103,34 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page to WARC archives in ``out_dir`` (a new shared folder by default) and read them back: size, digest and kind of each record.
+
+    The figures of stored payloads are taken from what was read, those of repeats from their headers.
+    """
+    folder = out_dir or fresh_dir(spark, "archives")
+    warc.write_archives(warc.archive_records(table(spark, sf_dir, "pages")), folder)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+    stored = F.col("record_type") == "response"
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector of 64 components, with the squared distances of its cluster and of all."""
+    found = centroids.cluster_vectors(table(spark, sf_dir, "embeddings"), k=16, rounds=3, dims=64, scale=64, seed=1)
+    rows = materialised(found.rows)
+    sums = {r["cluster"]: r["inertia"] for r in rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    of_cluster = spark.createDataFrame([(k, n, sum(sums.values()), digests[k]) for k, n in sums.items()], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
