@@ -231,17 +231,18 @@ FACT_FROM_RAW_SQL = _with("SELECT * FROM build_fact", RAW_FACT_CTES)
 
 DECODE_ORDER_PAYLOADS_SQL = r"""
 WITH docs AS (
-  SELECT response_id, CAST(body AS JSON) AS doc FROM responses
+  SELECT response_id, fetched_at, CAST(body AS JSON) AS doc FROM responses
   WHERE status_code = 200 AND body IS NOT NULL AND json_valid(body)),
 elements AS (
-  SELECT response_id, unnest(CAST(doc AS JSON[])) AS rec FROM docs WHERE json_type(doc) = 'ARRAY'
+  SELECT response_id, fetched_at, generate_subscripts(CAST(doc AS JSON[]), 1) AS place, unnest(CAST(doc AS JSON[])) AS rec
+  FROM docs WHERE json_type(doc) = 'ARRAY'
   UNION ALL
-  SELECT response_id, doc AS rec FROM docs
+  SELECT response_id, fetched_at, 1 AS place, doc AS rec FROM docs
   WHERE json_type(doc) = 'OBJECT'
     AND NOT list_has_any(json_keys(doc), ['message', 'error', 'details', 'hint', 'status'])),
 records AS (SELECT * FROM elements WHERE json_type(rec) = 'OBJECT'),
-decoded AS (
-  SELECT response_id,
+versions AS (
+  SELECT fetched_at, place, response_id,
     CASE WHEN json_type(rec, '$.order_id') = 'VARCHAR' THEN json_extract_string(rec, '$.order_id') END AS order_id,
     CASE WHEN json_type(rec, '$.user_id') = 'VARCHAR' THEN json_extract_string(rec, '$.user_id') END AS user_id,
     CAST(try_strptime(regexp_replace(
@@ -254,10 +255,13 @@ decoded AS (
          THEN CAST(json_extract(rec, '$.shipping_cost') AS DOUBLE) END AS shipping_cost,
     CASE WHEN json_type(rec, '$.discount_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
          THEN CAST(json_extract(rec, '$.discount_amount') AS DOUBLE) END AS discount_amount
-  FROM records)
+  FROM records),
+decoded AS (SELECT * EXCLUDE (fetched_at, place) FROM versions)
 SELECT * FROM decoded
 """
 
+DECODED_CTES = DECODE_ORDER_PAYLOADS_SQL.strip()[len("WITH "):].split("\nSELECT * FROM decoded")[0]
+
 FIRST_AVAILABLE_ORDERS_SQL = _with(
     """
 SELECT * FROM decoded
@@ -265,7 +269,7 @@ UNION ALL
 SELECT CAST(NULL AS BIGINT) AS response_id, order_id, user_id, order_date, warehouse_id, channel, status,
        shipping_cost, discount_amount
 FROM etl_orders WHERE NOT EXISTS (SELECT 1 FROM decoded)""",
-    CURATED_CTES + ",\n" + DECODE_ORDER_PAYLOADS_SQL.strip()[len("WITH "):].split("\nSELECT * FROM decoded")[0],
+    CURATED_CTES + ",\n" + DECODED_CTES,
 )
 
 # --------------------------------------------------------------------- filters and header

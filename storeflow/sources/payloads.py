@@ -69,15 +69,21 @@ def decode_order_payloads(responses: DataFrame) -> DataFrame:
     Output columns: ``response_id`` (the source row) and the order fields
     order_id, user_id, order_date, warehouse_id, channel, status,
     shipping_cost and discount_amount. Records repeated across pages stay
-    repeated; text is unchanged.
+    repeated; text is unchanged. Of a key that a record names twice, the last value counts.
     """
+    return decode_versions(responses).select(*DECODED_ORDERS_SCHEMA.names)
+
+
+def decode_versions(responses: DataFrame) -> DataFrame:
+    """:func:`decode_order_payloads` with what orders the versions of an order: ``fetched_at`` and ``place``, the record's place in its body."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value; what follows it shows once the
     # body has to fit inside a list and an object.
     whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
     whole &= F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
     parsed = responses.where(
         (F.col("status_code") == 200) & F.col("body").isNotNull() & whole
-    ).select("response_id", F.try_parse_json("body").alias("doc"))
+    ).select("response_id", "fetched_at", F.try_parse_json("body").alias("doc"))
     kind = F.schema_of_variant("doc")
     as_array = F.col("doc").try_cast("array<variant>")
     as_object = F.col("doc").try_cast("map<string,variant>")
@@ -85,10 +91,12 @@ def decode_order_payloads(responses: DataFrame) -> DataFrame:
     records = F.when(kind.startswith("ARRAY"), as_array).when(
         kind.startswith("OBJECT") & ~is_error, F.array(F.col("doc"))
     )
-    elements = parsed.select("response_id", F.explode(records).alias("record"))
+    elements = parsed.select("response_id", "fetched_at", F.posexplode(records).alias("place", "record"))
     objects = elements.where(F.schema_of_variant("record").startswith("OBJECT"))
     record = F.col("record")
     out = objects.select(
+        "fetched_at",
+        "place",
         "response_id",
         _text(record, "order_id").alias("order_id"),
         _text(record, "user_id").alias("user_id"),
@@ -100,5 +108,5 @@ def decode_order_payloads(responses: DataFrame) -> DataFrame:
         _number(record, "discount_amount").alias("discount_amount"),
     )
     return out.select(
-        *[F.col(f.name).cast(f.dataType) for f in DECODED_ORDERS_SCHEMA.fields]
+        "fetched_at", "place", *[F.col(f.name).cast(f.dataType) for f in DECODED_ORDERS_SCHEMA.fields]
     )
