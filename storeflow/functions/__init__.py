@@ -5,7 +5,7 @@ generation; none of them is a Python UDF.
 """
 
 from storeflow.functions.dates import day_of, month_label, week_ending_sunday
-from storeflow.functions.labels import count_label, money_label, percent_label
+from storeflow.functions.labels import count_label, money_label, number_label, percent_label
 from storeflow.functions.numeric import (
     EXACT_SUM_TYPE,
     as_exact,
@@ -39,6 +39,7 @@ __all__ = [
     "day_of",
     "money_label",
     "month_label",
+    "number_label",
     "percent_label",
     "round0",
     "round2",

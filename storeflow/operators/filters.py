@@ -104,9 +104,9 @@ def filter_text(fact: DataFrame, sku_pattern: str | None = None, product_pattern
     """Case-insensitive regular-expression search in ``sku`` and ``product_id``."""
     out = fact
     if sku_pattern:
-        out = out.where(F.col("sku").rlike("(?i)" + sku_pattern))
+        out = out.where(F.col("sku").rlike("(?iu)" + sku_pattern))
     if product_pattern:
-        out = out.where(F.col("product_id").rlike("(?i)" + product_pattern))
+        out = out.where(F.col("product_id").rlike("(?iu)" + product_pattern))
     return out
 
 

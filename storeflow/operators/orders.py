@@ -11,6 +11,9 @@ from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.operators.quantiles import exact_percentiles
 from storeflow.session import shared_dir
 
+#: Products of an order that one task compares with as many others.
+BASKET_BLOCK = 1000
+
 
 def reconcile_payments(purchases: DataFrame, order_lines: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order was billed and what was paid, in cents, and how it came out.
@@ -107,19 +110,29 @@ def customer_retention(orders: DataFrame, fact: DataFrame) -> DataFrame:
     return cohorts.select("cohort", "months_since", "cohort_buyers", "buyers", (F.col("buyers") / F.col("cohort_buyers")).alias("retention"), "revenue")
 
 
-def products_bought_together(order_lines: DataFrame) -> DataFrame:
+def products_bought_together(order_lines: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """Pairs of products that share orders, and how much more often than by chance (``lift``).
 
     An order contains a product once, however many lines it has. Lines without an order or product form no pair.
+    Orders with more than ``block`` products are cut into blocks, and every two
+    blocks meet in a task of their own.
     """
     total = order_lines.select(F.count_distinct("order_id")).scalar()
     baskets = order_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    a, b = (baskets.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    large = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = baskets.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    a = dealt.select("order_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("product_id").alias("product_a"))
+    b = dealt.select("order_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["order_id", "i", "j"]).where(F.col("product_a") < F.col("product_b"))
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = heavy_hitters(baskets, "product_id")
     for x in "ab":
-        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"orders_{x}")), f"product_{x}")
+        sales = sold.select(F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"orders_{x}"))
+        hot = popular.select(F.col("product_id").alias(f"product_{x}"))
+        pairs = left_join_split_hot(pairs, sales, f"product_{x}", hot, spread_by=["product_a", "product_b"])
     lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
 
@@ -129,19 +142,28 @@ def sales_cube(fact: DataFrame) -> DataFrame:
 
     ``level`` names the grouped columns, joined by commas; it is empty for the
     grand total. Other columns are null. A null value inside a grouped column is a group of its own.
+
+    The fact is read once and reduced to a row per order and category. As an
+    order has one month, channel and warehouse, it counts once in each
+    combination of these, and all levels are sums over small tables, numbers of orders included.
     """
-    dims = ("month", "channel", "warehouse_state", "category")
+    heads = ("month", "channel", "warehouse_state")
+    dims, sums = (*heads, "category"), ("revenue", "profit", "qty", "lines")
 
     def total(name: str, alias: str) -> Column:
-        return F.coalesce(F.sum(as_exact(name)).cast("double"), F.lit(0.0)).alias(alias)
-
-    level = F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in dims)).alias("level")
-    cube = fact.cube(*dims).agg(
-        level,
-        total("net_line_revenue", "revenue"),
-        total("gross_profit", "profit"),
-        total("qty", "qty"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
+        return F.coalesce(F.sum(as_exact(name)), as_exact(F.lit(0.0))).cast("decimal(38,18)").alias(alias)
+
+    def level(*names: str) -> Column:
+        return F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in names)).alias("level")
+
+    def added(*names: str) -> list[Column]:
+        return [F.sum(n).cast("long" if n in ("lines", "orders") else "decimal(38,18)").alias(n) for n in names]
+
+    lines = fact.groupBy("order_id", *dims).agg(
+        total("net_line_revenue", "revenue"), total("gross_profit", "profit"), total("qty", "qty"), F.count(F.lit(1)).alias("lines")
     )
-    return cube.select("level", *dims, "revenue", "profit", "qty", "lines", "orders")
+    lines = lines.withColumn("first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+    cells = lines.groupBy(*dims).agg(*added(*sums), F.count("order_id").alias("orders"), F.count(F.when(F.col("first"), F.col("order_id"))).alias("whole"))
+    cube = cells.cube(*dims).agg(level(*dims), *added(*sums, "orders"), F.sum("whole").alias("whole"), F.grouping("category").alias("all"))
+    amounts = [F.col(c).cast("double").alias(c) for c in sums[:3]]
+    return cube.select("level", *dims, *amounts, "lines", F.when(F.col("all") == 1, F.col("whole")).otherwise(F.col("orders")).alias("orders"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, safe_div, sum_or_zero
+from storeflow.functions import clean_category, exact_mean, exact_sum, exact_sum_over, number_label, safe_div, sum_or_zero
 from storeflow.operators.ordering import ordered_positions, top_n, top_n_per_level
 from storeflow.operators.grouping import two_groupings
 
@@ -171,8 +171,8 @@ def table_preview(
 ) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, every value as text.
 
-    Strings stay unchanged, numbers become their shortest round-trip decimal
-    text and nulls stay null; ``position`` is the 1-based place.
+    Strings stay unchanged, doubles are written as by
+    :func:`storeflow.functions.number_label`, and nulls stay null; ``position`` is the 1-based place.
     """
     rows = df.select(*columns)
     if distinct:
@@ -180,7 +180,6 @@ def table_preview(
     order: list[Column] = [F.col(c).asc() for c in order_by] + [
         F.col(c).asc() for c in columns if c not in order_by
     ]
-    kept = top_n(rows, n, order, rank_col="position")
-    return kept.select(
-        F.col("position").cast("int").alias("position"), *[F.col(c).cast("string").alias(c) for c in columns]
-    )
+    kept, types = top_n(rows, n, order, rank_col="position"), dict(rows.dtypes)
+    texts = [(number_label(F.col(c)) if types[c] == "double" else F.col(c).cast("string")).alias(c) for c in columns]
+    return kept.select(F.col("position").cast("int").alias("position"), *texts)

@@ -40,6 +40,7 @@ from storeflow.sources.catalog import load_catalog as load_curated_catalog
 from storeflow.sources.catalog import read_first_available
 from storeflow.sources.payloads import decode_order_payloads as decode_payloads
 from storeflow.sources.raw import read_raw_tables, read_responses, table_glob
+from storeflow.sources.versions import write_version
 from storeflow.streaming import start_order_payload_stream
 
 
@@ -669,6 +670,4 @@ def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, raw_dir: str, out_dir: str | None = None, filters: FactFilters | None = None) -> DataFrame:
     """Write the figures of every combination of dimensions to ``out_dir`` (a new shared folder by default) and return them read back."""
-    out = out_dir or fresh_dir(spark, "sales-cube")
-    order_ops.sales_cube(filtered_fact(spark, raw_dir, filters)).write.parquet(out)
-    return spark.read.parquet(out)
+    return write_version(order_ops.sales_cube(filtered_fact(spark, raw_dir, filters)), out_dir or fresh_dir(spark, "sales-cube"), 0)

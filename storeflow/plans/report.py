@@ -36,6 +36,7 @@ from storeflow.operators.filters import FactFilters, filter_fact, filter_options
 from storeflow.plans.etl_job import run_etl
 from storeflow.schemas import CURATED_SCHEMAS
 from storeflow.sources.files import current_set, read_written, write_table
+from storeflow.sources.versions import publish_version
 
 # Datasets shown in each section of the dashboard.
 SECTIONS: dict[str, tuple[str, ...]] = {
@@ -95,8 +96,8 @@ SECTIONS: dict[str, tuple[str, ...]] = {
 WRITE_THREADS = 8
 
 
-def report_datasets(f: DataFrame, c: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of every report dataset over the stored fact ``f`` and catalog ``c``."""
+def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of every report dataset over the stored fact ``f`` and catalog ``c``; filter choices come from the ``whole`` fact."""
     orders, users, products = c["orders"], c["users"], c["products"]
     reviews, spend, warehouses = c["reviews"], c["marketing_spend"], c["warehouses"]
     return {
@@ -104,7 +105,7 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame]) -> dict[str, Callable
         "kpi_header_labels": lambda: kpi_ops.kpi_header_labels(kpi_ops.kpi_summary(f), kpi_ops.return_rate(orders)),
         "return_rate": lambda: kpi_ops.return_rate(orders),
         "order_date_bounds": lambda: order_date_bounds(orders),
-        "filter_options": lambda: filter_options(orders, warehouses, f),
+        "filter_options": lambda: filter_options(orders, warehouses, whole),
         "weekly_revenue": lambda: ts_ops.weekly_revenue(f),
         "cumulative_revenue": lambda: ts_ops.cumulative_revenue(f),
         "rolling_revenue_7d": lambda: ts_ops.rolling_revenue(f),
@@ -201,10 +202,16 @@ def build_report(
 ) -> DataFrame:
     """Write every dataset of ``sections`` under ``out_dir``; rows per dataset.
 
-    Layout: ``curated`` (a set of tables), ``fact`` and ``datasets/<name>`` (Parquet).
+    Each run writes a version of its own, whose folder
+    :func:`storeflow.sources.versions.versions` gives: ``curated`` (a set of tables), ``fact`` and
+    ``datasets/<name>`` (Parquet). It is listed when it is complete, so a stopped run leaves the earlier report in use.
     """
-    sections = sections or SECTIONS
-    root = out_dir.rstrip("/")
+    counts: list[DataFrame] = []
+    publish_version(spark, out_dir.rstrip("/"), 0, lambda root: counts.append(_write_report(spark, raw_dir, root, filters, sections or SECTIONS)))
+    return counts[0]
+
+
+def _write_report(spark: SparkSession, raw_dir: str, root: str, filters: FactFilters | None, sections: dict[str, tuple[str, ...]]) -> DataFrame:
     run_etl(spark, raw_dir, f"{root}/curated")
     # Read strictly: a table that fails to load must stop the report, not count as empty.
     curated = current_set(spark, f"{root}/curated")
@@ -216,7 +223,7 @@ def build_report(
     write_table(filter_fact(fact, filters), f"{root}/fact")
     stored_fact = spark.read.parquet(f"{root}/fact")
 
-    builders = report_datasets(stored_fact, catalog)
+    builders = report_datasets(stored_fact, catalog, fact if filters else stored_fact)
     wanted = sorted({name for names in sections.values() for name in names})
     unknown = [name for name in wanted if name not in builders]
     if unknown:

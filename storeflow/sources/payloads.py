@@ -77,13 +77,14 @@ def decode_order_payloads(responses: DataFrame) -> DataFrame:
 def decode_versions(responses: DataFrame) -> DataFrame:
     """:func:`decode_order_payloads` with what orders the versions of an order: ``fetched_at`` and ``place``, the record's place in its body."""
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fetched = F.col("fetched_at") if "fetched_at" in responses.columns else F.lit(None).cast("timestamp_ntz")
     # The parser stops after the first value; what follows it shows once the
     # body has to fit inside a list and an object.
     whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
     whole &= F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
     parsed = responses.where(
         (F.col("status_code") == 200) & F.col("body").isNotNull() & whole
-    ).select("response_id", "fetched_at", F.try_parse_json("body").alias("doc"))
+    ).select("response_id", fetched.alias("fetched_at"), F.try_parse_json("body").alias("doc"))
     kind = F.schema_of_variant("doc")
     as_array = F.col("doc").try_cast("array<variant>")
     as_object = F.col("doc").try_cast("map<string,variant>")

@@ -7,11 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from storeflow.plans import queries
+from storeflow.operators.filters import FactFilters
+from storeflow.plans import queries, report
 from storeflow.plans.etl_job import run_etl
 from storeflow.plans.report import SECTIONS
 from storeflow.sources.catalog import load_catalog
 from storeflow.sources.files import current_set, write_curated
+from storeflow.sources.versions import versions
 from storeflow.testing import normalised_rows
 
 
@@ -43,22 +45,45 @@ def test_report_writes_every_dataset_once(spark, small_dir, scratch):
     rows = queries.build_report(spark, small_dir, out).collect()
     listed = {(r.section, r.dataset): r.rows for r in rows}
     assert set(listed) == {(s, d) for s, names in SECTIONS.items() for d in names}
-    written = set(os.listdir(os.path.join(out, "datasets")))
+    folder = versions(spark, out)[0]
+    written = set(os.listdir(os.path.join(folder, "datasets")))
     assert written == {d for names in SECTIONS.values() for d in names}
     assert listed[("overview", "kpi_summary")] == 1
     top = queries.top_products(spark, small_dir).count()
     assert listed[("products", "top_products")] == top
     assert listed[("overview", "weekly_revenue")] == queries.weekly_revenue(spark, small_dir).count()
-    stored = spark.read.parquet(os.path.join(out, "datasets", "monthly_revenue_profit"))
+    stored = spark.read.parquet(os.path.join(folder, "datasets", "monthly_revenue_profit"))
     assert normalised_rows(stored.collect()) == normalised_rows(queries.monthly_revenue_profit(spark, small_dir).collect())
 
 
 def test_quarantine_keeps_every_row_once(spark, odd_dir, tmp_path):
-    report = queries.quarantine_raw_rows(spark, odd_dir, str(tmp_path / "split")).collect()
+    queries.quarantine_raw_rows(spark, odd_dir, str(tmp_path))
+    report = queries.quarantine_raw_rows(spark, odd_dir, str(tmp_path)).collect()  # a repeated run takes the place of the first
+    folder = versions(spark, str(tmp_path))[0]
     raw = queries.raw_tables(spark, odd_dir)
     for name in {r["table_name"] for r in report}:
-        clean = spark.read.parquet(str(tmp_path / "split" / "clean" / name))
-        held = spark.read.parquet(str(tmp_path / "split" / "quarantined" / name))
+        clean = spark.read.parquet(f"{folder}/clean/{name}")
+        held = spark.read.parquet(f"{folder}/quarantined/{name}")
         assert held.where("size(failed_rules) = 0").isEmpty()
         both = clean.unionByName(held.drop("failed_rules"))
         assert both.exceptAll(raw[name]).isEmpty() and raw[name].exceptAll(both).isEmpty()
+
+
+def test_a_stopped_report_leaves_the_earlier_one_in_use(spark, small_dir, scratch, monkeypatch):
+    some = {"overview": ("filter_options", "kpi_summary")}
+    toys = FactFilters(category="unknown")
+    report.build_report(spark, small_dir, scratch, toys, some)
+    before = versions(spark, scratch)
+    choices = spark.read.parquet(f"{before[0]}/datasets/filter_options")
+    # a filter narrows the figures, not the choices
+    assert normalised_rows(choices.collect()) == normalised_rows(queries.filter_options(spark, small_dir).collect())
+    with monkeypatch.context() as m:
+        m.setattr(report, "filter_options", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            report.build_report(spark, small_dir, scratch, None, some)
+    assert versions(spark, scratch) == before
+
+
+def test_the_cube_can_be_written_again(spark, small_dir, scratch):
+    first = queries.sales_cube(spark, small_dir, scratch).count()
+    assert queries.sales_cube(spark, small_dir, scratch).count() == first > 0
