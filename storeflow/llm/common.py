@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.session import shared_dir
 
 #: Rows that may be broadcast after they have been counted. They hold a few
@@ -21,9 +22,27 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a materialised join side for broadcast if it has at most ``rows`` rows; else leave the join to Spark."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """Mark a materialised join side for broadcast if it has at most :data:`BROADCAST_ROWS` rows; else leave the join to Spark.
+
+    If its rows hold arrays, ``values`` is how many numbers a row has, and their sum is limited to four times as many.
+    """
+    small = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if small and values is not None:
+        small = (df.agg(F.sum(values.cast("long"))).first()[0] or 0) <= 4 * BROADCAST_ROWS
+    return F.broadcast(df) if small else df
+
+
+def lookup(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` with the columns of ``right``, which has one row for each ``key``, or nulls.
+
+    A small ``right`` is broadcast. Otherwise the rows of the most frequent keys are dealt out evenly, so no task gets all of a key.
+    """
+    right = materialised(right)
+    if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return left.join(F.broadcast(right), key, "left")
+    left = materialised(left)
+    return left_join_split_hot(left, right, key, materialised(heavy_hitters(left, key)))
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:

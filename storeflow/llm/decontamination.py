@@ -4,8 +4,8 @@ A seed is a window of tokens of which a fixed mask keeps some and ignores
 the rest, so a replaced word inside the window needn't break the match. The
 hashes of all windows of the documents are joined with those of the
 benchmark; a hit names a document, an item and how far one is shifted
-against the other. The item is then laid over the document at that shift and
-compared token by token.
+against the other. The item is then laid over the document at each of these shifts and
+compared token by token; the document is read once for all of them.
 """
 
 from __future__ import annotations
@@ -73,21 +73,19 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = materialised(benchmark.select("item_id", token_hashes().alias("tokens")).distinct())
     seeds = materialised(_placed(items, "item").distinct())
-    texts = docs.select(row_key().alias("key"), "doc_id", token_hashes().alias("tokens"))
-    shift = F.col("doc_at") - F.col("item_at")
-    hits = materialised(
-        _placed(texts.drop("doc_id"), "doc").join(small_side(seeds), "seed").select("key", "item_id", shift.alias("shift")).distinct()
-    )
-    rows = keyed(docs).join(small_side(hits), "key")
-    rows = rows.select("key", "row.doc_id", "item_id", "shift", token_hashes("row.text").alias("doc_tokens"))
-    both = rows.join(small_side(items), rows["item_id"].eqNullSafe(items["item_id"])).drop(items["item_id"])
-    # The part of the item that lies over the document.
-    item_from = F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("tokens") - item_from, F.size("doc_tokens") - F.greatest("shift", F.lit(0)))
-    points = _points(
-        F.slice("tokens", item_from + 1, F.greatest(length, F.lit(0))),
-        F.slice("doc_tokens", F.greatest("shift", F.lit(0)) + 1, F.greatest(length, F.lit(0))),
-    )
+    texts = docs.select(row_key().alias("key"), token_hashes().alias("tokens"))
+    met = _placed(texts, "doc").join(small_side(seeds), "seed").select("key", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+    hits = materialised(met.groupBy("key", "item_id").agg(F.collect_set("shift").alias("shifts")))
+    rows = keyed(docs).join(small_side(hits, F.size("shifts")), "key")
+    rows = rows.select("key", "row.doc_id", "item_id", "shifts", token_hashes("row.text").alias("doc_tokens"))
+    both = rows.join(small_side(items, F.size("tokens")), rows["item_id"].eqNullSafe(items["item_id"])).drop(items["item_id"])
+
+    def points(shift: Column) -> Column:
+        """The score of the part of the item that lies over the document."""
+        item_from, doc_from = F.greatest(-shift, F.lit(0)), F.greatest(shift, F.lit(0))
+        length = F.greatest(F.least(F.size("tokens") - item_from, F.size("doc_tokens") - doc_from), F.lit(0))
+        return _points(F.slice("tokens", item_from + 1, length), F.slice("doc_tokens", doc_from + 1, length))
+
     enough = F.least(F.lit(LEAST_POINTS), F.ceil(F.size("tokens") * LEAST_SHARE))
-    scored = both.select("key", "doc_id", "item_id", points.alias("points"), enough.alias("enough"))
+    scored = both.select("key", "doc_id", "item_id", F.array_max(F.transform("shifts", points)).alias("points"), enough.alias("enough"))
     return scored.where("points >= enough").groupBy("key", "doc_id", "item_id").agg(F.max("points").alias("points"))

@@ -3,9 +3,11 @@
 Each block of text has a path: the block elements that it stands in, from
 the root on. Pages use few paths and fill each with one kind of content, so
 text length, punctuation and link text are added up per path. The sums per
-block are smoothed over paths that follow each other on the page, fused into
-one figure, and compared with the page's own average. Sections that say what
-they are, such as ``nav`` or ``class="comments"``, are left out beforehand.
+block are smoothed over paths that follow each other on the page and
+compared with the page's own average. That figure decides together with what the page
+says about a path: whether it is in an ``article``, whether a class names it as
+something else, and how much of it is links. Elements that never hold the
+article, such as ``nav`` and ``form``, are left out beforehand.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 RAW = ("script", "style", "noscript", "template", "iframe", "svg", "math", "textarea", "title", "object", "canvas", "select", "xmp")
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*)(?P<more>(?:[^<>"']+|"[^"]{0,4000}"|'[^']{0,4000}'|["'])*+)>""",
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*)(?P<more>(?:[^<>"']+|"[^"]*+"|'[^']*+'|["'])*+)>""",
     re.S,
 )
 RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW}
@@ -38,16 +40,30 @@ ENDS = {
 }
 SKIPPED = frozenset("nav footer aside form menu dialog button head".split())
 NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
-#: Words of a class, id or role that mark what isn't part of the article.
-BOILERPLATE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w+|"
-    r"nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|complementary|toolbar|pagination|pager|footer|foot|contentinfo|masthead|header|"
-    r"comments?|replies|disqus|respond|discussion|share|sharing|social|related|recommend\w*|widgets?|login|signup|search|skip|copyright)(?![a-z])",
+#: Words of a class, id or role that say what isn't part of the article,
+FOREIGN = re.compile(
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscri\w+|"
+    r"nav|navbar|navigation|menu\w*|breadcrumbs?|sidebar|complementary|toolbar|pagination|pager|footer|contentinfo|masthead|"
+    r"comments?|replies|disqus|respond|share|sharing|social|widgets?|login|signup|copyright)(?![a-z])",
     re.I,
 )
+#: and those that may also stand in an article of that subject.
+DOUBTFUL = re.compile(
+    r"(?<![a-z])(?:banner|notice|alert|side|aside|foot|header|discussion|related|recommend\w*|search|skip)(?![a-z])", re.I
+)
 ARTICLE = re.compile(r"article-?body|(?<![a-z])(?:main|article)(?![a-z])", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: What the path of a named section has behind its element.
+IS_FOREIGN, IS_DOUBTFUL = "!", "?"
+#: A path is chosen from this many points. Its text gives from 0 to 1, and half a point if it is like the page's average.
+ENOUGH = 0.35
+#: Points for being inside the article, and outside it on a page that has one.
+INSIDE, OUTSIDE = 0.5, -0.3
+#: Points for a foreign and for a doubtful name.
+FOREIGN_POINTS, DOUBTFUL_POINTS = -0.9, -0.3
+#: Points for being all links, outside and inside the article.
+LINKS, LINKS_INSIDE = -0.5, -0.15
 MARKS = re.compile(r"[.,;:!?…。，、！？]")
 
 
@@ -65,7 +81,7 @@ class _Path:
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of link text of each block outside boilerplate sections, in page order."""
     found: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []  # open block elements and whether their content is skipped
+    stack: list[tuple[str, str, bool]] = []  # open block elements, their steps of the path, and whether their content is skipped
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -74,8 +90,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if parts:
             text = "".join(parts)
             text = " ".join((html.unescape(text) if "&" in text else text).split())
-            if text and not (stack and stack[-1][1]):
-                found.append((tuple(name for name, _ in stack), text, min(linked, len(text))))
+            if text and not (stack and stack[-1][2]):
+                found.append((tuple(step for _, step, _ in stack), text, min(linked, len(text))))
             parts.clear()
         linked = 0
 
@@ -101,7 +117,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             parts.append(" ")
         elif name in BLOCKS or name in SKIPPED:
             close_block()
-            names = [x for x, _ in stack]
+            names = [x for x, _, _ in stack]
             if ends:
                 if name in names:
                     del stack[len(names) - 1 - names[::-1].index(name) :]
@@ -116,23 +132,23 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                     del stack[k:]
                     break
             if name != "hr":
-                stack.append(_opened(name, tag["more"], stack))
+                stack.append((name, *_opened(name, tag["more"], stack)))
 
 
-def _opened(name: str, attributes: str, stack: list[tuple[str, bool]]) -> tuple[str, bool]:
+def _opened(name: str, attributes: str, stack: list[tuple[str, str, bool]]) -> tuple[str, bool]:
     """The path step of a start tag, and whether its content is left out."""
-    inside = any(x in ("article", "main") for x, _ in stack)
+    inside = any(step in ("article", "main") for _, step, _ in stack)
     said = " ".join(m.strip("\"'") for m in NAMED.findall(attributes)) if attributes else ""
-    if name not in ("article", "main", "p") and ARTICLE.search(said) and not BOILERPLATE.search(said):
+    if name not in ("article", "main", "p") and ARTICLE.search(said) and not FOREIGN.search(said) and not DOUBTFUL.search(said):
         name = "article"
-    whole = name in ("html", "body")
     skipped = (
-        bool(stack and stack[-1][1])
+        bool(stack and stack[-1][2])
         or name in SKIPPED
         or (name == "header" and not inside)
-        or (not whole and bool(said) and bool(BOILERPLATE.search(said)) and name not in HEADINGS)
         or (bool(attributes) and bool(HIDDEN.search(attributes)))
     )
+    if said and name not in ("html", "body") and name not in HEADINGS:
+        name += IS_FOREIGN if FOREIGN.search(said) else IS_DOUBTFUL if DOUBTFUL.search(said) else ""
     return name, skipped
 
 
@@ -161,22 +177,24 @@ def main_text(page: str | None) -> str:
     paths = _figures(blocks)
     if not paths:
         return ""
-    mostly_links = {path for path, p in paths.items() if p.linked * 2 > p.length}
-    marked = {path for path in paths if "article" in path or "main" in path} - mostly_links
-    if marked:
-        # The page says where its article is; inside it only lists of links are left out.
-        inner = "article" if any("article" in path for path in marked) else "main"
-        chosen = {path for path in marked if inner in path}
-    else:
-        whole = sum(p.length for p in paths.values())
-        least = 0.3 * sum(p.figure * p.length for p in paths.values()) / whole
-        chosen = {path for path, p in paths.items() if p.figure >= least} - mostly_links
-        homes = {path[:-1] for path in chosen}
-        # Headings and short blocks stand beside the paragraphs that they belong to.
-        chosen |= {path for path in paths if path and path[:-1] in homes and path[-1] in HEADINGS} - mostly_links
+    average = sum(p.figure * p.length for p in paths.values()) / sum(p.length for p in paths.values())
+    homes = {path for path in paths if "article" in path} or {path for path in paths if "main" in path}
+
+    def points(path: tuple[str, ...], p: _Path) -> float:
+        inside = path in homes
+        found = p.figure / (p.figure + average) + (LINKS_INSIDE if inside else LINKS) * p.linked / p.length
+        if homes:
+            found += INSIDE if inside else OUTSIDE
+        marks = {step[-1] for step in path}
+        return found + (FOREIGN_POINTS if IS_FOREIGN in marks else DOUBTFUL_POINTS if IS_DOUBTFUL in marks else 0)
+
+    chosen = {path for path, p in paths.items() if points(path, p) >= ENOUGH}
+    # Headings stand beside the paragraphs that they belong to.
+    beside = {path[:-1] for path in chosen}
+    chosen |= {path for path, p in paths.items() if path and path[-1] in HEADINGS and path[:-1] in beside and p.linked * 2 <= p.length}
     return "\n".join(text for path, text, _ in blocks if path in chosen)
 
 
 def with_main_text(pages: DataFrame, column: str = "main_text") -> DataFrame:
-    """Add the main text of the column ``html``."""
+    """Add the main text of the column ``html``; a null or empty page has an empty one."""
     return pages.withColumn(column, F.udf(main_text, "string", useArrow=True)("html"))

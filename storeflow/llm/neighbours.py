@@ -21,6 +21,7 @@ from storeflow.llm.common import materialised
 
 #: Vectors that the partitions are learnt from, at most.
 SAMPLE_ROWS = 8192
+#: Parts for a small table. From about 16,000 vectors on they grow with the square root of the table, up to one for every 64 vectors of the sample.
 PARTS = 32
 RECALL = 0.97
 #: Vectors, and queries, that one task compares at most.
@@ -118,10 +119,14 @@ def _compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     if len(queries) and len(rows):
         vectors = np.stack(rows["vector"].to_numpy()).astype(float)
         ids, asked = rows["ids"].tolist(), np.stack(queries["vector"].to_numpy()).astype(float)
-        top = min(k + 8, len(vectors))  # a few more, as the quick products may be off in the last bit
+        size, top = np.sqrt((vectors**2).sum(axis=1).max()), min(k + 1, len(vectors))  # one more, as a query may find itself
         for at in range(0, len(asked), 256):
             part = asked[at : at + 256]
-            for query, vector, near in zip(queries["query_id"].iloc[at : at + 256], part, _nearest(part, vectors, top), strict=True):
+            quick = part @ vectors.T
+            # Quick products may be off in the last bits. All that could reach the last place are compared exactly, so ties are kept.
+            least = np.partition(quick, -top, axis=1)[:, -top] - 1e-12 * size * np.sqrt((part**2).sum(axis=1))
+            for query, vector, own, cut in zip(queries["query_id"].iloc[at : at + 256], part, quick, least, strict=True):
+                near = np.flatnonzero(own >= cut)
                 score = (vectors[near] * vector).sum(axis=1)
                 found = sorted((-s, i) for s, j in zip(score.tolist(), near, strict=True) for i in ids[j] if i != query)[:k]
                 out["query_id"] += [query] * len(found)
@@ -130,7 +135,7 @@ def _compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int = PARTS, recall: float = RECALL) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int | None = None, recall: float = RECALL) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row where ``is_query`` holds, without the row itself.
 
     ``vectors`` needs ``vec_id`` (long) and ``embedding`` (arrays of one
@@ -140,12 +145,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, parts: int = PART
 
     Of equal vectors only the ``k + 1`` smallest ids can be among the
     nearest, so no more are compared. Large parts are cut into blocks.
+    By default the number of ``parts`` grows with the table.
     """
     rows = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asks"))
     sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
     known = np.stack(sample["vector"].to_numpy()).astype(float) if len(sample) else np.zeros((0, 1))
-    model = learn(known, parts, k, recall)
+    model = learn(known, parts or max(PARTS, round(rows.count() ** 0.5 / 4)), k, recall)
 
     def routed(count: int) -> Column:
         @F.pandas_udf("array<int>")

@@ -11,6 +11,7 @@ they find is mapped back to the original characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -52,7 +53,7 @@ def plain_spans(text: str) -> list[Span]:
     """Identifiers written plainly, by kind as in :data:`KINDS`, then by start."""
     found = [("email", a, b) for a, b in _emails(text)]
     for m in IP.finditer(text) if "." in text else ():
-        if m[1] and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if m[1] and all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := NOT_DIGIT.sub("", m[0])) <= 19 and passes_luhn(d):
@@ -77,9 +78,19 @@ _D = "|".join(DIGITS)
 #: At least four of these words in a row. A numeral begins a run only before a dot, so that it isn't joined to digits that follow it.
 SPELLED = re.compile(rf"\b(?:plus|{_D}|[0-9]+(?=[\s,-]+(?:dot|point)\b))(?:[\s,-]+(?:dot|point|[0-9]+|{_D})){{3,}}\b", re.I)
 SPELLED_WORD = re.compile(rf"plus|dot|point|[0-9]+|{_D}", re.I)
-AT = re.compile(r"\s{0,9}[\[({<]\s{0,9}at\s{0,9}[\])}>]\s{0,9}|(?<=\w)\s{1,9}at\s{1,9}(?=[\w-]{1,63}(?:\s{1,9}dot\s{1,9}|\s{0,9}[\[({<]\s{0,9}dot)\b)", re.I)
-DOT = re.compile(r"\s{0,9}[\[({<]\s{0,9}dot\s{0,9}[\])}>]\s{0,9}|(?<=\w)\s{1,9}dot\s{1,9}(?=\w)", re.I)
-BRACKETED = re.compile(r"[\[({<]\s{0,9}(?:at|dot)\s{0,9}[\])}>]", re.I)
+#: White space is read from its start only, and never given back, so that long runs of it are read once.
+AT = re.compile(
+    r"(?<!\s)\s*+[\[({<]\s*+at\s*+[\])}>]\s*+|(?<=\w)\s++at\s++(?=[\w-]{1,63}(?:\s++dot\s|\s*+[\[({<]\s*+dot\b))", re.I
+)
+DOT = re.compile(r"(?<!\s)\s*+[\[({<]\s*+dot\s*+[\])}>]\s*+|(?<=\w)\s++dot\s++(?=\w)", re.I)
+BRACKETED = re.compile(r"[\[({<]\s*+(?:at|dot)\s*+[\])}>]", re.I)
+#: Words that stand before a plain "at" in ordinary prose, as in "read about us at example dot com"; none of them is taken for the name in an address.
+BEFORE_AT = frozenset(
+    "about and are available back based be been call contact dinner find found go he her here him hosted i is it live located look "
+    "me meet meeting more now online or out page see she shop site store that them there these they this those today up us visit was "
+    "we website were work works write you".split()
+)
+LAST_WORD = re.compile(r"[\w.%+-]{1,64}\Z")
 
 
 def _digits(run: re.Match) -> str:
@@ -87,20 +98,27 @@ def _digits(run: re.Match) -> str:
     return "".join({"plus": "+", "dot": ".", "point": "."}.get(w) or DIGITS.get(w, w) for w in words)
 
 
-#: What the steps after the look-alikes replace, and by what.
-STEPS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
+def _at(found: re.Match) -> str | None:
+    """The sign for an "at" in brackets, or behind what can be a name; else it stays."""
+    before = None if BRACKETED.search(found[0]) else LAST_WORD.search(found.string, max(0, found.start() - 64), found.start())
+    return None if before and before[0].lower() in BEFORE_AT else "@"
+
+
+#: What the steps after the look-alikes replace, and by what; None leaves the text as it is.
+STEPS: tuple[tuple[re.Pattern, Callable[[re.Match], str | None]], ...] = (
     (INVISIBLE, lambda _: ""),
     (SPELLED, _digits),
-    (AT, lambda _: "@"),
+    (AT, _at),
     (DOT, lambda _: "."),
 )
 
 
-def rewrite(text: str, source: np.ndarray, pattern: re.Pattern, new: Callable[[re.Match], str]) -> tuple[str, np.ndarray]:
+def rewrite(text: str, source: np.ndarray, pattern: re.Pattern, new: Callable[[re.Match], str | None]) -> tuple[str, np.ndarray]:
     """Replace what ``pattern`` finds; ``source`` has a row (start, end) in the original for each character of the text."""
     parts, rows, done = [], [], 0
     for m in pattern.finditer(text):
-        put = new(m)
+        if (put := new(m)) is None:
+            continue
         parts += [text[done : m.start()], put]
         whole = [[source[m.start(), 0], source[m.end() - 1, 1]]]
         rows += [source[done : m.start()], np.repeat(np.array(whole, dtype=source.dtype), len(put), axis=0)]
@@ -127,7 +145,13 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All spans as (kind, start, end, disguised), by kind, then start; plain ones win over disguised ones of their kind."""
     text = text or ""
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(s[0] == k and s[1] < b and a < s[2] for k, a, b in plain)]
+    starts, ends = ({kind: [s[i] for s in plain if s[0] == kind] for kind in KINDS} for i in (1, 2))
+
+    def is_new(kind: str, start: int, end: int) -> bool:
+        after = bisect_right(ends[kind], start)  # the first plain span that ends behind the start
+        return after == len(ends[kind]) or starts[kind][after] >= end
+
+    more = [s for s in disguised_spans(text) if is_new(*s)]
     found = [(*s, False) for s in plain] + [(*s, True) for s in more]
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.common import keyed, materialised, row_key, small_side
+from storeflow.llm.common import keyed, lookup, materialised, row_key, small_side
 from storeflow.llm.components import connected_components
 
 SEED = 42
@@ -144,38 +144,40 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return rows.mapInPandas(lambda batches: _linked_by_bucket(batches, max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``key``, ``doc_id``, ``print`` and ``group`` of every row; a group is named by one of its fingerprints."""
+    rows = materialised(docs.select(row_key().alias("key"), "doc_id", fingerprints(F.col("text"), words).alias("print")))
+    prints = materialised(rows.select("print").distinct().withColumn("id", F.col("print")))
+    groups = connected_components(near_links(prints, max_bits)).select(F.col("node").alias("print"), "root")
+    return lookup(rows, groups, "print").select("key", "doc_id", "print", F.coalesce("root", "print").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """The fingerprint of every row of ``docs`` and the smallest ``doc_id`` that its links reach.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns ``key`` (see
     :func:`storeflow.llm.common.row_key`), ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
     Texts without words, null ones included, have fingerprint zero and are
-    linked like any other. Rows that share an id count as one document. Rows
-    without an id link nothing and belong to the component of an equal
-    fingerprint, if any; else theirs is null.
+    linked like any other. Texts are linked by their fingerprints alone: different texts under one
+    id stay apart, and rows without an id link others too. A group without any id has a null ``component_id``.
     """
-    rows = materialised(docs.select(row_key().alias("key"), "doc_id", fingerprints(F.col("text"), words).alias("print")))
-    prints = materialised(rows.groupBy("print").agg(F.min("doc_id").alias("id")))
-    groups = connected_components(near_links(prints.where("id is not null"), max_bits))
-    named = prints.join(groups, prints["id"] == groups["node"], "left")
-    named = named.select("print", F.coalesce("root", "id").alias("component_id"))
-    digits = F.lpad(F.lower(F.hex("print")), 16, "0")
-    return rows.join(named, "print").select("key", "doc_id", digits.alias("fingerprint"), "component_id")
+    rows = materialised(_grouped(docs, words, max_bits))
+    named = lookup(rows, rows.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group")
+    return named.select("key", "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Repeated rows are reduced to one as well. Rows without an id stay, unless they repeat a text that has one.
+    Rows without an id come last, and rows with equal ids are ordered by a hash of id and text. Fully repeated rows are reduced to one as well.
     """
-    found = materialised(near_duplicates(docs, words, max_bits).groupBy("key", "doc_id", "component_id").count())
-    # Different texts under one id: keep the row with the smallest key.
-    first = found.where("doc_id = component_id").groupBy("doc_id").agg(F.min("key").alias("key"))
-    kept = first.select("key").union(found.where("component_id is null").select("key"))
-    gone = materialised(found.join(kept, "key", "left_anti").select("key"))
-    rows = keyed(docs).join(small_side(gone), "key", "left_anti")
-    repeated = materialised(found.join(kept, "key", "left_semi").where("count > 1").select("key"))
+    rows = materialised(_grouped(docs, words, max_bits).groupBy("group", "key", "doc_id").count())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = materialised(rows.groupBy("group").agg(F.min_by(F.struct("key", "count"), order).alias("row")).select("row.*"))
+    gone = materialised(rows.select("key").join(kept, "key", "left_anti"))
+    found = keyed(docs).join(small_side(gone), "key", "left_anti")
+    repeated = materialised(kept.where("count > 1").select("key"))
     if repeated.isEmpty():
-        return rows.select("row.*")
+        return found.select("row.*")
     repeated = small_side(repeated)
-    return rows.join(repeated, "key", "left_anti").union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
+    return found.join(repeated, "key", "left_anti").union(found.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")

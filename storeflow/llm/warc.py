@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
-from storeflow.llm.common import materialised, small_side
-from storeflow.operators.joins import heavy_hitters, left_join_split_hot
+from storeflow.llm.common import lookup
 
 #: Columns that come from a record's own headers, and their names there.
 HEADERS = {
@@ -259,12 +258,7 @@ def archive_records(pages: DataFrame, least: int = 1000) -> DataFrame:
     pages = pages.select("*", F.sha1("payload").alias("digest"), F.octet_length("payload").cast("long").alias("size"))
     large = pages.where(F.col("size") >= least)
     repeated = large.groupBy("digest").agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n"))
-    repeated = materialised(repeated.where("n > 1 and stored is not null").select("digest", "stored"))
-    side = small_side(repeated)
-    if side is repeated:  # too many for a broadcast
-        found = left_join_split_hot(pages, repeated, "digest", heavy_hitters(large, "digest"), spread_by=["id"])
-    else:
-        found = pages.join(side, "digest", "left")
+    found = lookup(pages, repeated.where("n > 1 and stored is not null").select("digest", "stored"), "digest")
     revisit = (F.col("size") >= least) & ~F.col("stored").eqNullSafe(F.col("id")) & F.col("stored").isNotNull()
 
     def name(column: str):

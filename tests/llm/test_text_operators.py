@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -83,6 +84,9 @@ PERSONAL = [
     ("host 192 dot 168 dot one dot one", [("ip", "192 dot 168 dot one dot one", True)]),
     ("room 12, one zero dot one dot two dot three", [("ip", "one zero dot one dot two dot three", True)]),
     ("meet at noon. One two three dots.", []),
+    ("Read more about us at example dot com", []),
+    ("jo" + " " * 40 + "[at]\n\n\n\n\n\n\n\n\n\n\n\nexample (dot) com", [("email", "jo" + " " * 40 + "[at]\n\n\n\n\n\n\n\n\n\n\n\nexample (dot) com", True)]),
+    ("10." + "0" * 5000 + ".0.1", [("ip", "10." + "0" * 5000 + ".0.1", False)]),
     ("", []),
     (None, []),
 ]
@@ -165,7 +169,8 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     kept = simhash.one_per_group(docs)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
     once = simhash.one_per_group(odd)
-    assert once.columns == odd.columns and once.where("doc_id = 3").count() == once.where("doc_id = 4").count() == 1
+    assert once.columns == odd.columns and once.where("doc_id = 3").count() == 1
+    assert once.where("doc_id = 4").count() == 2  # different texts under one id
     assert simhash.near_duplicates(none).count() == 0
 
 
@@ -282,6 +287,24 @@ def test_neighbours_are_found(spark):
             "<p>A long sentence, with marks. And one more.</p><p>Short.</p><p>Again a long one, as before; it ends.</p></div></div>",
             "Head\nA long sentence, with marks. And one more.\nShort.\nAgain a long one, as before; it ends.",
         ),
+        (
+            f"<article><p title='{'x' * 5000}>y'>One, two.</p></article>",
+            "One, two.",
+        ),
+        (
+            "<body><article><h1>On ducks</h1><p>Ducks swim, dive and fly, as all agree; they also walk.</p>"
+            "<section id=discussion><p>We saw ducks, geese and swans. All of them swam, as expected.</p></section>"
+            "<section id=related-work><p>Others, too, have seen ducks. None has seen them run.</p></section><p class=side>They have sides.</p>"
+            "<ul><li><a href=1>Ducks of the north</a></li><li><a href=2>Ducks of the south</a></li></ul>"
+            "<div class=newsletter><p>Get more ducks, every day, by mail. It is free.</p></div></article>"
+            "<div><p>Another page, with a long text of its own. Read it, please.</p></div></body>",
+            "On ducks\nDucks swim, dive and fly, as all agree; they also walk.\nWe saw ducks, geese and swans. All of them swam, as expected.\n"
+            "Others, too, have seen ducks. None has seen them run.\nThey have sides.\nDucks of the north\nDucks of the south",
+        ),
+        (
+            "<body><div class=article-body><p>One, two.</p></div><div><p>Three.</p></div></body>",
+            "One, two.",
+        ),
         ("", ""),
         (None, ""),
         ("<p", "<p"),
@@ -338,3 +361,58 @@ def test_formatting_is_reversible(spark):
         assert [tuple(t) for t in r["turns"]] == own
         assert r["learnt"] == [text for role, text in own if role == "assistant"]
     assert conversation_digests(turns).count() == 40 and conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    rows = [(i, [1.0 if j in (0, i + 1) else 0.0 for j in range(201)]) for i in range(200)] + [(1000, [1.0] + [0.0] * 200)]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1000, parts=1)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == list(range(20))
+
+
+def test_many_spans_take_time_in_proportion():
+    def seconds(n: int) -> float:
+        text = "\u200b" + " ".join(f"a{i}@b.de" for i in range(n))
+        start = time.perf_counter()
+        assert len(pii.personal_spans(text)) == n
+        return time.perf_counter() - start
+
+    assert min(seconds(20_000) for _ in range(3)) < 20 * min(seconds(2_500) for _ in range(3))
+
+
+def test_number_grids_are_laid_over_each_other_once(spark):
+    docs = spark.createDataFrame([(1, "0 " * 16_000), (2, prose(3, 300)), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "0 " * 40), (8, prose(5, 30))], "item_id long, text string")
+    got = decontamination.leaked_passages(docs, items).collect()
+    assert [(r["doc_id"], r["item_id"], r["points"]) for r in got] == [(1, 7, 40)]
+
+
+def plain_leaks(doc: str, item: str) -> int:
+    """The best stretch over all shifts, if it starts from a window that a mask lets through."""
+    a, b = doc.split(), item.split()
+    best = 0
+    for shift in range(-len(b), len(a)):
+        over = [(a[i + shift], b[i]) for i in range(len(b)) if 0 <= i + shift < len(a)]
+        same = [x == y for x, y in over]
+        if not any(all(same[i + j] for j, bit in enumerate(m) if bit == "1") for m in decontamination.MASKS for i in range(len(same) - len(m) + 1)):
+            continue
+        now = 0
+        for x in same:
+            now = max(0, now + (1 if x else -decontamination.MISMATCH))
+            best = max(best, now)
+    return best if best >= min(decontamination.LEAST_POINTS, -(-len(b) * 6 // 10)) else 0
+
+
+def test_leaks_equal_a_plain_search(spark):
+    chance, items = random.Random(8), [prose(1000 + i, 15 + i) for i in range(8)]
+    docs = []
+    for i in range(60):
+        words = prose(i, 40).split()
+        part = items[i % 8].split()[chance.randrange(3) : chance.randrange(12, 24)]
+        for _ in range(i % 4):
+            part[chance.randrange(len(part))] = "other"
+        docs.append(" ".join(words[:20] + part + words[20:]))
+    want = {(i, j): n for i, d in enumerate(docs) for j, t in enumerate(items) if (n := plain_leaks(d, t))}
+    got = decontamination.leaked_passages(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    )
+    assert {(r["doc_id"], r["item_id"]): r["points"] for r in got.collect()} == want and 20 < len(want) < 60
