@@ -69,7 +69,7 @@ def left_join_split_hot(
         F.col(key).alias("_hot_match"), *[F.col(c).alias(f"_hot_{c}") for c in values]
     )
     right_cold = right.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left_anti").select(
-        F.col(key).alias("_join_key"), *[F.col(c).alias(f"_cold_{c}") for c in values]
+        F.col(key).cast("string").alias("_join_key"), *[F.col(c).alias(f"_cold_{c}") for c in values]
     )
     marked = left.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left").drop("_hot_key")
     with_hot = marked.join(F.broadcast(right_hot), F.col(key) == F.col("_hot_match"), "left").drop("_hot_match")
