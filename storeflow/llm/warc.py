@@ -198,7 +198,7 @@ class WarcWriter(DataSourceArrowWriter):
                 for i in range(len(batch)):
                     if file is None:
                         names.append(f"{uuid.uuid4().hex}.warc{'.gz' * self.gzip}")
-                        file, size = store.open_output_stream(f"{root.rstrip('/')}/{names[-1]}", buffer_size=1 << 20), 0
+                        file, size = store.open_output_stream(f"{root.rstrip('/')}/{names[-1]}", compression=None, buffer_size=1 << 20), 0
                     data = record_bytes({name: batch.column(name)[i].as_py() for name in batch.schema.names}, self.date)
                     size += file.write(gzip.compress(data, 1) if self.gzip else data)
                     if size > ARCHIVE_BYTES:
@@ -211,7 +211,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, root = fs.FileSystem.from_uri(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root.rstrip('/')}/{LISTED}{uuid.uuid4().hex}") as file:
+        with store.open_output_stream(f"{root.rstrip('/')}/{LISTED}{uuid.uuid4().hex}", compression=None) as file:
             file.write("\n".join(name for m in messages if m for name in m.paths).encode())
 
 
