@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeflow.llm import decontamination, mixing, pii, quality, simhash
 from storeflow.llm.common import materialised, without
@@ -19,30 +20,30 @@ from storeflow.session import build_session, fresh_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that the quality classifier scores under 0.3."""
+    """Reject documents that the quality classifier scores under 0.3. Null and empty texts are scored, too."""
     model = quality.train(docs, table(spark, sf_dir, "labels"))
-    scored = quality.with_quality(docs, model, "_quality_score")
-    return scored.where(f"_quality_score >= {GOOD_ENOUGH}").drop("_quality_score")
+    rows = docs.select("text", F.struct("*").alias("row"))  # no column name can clash with the score's
+    return quality.with_quality(rows, model, "score").where(F.col("score") >= GOOD_ENOUGH).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates. Texts without words are copies of each other."""
     return simhash.one_per_group(docs, words=4, max_bits=4)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. Null and empty texts hold none."""
     leaks = decontamination.leaked_passages(docs, table(spark, sf_dir, "benchmark"))
     return without(docs, materialised(leaks.select("key").distinct()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card and phone numbers by their kind."""
+    """Replace e-mail and IP addresses, card and phone numbers by their kind. Null texts stay null."""
     return pii.redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their shares of the mix."""
+    """Repeat or leave out documents so that the sources reach their shares of the mix. Texts without words have no share to fill."""
     return mixing.mixed_documents(docs, mixing.cycled_weights(3, 1, 2), share=1.5, most=2)
 
 

@@ -13,6 +13,8 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from storeflow.operators import filters as filter_ops
 from storeflow.operators import kpis as kpi_ops
 from storeflow.operators import marketing as marketing_ops
 from storeflow.operators import orders as order_ops
+from storeflow.operators import outlook as outlook_ops
 from storeflow.operators import products as product_ops
 from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
@@ -34,7 +37,7 @@ from storeflow.schemas import CURATED_SCHEMAS, DECODED_ORDERS_SCHEMA
 from storeflow.plans.etl_job import run_etl as run_job
 from storeflow.plans.quarantine_job import quarantine_rows
 from storeflow.plans.report import build_report as run_report
-from storeflow.session import fresh_dir
+from storeflow.session import fresh_dir, shared_dir
 from storeflow.sources import files as file_io
 from storeflow.sources.catalog import load_catalog as load_curated_catalog
 from storeflow.sources.catalog import read_first_available
@@ -671,3 +674,28 @@ def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, raw_dir: str, out_dir: str | None = None, filters: FactFilters | None = None) -> DataFrame:
     """Write the figures of every combination of dimensions to ``out_dir`` (a new shared folder by default) and return them read back."""
     return write_version(order_ops.sales_cube(filtered_fact(spark, raw_dir, filters)), out_dir or fresh_dir(spark, "sales-cube"), 0)
+
+
+# ---------------------------------------------------------------- outlook
+
+
+def open_orders_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of each day, by stage."""
+    return outlook_ops.open_orders_per_day(raw_tables(spark, raw_dir)["purchases"])
+
+
+def complaint_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Words that set complaints apart from other reviews."""
+    return outlook_ops.complaint_terms(raw_tables(spark, raw_dir)["reviews"])
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly demand per category: the last four weeks as forecast and as sold, and the next four."""
+    return outlook_ops.demand_forecast(build_fact(spark, raw_dir))
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str, since: dt.date = dt.date(2018, 6, 1)) -> DataFrame:
+    """The risk of a late delivery for each order placed from ``since`` on, learned from those delivered before."""
+    r = raw_tables(spark, raw_dir)
+    shared_dir(spark)
+    return outlook_ops.late_delivery_risk(r["purchases"], r["customers"], r["order_lines"], r["sellers"], since)

@@ -968,6 +968,37 @@ QUARANTINE_RAW_ROWS_SQL = " UNION ALL ".join(
 )
 
 
+OPEN_ORDERS_PER_DAY_SQL = """
+WITH counted AS (
+  SELECT CAST(order_purchase_timestamp AS DATE) AS bought, CAST(order_approved_at AS DATE) AS approved,
+         CAST(order_delivered_carrier_date AS DATE) AS shipped, CAST(order_delivered_customer_date AS DATE) AS delivered,
+         CAST(order_estimated_delivery_date AS DATE) AS promised
+  FROM purchases
+  WHERE order_purchase_timestamp IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+    AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)),
+calendar AS (SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM counted),
+open AS (
+  SELECT day, promised < day AS overdue,
+         CASE WHEN shipped <= day THEN 'shipped' WHEN approved <= day THEN 'approved' ELSE 'placed' END AS stage
+  FROM calendar JOIN counted ON bought <= day AND (delivered IS NULL OR day < delivered))
+SELECT c.day, s.stage, count(o.day) AS orders, count(*) FILTER (o.overdue) AS overdue
+FROM calendar c CROSS JOIN (VALUES ('placed'), ('approved'), ('shipped')) s(stage)
+LEFT JOIN open o ON o.day = c.day AND o.stage = s.stage GROUP BY 1, 2
+"""
+
+COMPLAINT_TERMS_SQL = r"""
+WITH told AS (
+  SELECT DISTINCT ON (review_id, order_id) review_score <= 2 AS bad, review_comment_message AS message
+  FROM reviews WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL),
+words AS (SELECT bad, unnest(list_distinct(list_transform(regexp_extract_all(message, '\p{L}+'), lambda w: lower(w)))) AS word FROM told),
+counts AS (SELECT word, count(*) FILTER (bad) AS complaints, count(*) FILTER (NOT bad) AS others FROM words GROUP BY word),
+totals AS (SELECT count(*) FILTER (bad) AS c, count(*) FILTER (NOT bad) AS o FROM told)
+SELECT word, complaints, others,
+       ln((complaints + 0.5) / (c - complaints + 0.5)) - ln((others + 0.5) / (o - others + 0.5)) AS log_odds
+FROM counts, totals WHERE complaints > 0
+"""
+
+
 # Query name -> SQL, for the queries whose result SQL states exactly.
 SQL_BY_QUERY = {
     "etl_users": ETL_USERS_SQL,
@@ -1052,4 +1083,6 @@ SQL_BY_QUERY = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "quarantine_raw_rows": QUARANTINE_RAW_ROWS_SQL,
+    "open_orders_per_day": OPEN_ORDERS_PER_DAY_SQL,
+    "complaint_terms": COMPLAINT_TERMS_SQL,
 }
