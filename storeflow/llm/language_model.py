@@ -10,8 +10,9 @@ corpus and is never in one place. Texts are put into blocks, and each block
 lists the windows (a context and the byte behind it) that it has. The lists are
 dealt out by the last three bytes of the context, which brings a context
 together with its shorter ones; there the windows are counted over all blocks
-and get their probabilities, which go back to the blocks that asked. Only the
-counts of shorter contexts, which are few in any corpus, go to every task.
+and get their probabilities, which go back to the blocks that asked. The few
+most frequent contexts, which would make large parts, are dealt out by one byte more. Only the
+counts of shorter contexts and of these go to every task; they are few in any corpus.
 
 A word-frequency score is computed alongside. Word counts grow with the
 corpus: the commonest ones are sent to every task, all others are joined.
@@ -34,8 +35,10 @@ from storeflow.llm.common import materialised
 DEPTH = 6
 #: Contexts up to this length are known to every task; longer ones are dealt out by one byte more.
 SHORT = 2
-#: Parts that the windows are dealt out to.
+#: Parts that the windows are dealt out to, and as many for those of frequent contexts.
 PARTS = 1024
+#: Contexts that count as frequent, and the bytes of each piece that they are counted in. They only decide where windows go.
+FREQUENT, LOOKED_AT = 256, 1 << 16
 #: Bytes of text in a block, and in a piece of it that is read at once, about.
 BLOCK = 1 << 26
 PIECE = 1 << 22
@@ -155,12 +158,27 @@ def _words(data: bytes, starts: np.ndarray) -> Iterator[bytes]:
         yield from data[a : b - 1].split()
 
 
-def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seen_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each context of :data:`SHORT` + 1 bytes occurs near the start of each piece."""
+    for _, data, _ in _read(batches):
+        found, n = np.unique(windows(data[:LOOKED_AT]) >> 8 * (DEPTH - SHORT), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["context", "n"])
+
+
+def _parts(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The part of each window. Those of frequent contexts go by one byte more, to parts of their own."""
+    context = keys >> 8 * (DEPTH - SHORT)
+    often = np.isin(context, frequent)
+    context = np.where(often, keys >> 8 * (DEPTH - SHORT - 1), context)
+    return (context * 0x9E3779B1 >> 22 & (PARTS - 1)) + PARTS * often
+
+
+def _listed(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The different windows of each block by part, and how often training texts have them."""
 
     def rows() -> pa.RecordBatch:
         found, n = _summed(keys, counts)
-        part = ((found >> 8 * (DEPTH - SHORT)) * 0x9E3779B1 >> 22 & (PARTS - 1)).astype(np.uint16)
+        part = _parts(found, frequent).astype(np.uint16)
         order = np.argsort(part, kind="stable")
         found, n = found[order], n[order]
         parts, starts = np.unique(part[order], return_index=True)
@@ -190,13 +208,13 @@ def _shorter(keys: np.ndarray) -> np.ndarray:
     return keys >> 16 << 8 | keys & 255
 
 
-def _short_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of windows with :data:`SHORT` bytes of context."""
+def _short_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Counts of windows with ``length`` bytes of context."""
     for batch in batches:
         found = []
         for row in batch.to_pylist():
             keys = _unpacked(row["windows"], row["size"])
-            found.append(_summed([keys >> 8 * (DEPTH + 1 - SHORT) << 8 | keys & 255], [_unpacked(row["n"], row["size"])]))
+            found.append(_summed([keys >> 8 * (DEPTH + 1 - length) << 8 | keys & 255], [_unpacked(row["n"], row["size"])]))
         if found:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, _summed(*zip(*found, strict=True)))), ["window", "n"])
 
@@ -341,15 +359,25 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
     def worth(n: np.ndarray) -> np.ndarray:
         return np.log10((n + 0.5) / whole)
 
-    listed = materialised(pieces.mapInArrow(_listed, "part int, block long, size int, windows binary, n binary"))
-    short = listed.select("size", "windows", "n").mapInArrow(_short_counts, "window long, n long")
-    short = short.groupBy("window").agg(F.sum("n").alias("n")).orderBy("window").toArrow()
-    short = levels(short["window"].to_numpy(), short["n"].to_numpy(), SHORT, {})
-    short = spark.sparkContext.broadcast({k: tuple(level) for k, level in short.items()})
-    answers = listed.groupBy("part").applyInArrow(
-        lambda part: _answered({k: Level(*level) for k, level in short.value.items()}, part),
-        "block long, size int, windows binary, worth binary",
-    )
+    frequent = pieces.mapInArrow(_seen_contexts, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
+    frequent = frequent.orderBy(F.desc("n"), "context").limit(FREQUENT).toArrow()["context"].to_numpy()
+    listed = pieces.mapInArrow(lambda batches: _listed(batches, frequent), "part int, block long, size int, windows binary, n binary")
+    listed = materialised(listed)
+
+    def counted(rows: DataFrame, length: int, known: dict[int, Level]) -> dict[int, Level]:
+        found = rows.select("size", "windows", "n").mapInArrow(lambda batches: _short_counts(batches, length), "window long, n long")
+        found = found.groupBy("window").agg(F.sum("n").alias("n")).orderBy("window").toArrow()
+        return levels(found["window"].to_numpy(), found["n"].to_numpy(), length, known)
+
+    short = counted(listed, SHORT, {})
+    longer = counted(listed.where(F.col("part") >= PARTS), SHORT + 1, short)
+    known = spark.sparkContext.broadcast([{k: tuple(level) for k, level in x.items()} for x in (short, longer)])
+
+    def answered(part: pa.Table) -> pa.Table:
+        own = known.value[part.column("part")[0].as_py() >= PARTS]
+        return _answered({k: Level(*level) for k, level in own.items()}, part)
+
+    answers = listed.groupBy("part").applyInArrow(answered, "block long, size int, windows binary, worth binary")
 
     fields = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double"
     rows = answers.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(
