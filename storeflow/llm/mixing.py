@@ -97,11 +97,13 @@ def mixing_plan(docs: DataFrame, weight: Column, share: float = 1.5, most: int =
     source more than ``most`` times its own.
 
     Returns one row per different row of ``docs``: ``key``, ``doc_id``,
-    ``source``, ``rows`` (how often it is repeated; repeats get the same
-    copies), ``size`` (its words, 0 for a null text), ``source_size``,
-    ``target`` (its source's) and ``copies``. Wordless documents are rounded
-    among themselves. An empty table gives no rows. Reruns agree, because
-    chance comes from hashes of the keys.
+    ``source``, ``rows`` (how often it is repeated), ``size`` (its words, 0
+    for a null text), ``source_size``, ``target`` (its source's), ``copies``
+    and ``more``: each repeat is taken ``copies`` times, and ``more`` of them
+    once more. However often a row is repeated, chance decides about one
+    repeat only. Wordless documents are rounded among themselves. An empty
+    table gives no rows. Reruns agree, because chance comes from hashes of
+    the keys.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     units = materialised(
@@ -122,14 +124,15 @@ def mixing_plan(docs: DataFrame, weight: Column, share: float = 1.5, most: int =
     def with_source(df: DataFrame) -> DataFrame:
         return df.join(by_source, df["source"].eqNullSafe(by_source["of"])).drop("of")
 
-    mass = (F.greatest("size", F.lit(1)) * F.col("rows")).cast("double")
+    mass = F.greatest("size", F.lit(1)).cast("double")
+    extra = F.col("rows") * (F.col("ratio") - F.floor("ratio"))  # repeats that are taken once more
     item = F.struct("key", "doc_id", "size", "rows")
     groups = F.ceil(F.col("units") / GROUP)
     level = with_source(units).select(
         "source",
         (F.col("size") == 0).alias("wordless"),
         F.pmod(F.xxhash64(F.lit(seed), "key"), groups).alias("slot"),
-        F.struct(mass.alias("mass"), (mass * (F.col("ratio") - F.floor("ratio"))).alias("want"), item.alias("item")).alias("unit"),
+        F.struct(mass.alias("mass"), (mass * (extra - F.floor(extra))).alias("want"), item.alias("item")).alias("unit"),
     )
     done, slots = [], math.ceil((whole[1] or 0) / GROUP)
     while True:
@@ -144,15 +147,29 @@ def mixing_plan(docs: DataFrame, weight: Column, share: float = 1.5, most: int =
     out = rounded.select("source", "r.rest.item", last.alias("copy"))
     for part in done:
         out = out.unionByName(part)
-    copies = (F.floor("ratio") + F.col("copy")).cast("int")
-    return with_source(out).select("item.*", "source", "source_size", "target", copies.alias("copies"))
+    taken = with_source(out).select("item.*", "source", "source_size", "target", "ratio", "copy")
+    taken = taken.withColumn("taken", F.floor("ratio") * F.col("rows") + F.floor(extra) + F.col("copy"))
+    copies, more = F.floor(F.col("taken") / F.col("rows")).cast("int"), F.col("taken") % F.col("rows")
+    return taken.drop("ratio", "copy").withColumns({"copies": copies, "more": more}).drop("taken")
 
 
 def mixed_documents(docs: DataFrame, weight: Column, share: float = 1.5, most: int = 2) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mixing_plan` takes it, with the same columns."""
-    taken = mixing_plan(docs, weight, share, most).where("copies > 0").select("key", "source", "copies")
+    """The mix itself: each row of ``docs`` as often as :func:`mixing_plan` takes it, with the same columns.
+
+    Where only some repeats of a row are taken once more, they are numbered to tell which. That is spread over many tasks.
+    """
+    taken = mixing_plan(docs, weight, share, most).where("copies > 0 or more > 0").select("key", "source", "copies", "more")
     taken = materialised(taken)
-    rows = keyed(docs).alias("d")
-    plan = small_side(taken).alias("p")
     both = (F.col("d.key") == F.col("p.key")) & F.col("d.row.source").eqNullSafe(F.col("p.source"))
-    return rows.join(plan, both).select("d.row", F.explode(F.array_repeat(F.lit(1), F.col("p.copies")))).select("row.*")
+    rows = keyed(docs).alias("d").join(small_side(taken).alias("p"), both).select("d.key", "d.row", "p.copies", "p.more")
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
+
+    if taken.where("more > 0").isEmpty():
+        return repeated(rows)
+    unit = F.xxhash64("key", F.col("row.source").isNull(), "row.source").alias("unit")
+    some = materialised(rows.where("more > 0").select(unit, "row", "copies", "more", F.monotonically_increasing_id().alias("turn")))
+    some = ordered_positions(some, [F.col("turn")], partition_by=["unit"], broadcast_offsets=False)
+    some = some.withColumn("copies", F.col("copies") + (F.col("position") <= F.col("more")).cast("int"))
+    return repeated(rows.where("more = 0")).unionByName(repeated(some))

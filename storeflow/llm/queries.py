@@ -27,8 +27,9 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix takes of each document: weights 3, 1, 2 by source, half as many words again as there are, no document more than twice."""
     plan = mixing.mixing_plan(table(spark, sf_dir, "documents"), mixing.cycled_weights(3, 1, 2), share=1.5, most=2)
+    copies = F.col("copies") + (F.col("row") <= F.col("more")).cast("int")
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+    return plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).withColumn("copies", copies).select(
         "doc_id", "size", F.col("source_size").cast("long"), "target", taken, "source", "copies"
     )
 

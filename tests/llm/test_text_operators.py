@@ -53,12 +53,26 @@ def test_mix_meets_targets(odd, none):
     for source, (target, size) in targets.items():
         own = [r for r in rows if r["source"] == source]
         assert target <= 2 * size and all(r["copies"] in (0, 1, 2) for r in own)
-        assert abs(sum(r["copies"] * r["rows"] * r["size"] for r in own) - target) <= max(r["rows"] * r["size"] for r in own)
+        assert abs(sum((r["copies"] * r["rows"] + r["more"]) * r["size"] for r in own) - target) <= max(r["size"] for r in own)
     mixed = mixing.mixed_documents(odd, mixing.cycled_weights(3, 1, 2))
-    assert mixed.columns == odd.columns and mixed.count() == sum(r["copies"] * r["rows"] for r in rows)
+    assert mixed.columns == odd.columns and mixed.count() == sum(r["copies"] * r["rows"] + r["more"] for r in rows)
     assert mixing.mixing_plan(none, mixing.cycled_weights(1)).count() == 0
 
 
+def test_a_row_repeated_very_often_keeps_its_source_on_target(spark):
+    rows = [(i, prose(i, 20 + i % 9), "ab"[i % 2]) for i in range(200)] + [(7, prose(500, 50), None)] * 900 + [(1000, prose(501, 30), "a")] * 900
+    docs = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, source string, n int").repartition(7)
+    plan = mixing.mixing_plan(docs, mixing.cycled_weights(3, 1, 2)).collect()
+    targets = {r["source"]: r["target"] for r in plan}
+    mixed = mixing.mixed_documents(docs, mixing.cycled_weights(3, 1, 2)).collect()
+    for source, target in targets.items():
+        assert abs(sum(len(r["text"].split()) for r in mixed if r["source"] == source) - target) <= 50
+    times = Counter(r["n"] for r in mixed)
+    assert max(times.values()) <= 2
+    # repeats differ by one copy at most, so none of a row taken more than once is left out
+    assert {times[n] for n in range(200, 1100)} == {1, 2} or min(times[n] for n in range(200, 1100)) == max(times[n] for n in range(200, 1100))
+
+
 def test_full_sources_leave_the_rest_to_others(spark):
     sources = spark.createDataFrame([("a", 10, 3.0), ("b", 100, 1.0), ("c", 100, 2.0)], "source string, source_size long, weight double")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sources, 315.0, 2).collect()}
