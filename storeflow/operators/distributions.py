@@ -29,16 +29,8 @@ from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.operators.kpis import order_economics
 from storeflow.operators.quantiles import exact_percentiles
 from storeflow.operators.warehouses import warehouse_scorecard
-from storeflow.sources.files import empty_table
-from storeflow.schemas import ddl_schema
 from storeflow.session import shared_dir
 
-HISTOGRAM_SCHEMA = ddl_schema("bin int, bin_lo double, bin_hi double, count bigint")
-BOX_SCHEMA = ddl_schema(
-    "group_value string, q1 double, median double, q3 double, lower_whisker double, "
-    "upper_whisker double, outliers bigint, values bigint"
-)
-
 # Default bin counts of the dashboard's histograms.
 LINE_MEASURE_BINS = {
     "qty": 40,
@@ -69,37 +61,39 @@ GRID_HALF_WIDTH = 20
 WHISKER_REACH = 1.5
 
 
-def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
-    """Equal-width histogram of ``column`` over ``bins`` bins between its min and max.
+def histograms(table: DataFrame, columns: dict[str, tuple[Column, int]]) -> DataFrame:
+    """Equal-width histograms of several columns, told apart by ``name``, in two passes over ``table``.
 
-    ``bin = min(floor((x - lo) / (hi - lo) * bins), bins - 1)``, so the
+    ``columns`` gives each name its values and number of bins. ``bin = min(floor((x - lo) / (hi - lo) * bins), bins - 1)``, so the
     maximum falls in the last bin; a constant column is all in bin 0. Nulls
     are left out and empty bins have no row.
     """
+    values = [x.cast("double") for x, _ in columns.values()]
+    ends = table.agg(*(end(x).alias(f"{end.__name__}{k}") for k, x in enumerate(values) for end in (F.min, F.max))).first()
+    indexes, axes = [], []
+    for k, (name, (_, bins)) in enumerate(columns.items()):
+        lo, hi = (0.0 if end is None else end for end in ends[2 * k : 2 * k + 2])
+        width, x = hi - lo, values[k]
+        index = F.least(F.floor((x - F.lit(lo)) / F.lit(width) * F.lit(float(bins))), F.lit(bins - 1)) if width else F.lit(0)
+        indexes.append(F.when(x.isNotNull(), index.cast("int")))
+        axes.append(F.struct(F.lit(name).alias("name"), F.lit(lo).alias("lo"), F.lit(width).alias("width"), F.lit(float(bins)).alias("bins")))
+    found = table.select(F.posexplode(F.array(*indexes)).alias("k", "bin")).where(F.col("bin").isNotNull())
+    counts = found.groupBy("k", "bin").agg(F.count(F.lit(1)).alias("count")).withColumn("axis", F.get(F.array(*axes), F.col("k")))
+
+    def edge(k: Column) -> Column:
+        return F.col("axis.lo") + k * F.col("axis.width") / F.col("axis.bins")
+
+    low = F.col("bin").cast("double")
+    return counts.select("axis.name", "bin", edge(low).alias("bin_lo"), edge(low + F.lit(1.0)).alias("bin_hi"), "count")
+
+
+def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
+    """The histogram of one column; see :func:`histograms`."""
     # The values are read twice (range, then bins); checkpointing the single
     # column to the shared folder computes the upstream plan only once.
     shared_dir(values.sparkSession)
     x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint(eager=True)
-    lo, hi = x.agg(F.min("x"), F.max("x")).first()
-    if lo is None:
-        return empty_table(values.sparkSession, HISTOGRAM_SCHEMA)
-    width = hi - lo
-    if width == 0:
-        index = F.lit(0)
-    else:
-        scaled = (F.col("x") - F.lit(lo)) / F.lit(width) * F.lit(float(bins))
-        index = F.least(F.floor(scaled), F.lit(bins - 1)).cast("int")
-    counts = x.groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-
-    def edge(k: Column) -> Column:
-        return F.lit(lo) + k * F.lit(width) / F.lit(float(bins))
-
-    return counts.select(
-        F.col("bin").cast("int").alias("bin"),
-        edge(F.col("bin").cast("double")).alias("bin_lo"),
-        edge(F.col("bin").cast("double") + F.lit(1.0)).alias("bin_hi"),
-        F.col("count").cast("bigint").alias("count"),
-    )
+    return histograms(x, {column: (F.col("x"), bins)}).drop("name")
 
 
 def order_revenue_histogram(f: DataFrame, bins: int = 60) -> DataFrame:
@@ -107,16 +101,22 @@ def order_revenue_histogram(f: DataFrame, bins: int = 60) -> DataFrame:
     return histogram(order_economics(f), "revenue", bins)
 
 
+def _line_measure(measure: str) -> Column:
+    revenue = F.col("net_line_revenue")
+    return F.when(revenue > 0, revenue) if measure == "positive_revenue" else F.col(measure)
+
+
+def line_histograms(f: DataFrame) -> DataFrame:
+    """The histograms of all per-line measures, told apart by ``name``. Reads ``f`` twice, so it should be a stored table."""
+    return histograms(f, {m: (_line_measure(m), bins) for m, bins in LINE_MEASURE_BINS.items()})
+
+
 def line_histogram(f: DataFrame, measure: str = "qty", bins: int | None = None) -> DataFrame:
     """Histogram of a per-line measure; ``positive_revenue`` is revenue above 0."""
     if measure not in LINE_MEASURE_BINS:
         raise ValueError(f"unknown line measure {measure!r}")
     bins = bins or LINE_MEASURE_BINS[measure]
-    if measure == "positive_revenue":
-        values = f.where(F.col("net_line_revenue") > 0).select(F.col("net_line_revenue").alias("v"))
-    else:
-        values = f.select(F.col(measure).alias("v"))
-    return histogram(values, "v", bins)
+    return histogram(f.select(_line_measure(measure).alias("v")), "v", bins)
 
 
 def attribute_histogram(table: DataFrame, column: str, bins: int | None = None) -> DataFrame:

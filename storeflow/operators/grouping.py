@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.functions import as_exact
+
+
+def line_sums(f: DataFrame, keys: Sequence[str | Column], measures: Sequence[str]) -> DataFrame:
+    """The lines of ``f`` added up by ``keys``, under the names that they have in ``f``.
+
+    What only adds up these measures by some of the keys gives the same result over the sums as over the lines,
+    as they are exact decimals. It may not count lines, average them or look at single ones.
+    """
+    return f.groupBy(*keys).agg(*(F.sum(as_exact(m)).cast("decimal(38,18)").alias(m) for m in measures))
+
 
 def two_groupings(f: DataFrame, first: str, second: str, *aggs) -> DataFrame:
     """``aggs`` per value of ``first`` and per value of ``second`` in one pass over ``f``.

@@ -6,7 +6,9 @@ Steps:
 2. The filtered fact is built once and written; every dataset then reads
    the stored fact, so no dataset recomputes the joins and the allocation,
    and a lost executor never has to replay them.
-3. Each distinct dataset is computed and written once, even when several
+3. What only adds up lines by day, product or warehouse reads stored sums
+   instead of the fact, and the histograms of lines share two passes over it.
+4. Each distinct dataset is computed and written once, even when several
    sections show it. Writes run a few at a time from driver threads, so
    small datasets share the cluster instead of queueing behind each other.
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
 from storeflow.operators import warehouses as warehouse_ops
 from storeflow.operators.fact import build_fact
+from storeflow.operators.grouping import line_sums
 from storeflow.operators.joins import heavy_hitters
 from storeflow.operators.filters import FactFilters, filter_fact, filter_options, order_date_bounds
 from storeflow.plans.etl_job import run_etl
@@ -96,39 +100,61 @@ SECTIONS: dict[str, tuple[str, ...]] = {
 WRITE_THREADS = 8
 
 
+def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """``build`` for several threads: the first to call it stores the result, which all of them get."""
+    lock, stored = Lock(), []
+
+    def get() -> DataFrame:
+        with lock:
+            if not stored:
+                stored.append(build().checkpoint())
+            return stored[0]
+
+    return get
+
+
 def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Builders of every report dataset over the stored fact ``f`` and catalog ``c``; filter choices come from the ``whole`` fact."""
     orders, users, products = c["orders"], c["users"], c["products"]
     reviews, spend, warehouses = c["reviews"], c["marketing_spend"], c["warehouses"]
+    money = ["net_line_revenue", "gross_profit"]
+    days = _shared(lambda: line_sums(f, [F.to_date("order_date").alias("order_date"), "month", "channel"], money))
+    sold = _shared(lambda: line_sums(f, ["product_id", "sku", "category"], [*money, "qty"]))
+    sellers = _shared(lambda: line_sums(f, ["month", "warehouse_name", "warehouse_city", "warehouse_state"], [*money, "qty"]))
+    histograms = _shared(lambda: dist_ops.line_histograms(f))
+
+    def line_histogram(measure: str) -> DataFrame:
+        return histograms().where(F.col("name") == measure).drop("name")
+
     return {
         "kpi_summary": lambda: kpi_ops.kpi_summary(f),
         "kpi_header_labels": lambda: kpi_ops.kpi_header_labels(kpi_ops.kpi_summary(f), kpi_ops.return_rate(orders)),
         "return_rate": lambda: kpi_ops.return_rate(orders),
         "order_date_bounds": lambda: order_date_bounds(orders),
         "filter_options": lambda: filter_options(orders, warehouses, whole),
-        "weekly_revenue": lambda: ts_ops.weekly_revenue(f),
-        "cumulative_revenue": lambda: ts_ops.cumulative_revenue(f),
-        "rolling_revenue_7d": lambda: ts_ops.rolling_revenue(f),
-        "monthly_revenue_profit": lambda: ts_ops.monthly_revenue_profit(f),
-        "trailing_months_long": lambda: ts_ops.trailing_months_long(f),
+        "weekly_revenue": lambda: ts_ops.weekly_revenue(days()),
+        "cumulative_revenue": lambda: ts_ops.cumulative_revenue(days()),
+        "rolling_revenue_7d": lambda: ts_ops.rolling_revenue(days()),
+        "monthly_revenue_profit": lambda: ts_ops.monthly_revenue_profit(days()),
+        "trailing_months_long": lambda: ts_ops.trailing_months_long(days()),
         "monthly_aov": lambda: ts_ops.monthly_aov(f),
         "orders_per_month": lambda: ts_ops.orders_per_month(f),
         "monthly_return_rate": lambda: ts_ops.monthly_return_rate(orders),
-        "revenue_pareto": lambda: ts_ops.revenue_pareto(f),
+        "revenue_pareto": lambda: ts_ops.revenue_pareto(sold()),
         "repeat_purchase_rate": lambda: kpi_ops.repeat_purchase_rate(orders),
         "order_economics": lambda: kpi_ops.order_economics(f),
         "orders_by_status": lambda: kpi_ops.orders_by_status(orders),
         "orders_by_customer_state": lambda: kpi_ops.orders_by_customer_state(orders, users),
-        "revenue_by_channel": lambda: kpi_ops.revenue_by_channel(f),
-        "top_products": lambda: product_ops.top_products(f),
-        "top_products_by_profit": lambda: product_ops.top_products_by_profit(f),
+        "revenue_by_channel": lambda: kpi_ops.revenue_by_channel(days()),
+        "top_products": lambda: product_ops.top_products(sold()),
+        "top_products_by_profit": lambda: product_ops.top_products_by_profit(sold()),
         "top_categories": lambda: product_ops.top_categories(f, products),
         "product_profitability": lambda: product_ops.product_profitability(f),
         "product_popularity": lambda: product_ops.product_popularity(f),
-        "category_profitability": lambda: product_ops.category_profitability(f),
-        "category_revenue_share": lambda: product_ops.category_revenue_share(f),
+        "category_profitability": lambda: product_ops.category_profitability(sold()),
+        "category_revenue_share": lambda: product_ops.category_revenue_share(sold()),
         "loss_making_products": lambda: product_ops.loss_making_products(f),
-        "quantity_vs_revenue": lambda: product_ops.quantity_vs_revenue(f),
+        "quantity_vs_revenue": lambda: product_ops.quantity_vs_revenue(sold()),
         "price_cost_points": lambda: product_ops.price_cost_points(products),
         "line_price_cost_points": lambda: product_ops.line_price_cost_points(f),
         "line_revenue_qty_points": lambda: product_ops.line_revenue_qty_points(f),
@@ -154,9 +180,9 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "top_customers": lambda: customer_ops.top_customers(f, users),
         "top_user_locations": lambda: customer_ops.top_user_locations(users),
         "warehouse_scorecard": lambda: warehouse_ops.warehouse_scorecard(f),
-        "warehouse_month_revenue": lambda: warehouse_ops.warehouse_month_revenue(f),
-        "top_warehouses": lambda: warehouse_ops.top_warehouses(f),
-        "top_warehouse_regions": lambda: warehouse_ops.top_warehouse_regions(f),
+        "warehouse_month_revenue": lambda: warehouse_ops.warehouse_month_revenue(sellers()),
+        "top_warehouses": lambda: warehouse_ops.top_warehouses(sellers()),
+        "top_warehouse_regions": lambda: warehouse_ops.top_warehouse_regions(sellers()),
         "warehouse_leaderboard": lambda: warehouse_ops.warehouse_leaderboard(f),
         "rating_distribution": lambda: review_ops.rating_distribution(reviews),
         "return_rate_by_rating": lambda: review_ops.return_rate_by_rating(reviews, orders),
@@ -171,13 +197,13 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "monthly_spend": lambda: marketing_ops.monthly_spend(spend),
         "cpa_by_channel": lambda: marketing_ops.cpa_by_channel(spend, f),
         "order_revenue_histogram": lambda: dist_ops.order_revenue_histogram(f),
-        "margin_histogram": lambda: dist_ops.line_histogram(f, "margin_pct"),
-        "qty_histogram": lambda: dist_ops.line_histogram(f, "qty"),
-        "line_total_histogram": lambda: dist_ops.line_histogram(f, "line_total"),
-        "cogs_histogram": lambda: dist_ops.line_histogram(f, "cogs"),
-        "ship_share_histogram": lambda: dist_ops.line_histogram(f, "ship_share"),
-        "discount_share_histogram": lambda: dist_ops.line_histogram(f, "discount_share"),
-        "positive_revenue_histogram": lambda: dist_ops.line_histogram(f, "positive_revenue"),
+        "margin_histogram": lambda: line_histogram("margin_pct"),
+        "qty_histogram": lambda: line_histogram("qty"),
+        "line_total_histogram": lambda: line_histogram("line_total"),
+        "cogs_histogram": lambda: line_histogram("cogs"),
+        "ship_share_histogram": lambda: line_histogram("ship_share"),
+        "discount_share_histogram": lambda: line_histogram("discount_share"),
+        "positive_revenue_histogram": lambda: line_histogram("positive_revenue"),
         "unit_price_histogram": lambda: dist_ops.attribute_histogram(products, "unit_price"),
         "unit_cost_histogram": lambda: dist_ops.attribute_histogram(products, "unit_cost"),
         "spend_histogram": lambda: dist_ops.attribute_histogram(spend, "spend"),

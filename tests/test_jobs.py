@@ -52,8 +52,13 @@ def test_report_writes_every_dataset_once(spark, small_dir, scratch):
     top = queries.top_products(spark, small_dir).count()
     assert listed[("products", "top_products")] == top
     assert listed[("overview", "weekly_revenue")] == queries.weekly_revenue(spark, small_dir).count()
-    stored = spark.read.parquet(os.path.join(folder, "datasets", "monthly_revenue_profit"))
-    assert normalised_rows(stored.collect()) == normalised_rows(queries.monthly_revenue_profit(spark, small_dir).collect())
+    # datasets made from shared sums and shared passes equal those made from the fact itself
+    from_fact = {name: getattr(queries, name)(spark, small_dir) for name in ("monthly_revenue_profit", "quantity_vs_revenue", "top_warehouses")}
+    from_fact["margin_histogram"] = queries.line_histogram(spark, small_dir, "margin_pct")
+    from_fact["positive_revenue_histogram"] = queries.line_histogram(spark, small_dir, "positive_revenue")
+    for name, expected in from_fact.items():
+        stored = spark.read.parquet(os.path.join(folder, "datasets", name))
+        assert normalised_rows(stored.collect()) == normalised_rows(expected.collect()), name
 
 
 def test_quarantine_keeps_every_row_once(spark, odd_dir, tmp_path):

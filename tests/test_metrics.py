@@ -63,6 +63,12 @@ def test_histogram_edges(spark):
     assert dist.histogram(spark.createDataFrame([(None,)], "x double"), "x", 5).count() == 0
 
 
+def test_histograms_of_several_columns_keep_apart(spark):
+    df = spark.createDataFrame([(0.0, 7, None), (10.0, 7, None), (None, None, None)], "a double, b int, c double")
+    got = dist.histograms(df, {"a": (F.col("a"), 2), "b": (F.col("b"), 3), "c": (F.col("c"), 4)}).collect()
+    assert sorted(map(tuple, got)) == [("a", 0, 0.0, 5.0, 1), ("a", 1, 5.0, 10.0, 1), ("b", 0, 7.0, 7.0, 2)]
+
+
 def test_box_stats_quartiles_and_outliers(spark):
     f = fact_rows(spark, [{"sku": "s", "margin_pct": float(x)} for x in (1, 2, 3, 10)])
     r = dist.box_stats(f, "sku", "margin_pct").first()
