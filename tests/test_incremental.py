@@ -80,10 +80,16 @@ def test_figures_stay_right_whatever_lands_first_and_after_a_stop(spark, small_d
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
 
     def run():
-        with monkeypatch.context() as m:
-            m.setattr(figures, "write_version", lambda df, root, number: [write_version(df, root, number), 1 / 0])
-            with pytest.raises(Exception, match="division by zero"):
-                figures.update_figures(spark, landing + "/*", out)
+        for part in ("changes", "figures"):  # stop behind each of a batch's two writes
+
+            def stop(df, root, number, part=part):
+                found = write_version(df, root, number)
+                return 1 / 0 if root.endswith(part) else found
+
+            with monkeypatch.context() as m:
+                m.setattr(figures, "write_version", stop)
+                with pytest.raises(Exception, match="division by zero"):
+                    figures.update_figures(spark, landing + "/*", out)
         return figures.update_figures(spark, landing + "/*", out)
 
     want = normalised_rows(incremental.live_order_figures(spark, small_dir).collect())
