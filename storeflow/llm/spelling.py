@@ -27,8 +27,12 @@ from storeflow.llm.common import materialised
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Symbols that letters are hashed to.
 SYMBOLS = 8
-#: Different words that a task counts before it hands them on.
-HELD_WORDS = 500_000
+#: Different words that a task counts before it hands them on, which Spark adds up before any are shuffled.
+HELD_WORDS = 100_000
+#: Texts that are lower-cased at once.
+TEXTS = 500
+#: Changes of words that are listed at once, about.
+CHANGES = 1 << 18
 #: Bits of the map of reduced words.
 BITS = 1 << 27
 #: Factor of the hash of a row of symbols, an odd number without a pattern.
@@ -43,11 +47,12 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     words: Counter[str] = Counter()
     for batch in batches:
-        for text in pc.ascii_lower(batch.column("text")):
-            words.update(WORD.findall(text.as_py() or ""))
-            if len(words) > HELD_WORDS:
-                yield rows()
-                words.clear()
+        for at in range(0, len(batch), TEXTS):
+            for text in pc.ascii_lower(batch.column("text").slice(at, TEXTS)):
+                words.update(WORD.findall(text.as_py() or ""))
+                if len(words) > HELD_WORDS:
+                    yield rows()
+                    words.clear()
     yield rows()
 
 
@@ -95,7 +100,7 @@ def _keys(words: pa.Array, vary: bool) -> Iterator[tuple[np.ndarray, np.ndarray]
     texts = np.array(words.to_pylist(), dtype=object)
     for length in np.unique(lengths):
         own = np.flatnonzero(lengths == length)
-        for at in range(0, len(own), step := max(1, (1 << 20) // (2 * SYMBOLS * (length + 1)))):
+        for at in range(0, len(own), step := max(1, CHANGES // (2 * SYMBOLS * (length + 1)))):
             part = own[at : at + step]
             symbols = _symbols(texts[part], length)
             if not vary:

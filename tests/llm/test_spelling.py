@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from storeflow.llm import spelling
@@ -55,3 +58,15 @@ def test_words_are_counted_in_parts(spark, monkeypatch, held):
     monkeypatch.setattr(spelling, "HELD_WORDS", held)
     docs = spark.createDataFrame([("Aa aa É é",), ("aa" * 50_000 + " aa",), (None,)], "text string")
     assert {r["word"]: r["n"] for r in spelling.word_counts(docs).collect()} == {"aa": 3, "É": 1, "é": 1, "aa" * 50_000: 1}
+
+
+def test_counting_many_words_takes_little_memory():
+    texts = ["".join(f"{i:05d}{j:02d} ".translate(str.maketrans("0123456789", "abcdefghij")) for j in range(100)) for i in range(4_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    try:
+        counted = sum(pc.sum(part.column("n")).as_py() for part in spelling._counted([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 400_000 and peak < 25_000_000
