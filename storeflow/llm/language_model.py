@@ -41,11 +41,13 @@ PARTS = 1024
 FREQUENT, LOOKED_AT = 256, 1 << 16
 #: Bytes of text in a block, and in a piece of it that is read at once, about.
 BLOCK = 1 << 26
-PIECE = 1 << 22
+PIECE = 1 << 20
+#: Groups of parts, of which one at a time is added up over the pieces of a block.
+GROUPS = 16
 #: The commonest words, looked up in memory.
 COMMON_WORDS = 200_000
 #: Different words that a task counts before it hands them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 #: Stands behind every text, and so before the next one.
 EDGE = b"\0"
 #: The key of a text's end among the words, none of which is empty.
@@ -168,39 +170,43 @@ def _seen_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _parts(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The part of each window. Those of frequent contexts go by one byte more, to parts of their own."""
     context = keys >> 8 * (DEPTH - SHORT)
-    often = np.isin(context, frequent)
+    often = np.isin(context, frequent, kind="table")
     context = np.where(often, keys >> 8 * (DEPTH - SHORT - 1), context)
     return (context * 0x9E3779B1 >> 22 & (PARTS - 1)) + PARTS * often
 
 
 def _listed(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The different windows of each block by part, and how often training texts have them."""
-
-    def rows() -> pa.RecordBatch:
-        found, n = _summed(keys, counts)
-        part = _parts(found, frequent).astype(np.uint16)
-        order = np.argsort(part, kind="stable")
-        found, n = found[order], n[order]
-        parts, starts = np.unique(part[order], return_index=True)
-        spans = list(zip(starts, [*starts[1:], len(found)], strict=True))
-        columns = [pa.array(parts.astype(np.int32)), pa.array([block] * len(parts), pa.int64()), pa.array([b - a for a, b in spans], pa.int32())]
-        columns += [pa.array([_packed(x[a:b]) for a, b in spans], pa.binary()) for x in (found, n)]
-        return pa.RecordBatch.from_arrays(columns, ["part", "block", "size", "windows", "n"])
-
-    block, keys, counts = None, [], []
+    """The different windows of each block by part, and how often training texts have them.
+
+    Those of each piece are kept packed until the block is complete.
+    """
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for packed in filter(None, held):
+            found, n = _summed(*zip(*((_unpacked(keys, size), _unpacked(counts, size)) for keys, counts, size in packed), strict=True))
+            packed.clear()
+            part = _parts(found, frequent).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            found, n = found[order], n[order]
+            parts, starts = np.unique(part[order], return_index=True)
+            spans = list(zip(starts, [*starts[1:], len(found)], strict=True))
+            columns = [pa.array(parts.astype(np.int32)), pa.array([block] * len(parts), pa.int64()), pa.array([b - a for a, b in spans], pa.int32())]
+            columns += [pa.array([_packed(x[a:b]) for a, b in spans], pa.binary()) for x in (found, n)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "block", "size", "windows", "n"])
+
+    block, held = None, [[] for _ in range(GROUPS)]
     for row, data, _ in _read(batches):
-        if keys and row["block"].as_py() != block:
-            yield rows()
-            keys, counts = [], []
-        block = row["block"].as_py()
+        if row["block"].as_py() != block:
+            yield from rows()
+            block = row["block"].as_py()
         found, n = np.unique(windows(data), return_counts=True)
-        keys.append(found)
-        counts.append(n * (not row["held_out"].as_py()))
-        if len(keys) > 8:
-            summed = _summed(keys, counts)
-            keys, counts = [summed[0]], [summed[1]]
-    if keys:
-        yield rows()
+        n *= not row["held_out"].as_py()
+        group = _parts(found, frequent) % GROUPS
+        for own, packed in enumerate(held):
+            at = np.flatnonzero(group == own)
+            if len(at):
+                packed.append((_packed(found[at]), _packed(n[at]), len(at)))
+    yield from rows()
 
 
 def _shorter(keys: np.ndarray) -> np.ndarray:
@@ -212,7 +218,7 @@ def _short_counts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
     """Counts of windows with ``length`` bytes of context."""
     for batch in batches:
         found = []
-        for row in batch.to_pylist():
+        for row in (batch.slice(at, 1).to_pylist()[0] for at in range(len(batch))):
             keys = _unpacked(row["windows"], row["size"])
             found.append(_summed([keys >> 8 * (DEPTH + 1 - length) << 8 | keys & 255], [_unpacked(row["n"], row["size"])]))
         if found:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,6 +256,20 @@ def test_byte_model_knows_every_context(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-5)
 
 
+def test_listing_a_large_block_takes_little_memory():
+    letters = np.random.default_rng(1).choice(np.frombuffer(b"etaoinshr dlu", dtype=np.uint8), (800, 10_000))
+    n = len(letters)
+    columns = {"at": list(range(n)), "doc_id": list(range(n)), "held_out": [False] * n, "text": [row.tobytes() for row in letters]}
+    pieces = list(language_model._pieces([pa.RecordBatch.from_pydict(columns)]))
+    tracemalloc.start()
+    try:
+        listed = sum(sum(rows.column("size").to_pylist()) for rows in language_model._listed(pieces, np.array([int.from_bytes(b"eht", "big")])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert listed == len(np.unique(language_model.windows(language_model._joined(columns["text"])[0]))) and peak < 150_000_000
+
+
 def test_byte_model_is_a_distribution():
     data, _ = language_model._joined([prose(i, 50).encode() for i in range(40)])
     keys, n = np.unique(language_model.windows(data), return_counts=True)
