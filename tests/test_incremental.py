@@ -145,6 +145,11 @@ def test_comparison_finds_each_row(spark):
     assert tuple(compare.change_totals(changes).first()) == (3, 2, 3)
     assert tuple(compare.change_totals(compare.row_changes(after, before)).first()) == (3, 3, 2)
     found = {tuple(r) for r in compare.changed_rows(before, after, changes).collect()}
+    # without the unchanged rows the result is the same
+    folded = compare.fold_unchanged(changes)
+    assert folded.count() == changes.where("n_before <> n_after").count() + 1
+    assert tuple(compare.change_totals(folded).first()) == (3, 2, 3)
+    assert {tuple(r) for r in compare.changed_rows(before, after, folded).collect()} == found
     assert found == {(None, "k", 1.0, "removed", 1), ("r", "r", 0.1, "removed", 1), ("s", None, 0.0, "added", 1), ("n", "n", None, "added", 2)}
     assert tuple(compare.change_totals(compare.row_changes(before.limit(0), after.limit(0))).first()) == (0, 0, 0)
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from storeflow.operators.filters import FactFilters
+from storeflow.operators.quarantine import with_failed_rules
 from storeflow.plans import queries
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -53,3 +54,10 @@ def test_a_date_filter_reaches_the_scan(spark, small_dir, large_dimensions):
 
     plan = plan_of(queries.revenue_by_channel(spark, small_dir, filters=FactFilters(start=dt.date(2018, 1, 1))))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_purchase_timestamp", plan)
+
+
+@pytest.mark.parametrize("name, shuffles", [("purchases", 0), ("order_lines", 1), ("reviews", 1)])
+def test_checked_rows_stay_where_they_are(spark, small_dir, name, shuffles):
+    # Only rows with a repeated identity are shuffled, to be compared with each other.
+    plan = plan_of(with_failed_rules(queries.raw_tables(spark, small_dir), name))
+    assert plan.count("Exchange hashpartitioning") == shuffles
