@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import month_label, sum_or_zero
-from storeflow.operators.grouping import two_groupings
+from storeflow.operators.grouping import count_orders, two_groupings
 from storeflow.operators.ordering import top_n, top_n_per_level
 
 
@@ -39,7 +39,7 @@ def customer_value(f: DataFrame) -> DataFrame:
     return (
         f.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(sum_or_zero("net_line_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        .agg(sum_or_zero("net_line_revenue").alias("revenue"), count_orders(f).alias("orders"))
     )
 
 
@@ -60,13 +60,13 @@ def customer_order_span(f: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def top_customers(f: DataFrame, users: DataFrame, n: int = 20) -> DataFrame:
-    """Top buyers by revenue with their order count and city.
+def top_customers(f: DataFrame, users: DataFrame, n: int = 20, values: DataFrame | None = None) -> DataFrame:
+    """Top buyers by revenue with their order count and city. ``values`` is :func:`customer_value` of ``f`` if the caller has it.
 
     The city lookup happens after the limit, so only the kept buyers' users
     rows are compared. Each buyer gets the city of :func:`one_user_row`.
     """
-    top = top_n(customer_value(f), n, [F.col("revenue").desc(), F.col("user_id").asc()])
+    top = top_n(customer_value(f) if values is None else values, n, [F.col("revenue").desc(), F.col("user_id").asc()])
     rows = top.join(users.select("user_id", _row_order().alias("_row")), "user_id", "left")
     located = rows.groupBy(*top.columns).agg(F.min("_row").getField("city").alias("city"))
     return located.select("user_id", "revenue", "orders", "city", "rank")

@@ -9,9 +9,10 @@ Box statistics need each group's quartiles before its whiskers: the
 quartiles come first, the values are joined back to their group's fences, and
 an aggregate takes whiskers and outlier counts.
 
-Both read their input twice, so the (narrow) input is first checkpointed to
+Both read their input twice, so the (narrow) input is first stored in
 the session's shared folder: the fact upstream is computed once, and a lost
-executor does not replay it. Values enter the whisker join once per
+executor does not replay it. Most groups are small, and their values are
+sorted as an array after one shuffle. Those of large groups enter the whisker join once per
 (group, value) with their count, and the largest groups are split over all
 tasks. :func:`approx_box_stats` takes the quartiles from a fixed-size sketch
 instead of a sort.
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from storeflow.operators.customers import customer_order_span, customer_value
 from storeflow.operators.joins import heavy_hitters, left_join_split_hot
 from storeflow.operators.kpis import order_economics
-from storeflow.operators.quantiles import exact_percentiles
+from storeflow.operators.quantiles import between_ranks, exact_percentiles
 from storeflow.operators.warehouses import warehouse_scorecard
-from storeflow.session import shared_dir
+from storeflow.session import shared_dir, store
 
 # Default bin counts of the dashboard's histograms.
 LINE_MEASURE_BINS = {
@@ -59,6 +60,8 @@ QUARTILE_NAMES = ("q1", "median", "q3")
 GRID_STEP = 0.005
 GRID_HALF_WIDTH = 20
 WHISKER_REACH = 1.5
+# Groups of up to so many values are sorted whole, in one task each.
+SMALL_GROUP = 10000
 
 
 def histograms(table: DataFrame, columns: dict[str, tuple[Column, int]]) -> DataFrame:
@@ -96,9 +99,9 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     return histograms(x, {column: (F.col("x"), bins)}).drop("name")
 
 
-def order_revenue_histogram(f: DataFrame, bins: int = 60) -> DataFrame:
-    """Histogram of per-order revenue."""
-    return histogram(order_economics(f), "revenue", bins)
+def order_revenue_histogram(f: DataFrame, bins: int = 60, economics: DataFrame | None = None) -> DataFrame:
+    """Histogram of per-order revenue. ``economics`` is :func:`order_economics` of ``f`` if the caller has it."""
+    return histogram(order_economics(f) if economics is None else economics, "revenue", bins)
 
 
 def _line_measure(measure: str) -> Column:
@@ -124,15 +127,21 @@ def attribute_histogram(table: DataFrame, column: str, bins: int | None = None)
     return histogram(table, column, bins or ATTRIBUTE_BINS.get(column, 50))
 
 
-def rollup_histogram(f: DataFrame, metric: str = "orders_per_user", bins: int | None = None) -> DataFrame:
+def rollup_histogram(
+    f: DataFrame, metric: str = "orders_per_user", bins: int | None = None, rollup: DataFrame | None = None
+) -> DataFrame:
     """Histogram of a per-group rollup: orders per buyer, date span per buyer, or
-    shipping per warehouse name."""
+    shipping per warehouse name.
+
+    ``rollup`` is :func:`customer_value`, :func:`customer_order_span` or :func:`warehouse_scorecard` of ``f``,
+    in this order, if the caller has it.
+    """
     if metric == "orders_per_user":
-        values, column = customer_value(f), "orders"
+        values, column = customer_value(f) if rollup is None else rollup, "orders"
     elif metric == "span_days":
-        values, column = customer_order_span(f), "span_days"
+        values, column = customer_order_span(f) if rollup is None else rollup, "span_days"
     elif metric == "shipping_per_warehouse":
-        values = warehouse_scorecard(f).where(F.col("dim") == "warehouse_name")
+        values = (warehouse_scorecard(f) if rollup is None else rollup).where(F.col("dim") == "warehouse_name")
         column = "shipping"
     else:
         raise ValueError(f"unknown rollup metric {metric!r}")
@@ -174,13 +183,32 @@ def _approx_quartiles(values: DataFrame, accuracy: int) -> DataFrame:
     return stats.select("group_value", *picked, "values")
 
 
-def _box(f: DataFrame, by: str, measure: str, quartiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    shared_dir(f.sparkSession)
-    values = (
-        f.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
-        .select(F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x"))
-        .checkpoint(eager=True)
+def _box_values(f: DataFrame, by: str, measure: str) -> DataFrame:
+    present = f.where(F.col(by).isNotNull() & F.col(measure).isNotNull())
+    return present.select(F.col(by).cast("string").alias("group_value"), F.col(measure).cast("double").alias("x"))
+
+
+def _small_boxes(values: DataFrame) -> DataFrame:
+    """The box statistics of groups whose values fit in an array each."""
+    # Adding 0 makes -0.0 equal to 0.0.
+    boxes = values.groupBy("group_value").agg(F.array_sort(F.collect_list(F.col("x") + F.lit(0.0))).alias("xs"))
+    boxes = boxes.withColumn("values", F.size("xs").cast("bigint"))
+    for name, p in zip(QUARTILE_NAMES, QUARTILES):
+        place = F.lit(p) * (F.col("values") - F.lit(1.0))
+        boxes = boxes.withColumn(name, between_ranks(place, *(F.get("xs", end(place).cast("int")) for end in (F.floor, F.ceil))))
+    reach = F.lit(WHISKER_REACH) * (F.col("q3") - F.col("q1"))
+    boxes = boxes.withColumns({"_lo": F.col("q1") - reach, "_hi": F.col("q3") + reach})
+    return boxes.select(
+        "group_value",
+        *QUARTILE_NAMES,
+        F.array_min(F.filter("xs", lambda x: x >= F.col("_lo"))).alias("lower_whisker"),
+        F.array_max(F.filter("xs", lambda x: x <= F.col("_hi"))).alias("upper_whisker"),
+        F.size(F.filter("xs", lambda x: (x < F.col("_lo")) | (x > F.col("_hi")))).cast("bigint").alias("outliers"),
+        "values",
     )
+
+
+def _boxes(values: DataFrame, quartiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
     stats = quartiles(values)
     iqr = F.col("q3") - F.col("q1")
     fences = stats.withColumns(
@@ -217,9 +245,22 @@ def _box(f: DataFrame, by: str, measure: str, quartiles: Callable[[DataFrame], D
     )
 
 
-def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct") -> DataFrame:
-    """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count."""
-    return _box(f, by, measure, _exact_quartiles)
+def box_stats(f: DataFrame, by: str = "sku", measure: str = "margin_pct", stored: bool = False) -> DataFrame:
+    """Per group: exact linear quartiles, whiskers within 1.5 IQR and outlier count.
+
+    If ``f`` is a ``stored`` table, its values are read again instead of being stored once more.
+    """
+    shared_dir(f.sparkSession)
+    values = _box_values(f, by, measure)
+    if not stored:
+        values = store(values, "box-values")
+    sizes = values.groupBy("group_value").agg(F.count(F.lit(1)).alias("_n"))
+    large = store(sizes.where(F.col("_n") > SMALL_GROUP).select("group_value"), "large-groups")
+    if large.isEmpty():
+        return _small_boxes(values)
+    # At most one group in SMALL_GROUP rows is large.
+    small, rest = (values.join(F.broadcast(large), "group_value", how) for how in ("left_anti", "left_semi"))
+    return _small_boxes(small).unionByName(_boxes(rest, _exact_quartiles))
 
 
 def approx_box_stats(
@@ -232,4 +273,4 @@ def approx_box_stats(
     nearest ``p * (k - 1)``; whiskers and outliers follow exactly from the
     returned quartiles. Memory per group is bounded by the sketch size.
     """
-    return _box(f, by, measure, lambda values: _approx_quartiles(values, accuracy))
+    return _boxes(store(_box_values(f, by, measure), "box-values"), lambda values: _approx_quartiles(values, accuracy))

@@ -4,12 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions import as_exact
 
 
+#: True in one row of each order, in tables that :func:`mark_orders` returned.
+ORDER_MARK = "first_of_order"
+
+
+def mark_orders(rows: DataFrame) -> DataFrame:
+    """``rows`` with one of each order marked, for :func:`count_orders`. No shuffle if they are partitioned by order already, as the fact is."""
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy(F.lit(0)))
+    return rows.withColumn(ORDER_MARK, F.col("order_id").isNotNull() & (place == 1))
+
+
+def count_orders(rows: DataFrame, condition: Column | None = None) -> Column:
+    """The number of distinct orders in a group, or of those that meet ``condition``.
+
+    In a table with marks, it counts these, and no order id is shuffled. The groups and the condition
+    must depend on the order alone, such as its buyer, warehouse or month, and order ids must not repeat among the orders.
+    """
+    if ORDER_MARK in rows.columns:
+        return F.count_if(F.col(ORDER_MARK) if condition is None else F.col(ORDER_MARK) & condition)
+    return F.count_distinct("order_id" if condition is None else F.when(condition, F.col("order_id")))
+
+
 def line_sums(f: DataFrame, keys: Sequence[str | Column], measures: Sequence[str]) -> DataFrame:
     """The lines of ``f`` added up by ``keys``, under the names that they have in ``f``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storeflow.functions import count_label, exact_mean, money_label, percent_label, safe_div, sum_or_zero
 from storeflow.operators.customers import one_user_row
 from storeflow.operators.etl import RETURN_STATUSES
+from storeflow.operators.grouping import count_orders
 from storeflow.operators.ordering import ordered_positions
 
 
@@ -60,8 +61,8 @@ def kpi_summary(f: DataFrame) -> DataFrame:
 def return_rate(orders: DataFrame) -> DataFrame:
     """Distinct cancelled or unavailable orders over distinct orders (0 when none)."""
     totals = orders.agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(F.when(is_return(F.col("status")), F.col("order_id"))).alias("returned"),
+        count_orders(orders).alias("orders"),
+        count_orders(orders, is_return(F.col("status"))).alias("returned"),
     )
     rate = F.coalesce(safe_div(F.col("returned"), F.col("orders")), F.lit(0.0))
     return totals.select("orders", "returned", rate.cast("double").alias("rate"))
@@ -98,7 +99,7 @@ def repeat_purchase_rate(orders: DataFrame, key: str = "user_id") -> DataFrame:
     per_buyer = (
         orders.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count_distinct("order_id").alias("n"))
+        .agg(count_orders(orders).alias("n"))
     )
     totals = per_buyer.agg(
         F.count(F.lit(1)).alias("buyers"),

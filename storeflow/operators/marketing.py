@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import safe_div, sum_or_zero
+from storeflow.operators.grouping import count_orders
 
 
 def normalise_month(month: Column) -> Column:
@@ -46,7 +47,7 @@ def cpa_by_channel(spend: DataFrame, f: DataFrame) -> DataFrame:
     orders = (
         f.where(F.col("month").isNotNull() & F.col("channel").isNotNull())
         .groupBy("month", "channel")
-        .agg(F.count_distinct("order_id").alias("orders"))
+        .agg(count_orders(f).alias("orders"))
     )
     monthly = marketing_spend_monthly(spend)
     joined = monthly.join(orders, ["month", "channel"], "left")

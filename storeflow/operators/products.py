@@ -92,9 +92,9 @@ def top_products_by_profit(f: DataFrame, n: int = 15) -> DataFrame:
     return ranked.select("product_id", "sku", "profit", F.col("rank").cast("int").alias("rank"))
 
 
-def loss_making_products(f: DataFrame, n: int = 20) -> DataFrame:
-    """Products with negative filtered profit, worst first."""
-    losing = product_profitability(f).where(F.col("profit") < 0)
+def loss_making_products(f: DataFrame, n: int = 20, totals: DataFrame | None = None) -> DataFrame:
+    """Products with negative filtered profit, worst first. ``totals`` is :func:`product_profitability` of ``f`` if the caller has it."""
+    losing = (product_profitability(f) if totals is None else totals).where(F.col("profit") < 0)
     ranked = top_n(
         losing,
         n,

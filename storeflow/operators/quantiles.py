@@ -11,12 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.operators.ordering import ordered_positions
 
 
+def between_ranks(place: Column, lower: Column, upper: Column) -> Column:
+    """The linear percentile at the rank ``place``, from the values at the whole ranks around it."""
+    between = (F.ceil(place) - place) * lower + (place - F.floor(place)) * upper
+    return F.when(F.floor(place) == F.ceil(place), lower).otherwise(between)
+
+
 def exact_percentiles(
     values: DataFrame, key: str, x: str, probabilities: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
@@ -46,7 +52,5 @@ def exact_percentiles(
     )
     columns = []
     for name, place in places.items():
-        lower, upper = F.col(f"_lower_{name}"), F.col(f"_upper_{name}")
-        between = (F.ceil(place) - place) * lower + (place - F.floor(place)) * upper
-        columns.append(F.when(F.floor(place) == F.ceil(place), lower).otherwise(between).alias(name))
+        columns.append(between_ranks(place, F.col(f"_lower_{name}"), F.col(f"_upper_{name}")).alias(name))
     return found.select(key, *columns, F.col("_k").cast("bigint").alias("_k"))

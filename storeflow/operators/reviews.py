@@ -89,7 +89,7 @@ def sample_reviews(reviews: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
     return reviews.orderBy(*order).limit(int(n))
 
 
-def review_order_revenue(reviews: DataFrame, f: DataFrame) -> DataFrame:
-    """Each review with its order's filtered revenue (null when no line survived)."""
-    per_order = order_economics(f).select("order_id", F.col("revenue").alias("order_revenue"))
+def review_order_revenue(reviews: DataFrame, f: DataFrame, economics: DataFrame | None = None) -> DataFrame:
+    """Each review with its order's filtered revenue (null when no line survived). ``economics`` is :func:`order_economics` of ``f`` if the caller has it."""
+    per_order = (order_economics(f) if economics is None else economics).select("order_id", F.col("revenue").alias("order_revenue"))
     return reviews.join(per_order, "order_id", "left")

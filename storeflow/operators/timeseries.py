@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions import day_of, exact_mean_over, exact_sum, exact_sum_over, month_label, safe_div, sum_or_zero, week_ending_sunday
+from storeflow.operators.grouping import count_orders
 from storeflow.operators.kpis import is_return
 from storeflow.operators.ordering import ordered_positions
 
@@ -97,7 +98,7 @@ def monthly_aov(f: DataFrame) -> DataFrame:
     per_month = (
         f.where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(sum_or_zero("net_line_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        .agg(sum_or_zero("net_line_revenue").alias("revenue"), count_orders(f).alias("orders"))
     )
     return per_month.select("month", safe_div(F.col("revenue"), F.col("orders").cast("double")).alias("aov"))
 
@@ -107,7 +108,7 @@ def orders_per_month(f: DataFrame) -> DataFrame:
     return (
         f.where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.count_distinct("order_id").alias("orders"))
+        .agg(count_orders(f).alias("orders"))
     )
 
 
@@ -117,8 +118,8 @@ def monthly_return_rate(orders: DataFrame) -> DataFrame:
         _dated(orders)
         .groupBy(month_label(F.col("order_date")).alias("month"))
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct(F.when(is_return(F.col("status")), F.col("order_id"))).alias("returned"),
+            count_orders(orders).alias("orders"),
+            count_orders(orders, is_return(F.col("status"))).alias("returned"),
         )
     )
     return per_month.select(

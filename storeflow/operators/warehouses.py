@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import sum_or_zero
-from storeflow.operators.grouping import two_groupings
+from storeflow.operators.grouping import count_orders, two_groupings
 from storeflow.operators.ordering import top_n, top_n_per_level
 
 
@@ -31,7 +31,7 @@ def warehouse_scorecard(f: DataFrame) -> DataFrame:
         "warehouse_name",
         sum_or_zero("net_line_revenue").alias("revenue"),
         sum_or_zero("gross_profit").alias("profit"),
-        F.count_distinct("order_id").alias("orders"),
+        count_orders(f).alias("orders"),
         sum_or_zero("ship_share").alias("shipping"),
         sum_or_zero("qty").alias("qty"),
     )
@@ -76,7 +76,7 @@ def warehouse_leaderboard(f: DataFrame, n: int = 100) -> DataFrame:
     """Warehouses keyed by name, city and state, by revenue, with order counts."""
     keys = ("warehouse_name", "warehouse_city", "warehouse_state")
     totals = _present(f, *keys).groupBy(*keys).agg(
-        sum_or_zero("net_line_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")
+        sum_or_zero("net_line_revenue").alias("revenue"), count_orders(f).alias("orders")
     )
     ranked = top_n(totals, n, [F.col("revenue").desc(), *[F.col(k).asc() for k in keys]])
     return ranked.select(*keys, "revenue", "orders", F.col("rank").cast("int").alias("rank"))

@@ -8,6 +8,7 @@ Steps:
    and a lost executor never has to replay them.
 3. What only adds up lines by day, product or warehouse reads stored sums
    instead of the fact, and the histograms of lines share two passes over it.
+   Figures per order, buyer, product or warehouse that several datasets need are also computed once.
 4. Each distinct dataset is computed and written once, even when several
    sections show it. Writes run a few at a time from driver threads, so
    small datasets share the cluster instead of queueing behind each other.
@@ -34,11 +35,12 @@ from storeflow.operators import reviews as review_ops
 from storeflow.operators import timeseries as ts_ops
 from storeflow.operators import warehouses as warehouse_ops
 from storeflow.operators.fact import build_fact
-from storeflow.operators.grouping import line_sums
+from storeflow.operators.grouping import ORDER_MARK, line_sums, mark_orders
 from storeflow.operators.joins import heavy_hitters
 from storeflow.operators.filters import FactFilters, filter_fact, filter_options, order_date_bounds
 from storeflow.plans.etl_job import run_etl
 from storeflow.schemas import CURATED_SCHEMAS
+from storeflow.session import store
 from storeflow.sources.files import current_set, read_written, write_table
 from storeflow.sources.versions import publish_version
 
@@ -107,7 +109,7 @@ def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     def get() -> DataFrame:
         with lock:
             if not stored:
-                stored.append(build().checkpoint())
+                stored.append(store(build(), "report-sums"))
             return stored[0]
 
     return get
@@ -123,13 +125,21 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
     sellers = _shared(lambda: line_sums(f, ["month", "warehouse_name", "warehouse_city", "warehouse_state"], [*money, "qty"]))
     histograms = _shared(lambda: dist_ops.line_histograms(f))
 
+    summary = _shared(lambda: kpi_ops.kpi_summary(f))
+    returns = _shared(lambda: kpi_ops.return_rate(orders))
+    economics = _shared(lambda: kpi_ops.order_economics(f))
+    buyers = _shared(lambda: customer_ops.customer_value(f))
+    spans = _shared(lambda: customer_ops.customer_order_span(f))
+    profits = _shared(lambda: product_ops.product_profitability(f))
+    scores = _shared(lambda: warehouse_ops.warehouse_scorecard(f))
+
     def line_histogram(measure: str) -> DataFrame:
         return histograms().where(F.col("name") == measure).drop("name")
 
     return {
-        "kpi_summary": lambda: kpi_ops.kpi_summary(f),
-        "kpi_header_labels": lambda: kpi_ops.kpi_header_labels(kpi_ops.kpi_summary(f), kpi_ops.return_rate(orders)),
-        "return_rate": lambda: kpi_ops.return_rate(orders),
+        "kpi_summary": summary,
+        "kpi_header_labels": lambda: kpi_ops.kpi_header_labels(summary(), returns()),
+        "return_rate": returns,
         "order_date_bounds": lambda: order_date_bounds(orders),
         "filter_options": lambda: filter_options(orders, warehouses, whole),
         "weekly_revenue": lambda: ts_ops.weekly_revenue(days()),
@@ -142,18 +152,18 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "monthly_return_rate": lambda: ts_ops.monthly_return_rate(orders),
         "revenue_pareto": lambda: ts_ops.revenue_pareto(sold()),
         "repeat_purchase_rate": lambda: kpi_ops.repeat_purchase_rate(orders),
-        "order_economics": lambda: kpi_ops.order_economics(f),
+        "order_economics": economics,
         "orders_by_status": lambda: kpi_ops.orders_by_status(orders),
         "orders_by_customer_state": lambda: kpi_ops.orders_by_customer_state(orders, users),
         "revenue_by_channel": lambda: kpi_ops.revenue_by_channel(days()),
         "top_products": lambda: product_ops.top_products(sold()),
         "top_products_by_profit": lambda: product_ops.top_products_by_profit(sold()),
         "top_categories": lambda: product_ops.top_categories(f, products),
-        "product_profitability": lambda: product_ops.product_profitability(f),
+        "product_profitability": profits,
         "product_popularity": lambda: product_ops.product_popularity(f),
         "category_profitability": lambda: product_ops.category_profitability(sold()),
         "category_revenue_share": lambda: product_ops.category_revenue_share(sold()),
-        "loss_making_products": lambda: product_ops.loss_making_products(f),
+        "loss_making_products": lambda: product_ops.loss_making_products(f, totals=profits()),
         "quantity_vs_revenue": lambda: product_ops.quantity_vs_revenue(sold()),
         "price_cost_points": lambda: product_ops.price_cost_points(products),
         "line_price_cost_points": lambda: product_ops.line_price_cost_points(f),
@@ -174,19 +184,19 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "warehouse_preview": lambda: product_ops.table_preview(
             warehouses, ["warehouse_id", "name", "city", "state"], ["warehouse_id"]
         ),
-        "customer_value": lambda: customer_ops.customer_value(f),
-        "customer_order_span": lambda: customer_ops.customer_order_span(f),
+        "customer_value": buyers,
+        "customer_order_span": spans,
         "new_users_per_month": lambda: customer_ops.new_users_per_month(users),
-        "top_customers": lambda: customer_ops.top_customers(f, users),
+        "top_customers": lambda: customer_ops.top_customers(f, users, values=buyers()),
         "top_user_locations": lambda: customer_ops.top_user_locations(users),
-        "warehouse_scorecard": lambda: warehouse_ops.warehouse_scorecard(f),
+        "warehouse_scorecard": scores,
         "warehouse_month_revenue": lambda: warehouse_ops.warehouse_month_revenue(sellers()),
         "top_warehouses": lambda: warehouse_ops.top_warehouses(sellers()),
         "top_warehouse_regions": lambda: warehouse_ops.top_warehouse_regions(sellers()),
         "warehouse_leaderboard": lambda: warehouse_ops.warehouse_leaderboard(f),
         "rating_distribution": lambda: review_ops.rating_distribution(reviews),
         "return_rate_by_rating": lambda: review_ops.return_rate_by_rating(reviews, orders),
-        "review_order_revenue": lambda: review_ops.review_order_revenue(reviews, f),
+        "review_order_revenue": lambda: review_ops.review_order_revenue(reviews, f, economics()),
         "reviews_with_sku": lambda: review_ops.reviews_with_sku(reviews, products),
         "reviews_per_month": lambda: review_ops.reviews_per_month(reviews),
         "low_rated_skus": lambda: review_ops.low_rated_skus(reviews, products),
@@ -196,7 +206,7 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "spend_by_channel": lambda: marketing_ops.spend_by_channel(spend),
         "monthly_spend": lambda: marketing_ops.monthly_spend(spend),
         "cpa_by_channel": lambda: marketing_ops.cpa_by_channel(spend, f),
-        "order_revenue_histogram": lambda: dist_ops.order_revenue_histogram(f),
+        "order_revenue_histogram": lambda: dist_ops.order_revenue_histogram(f, economics=economics()),
         "margin_histogram": lambda: line_histogram("margin_pct"),
         "qty_histogram": lambda: line_histogram("qty"),
         "line_total_histogram": lambda: line_histogram("line_total"),
@@ -208,14 +218,14 @@ def report_datasets(f: DataFrame, c: dict[str, DataFrame], whole: DataFrame) ->
         "unit_cost_histogram": lambda: dist_ops.attribute_histogram(products, "unit_cost"),
         "spend_histogram": lambda: dist_ops.attribute_histogram(spend, "spend"),
         "rating_histogram": lambda: dist_ops.attribute_histogram(reviews, "rating"),
-        "orders_per_user_histogram": lambda: dist_ops.rollup_histogram(f, "orders_per_user"),
-        "span_days_histogram": lambda: dist_ops.rollup_histogram(f, "span_days"),
-        "shipping_per_warehouse_histogram": lambda: dist_ops.rollup_histogram(f, "shipping_per_warehouse"),
-        "margin_by_sku_box": lambda: dist_ops.box_stats(f, "sku", "margin_pct"),
-        "margin_by_category_box": lambda: dist_ops.box_stats(f, "category", "margin_pct"),
-        "revenue_by_user_box": lambda: dist_ops.box_stats(f, "user_id", "net_line_revenue"),
-        "revenue_by_warehouse_box": lambda: dist_ops.box_stats(f, "warehouse_name", "net_line_revenue"),
-        "shipping_by_warehouse_box": lambda: dist_ops.box_stats(f, "warehouse_name", "ship_share"),
+        "orders_per_user_histogram": lambda: dist_ops.rollup_histogram(f, "orders_per_user", rollup=buyers()),
+        "span_days_histogram": lambda: dist_ops.rollup_histogram(f, "span_days", rollup=spans()),
+        "shipping_per_warehouse_histogram": lambda: dist_ops.rollup_histogram(f, "shipping_per_warehouse", rollup=scores()),
+        "margin_by_sku_box": lambda: dist_ops.box_stats(f, "sku", "margin_pct", stored=True),
+        "margin_by_category_box": lambda: dist_ops.box_stats(f, "category", "margin_pct", stored=True),
+        "revenue_by_user_box": lambda: dist_ops.box_stats(f, "user_id", "net_line_revenue", stored=True),
+        "revenue_by_warehouse_box": lambda: dist_ops.box_stats(f, "warehouse_name", "net_line_revenue", stored=True),
+        "shipping_by_warehouse_box": lambda: dist_ops.box_stats(f, "warehouse_name", "ship_share", stored=True),
     }
 
 
@@ -246,7 +256,13 @@ def _write_report(spark: SparkSession, raw_dir: str, root: str, filters: FactFil
         catalog["orders"], catalog["order_items"], catalog["products"], catalog["warehouses"],
         hot_warehouses=heavy_hitters(catalog["orders"], "warehouse_id"),
     )
-    write_table(filter_fact(fact, filters), f"{root}/fact")
+    kept = filter_fact(fact, filters)
+    repeated = catalog["orders"].where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if repeated.isEmpty():
+        # Many datasets count orders. With one row of each marked, they needn't shuffle the ids.
+        kept = mark_orders(kept)
+        catalog["orders"] = catalog["orders"].withColumn(ORDER_MARK, F.col("order_id").isNotNull())
+    write_table(kept, f"{root}/fact")
     stored_fact = spark.read.parquet(f"{root}/fact")
 
     builders = report_datasets(stored_fact, catalog, fact if filters else stored_fact)

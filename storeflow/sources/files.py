@@ -83,12 +83,12 @@ def read_csv_optional(
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite one table at ``path``; CSV keeps text intact and has a header."""
+    """Overwrite one table at ``path``; CSV keeps text intact and has a header, and Parquet is compressed with zstd, which suits ids."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(path)
+        writer.options(**({"compression": "zstd"} if fmt == "parquet" else {})).format(fmt).save(path)
 
 
 def write_curated(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> str:

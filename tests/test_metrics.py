@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from storeflow.operators import distributions as dist
 from storeflow.operators import marketing, products, reviews, timeseries
+from storeflow.operators.customers import customer_value
+from storeflow.operators.grouping import mark_orders
 from storeflow.operators.ordering import ordered_positions
 from storeflow.schemas import CURATED_SCHEMAS, FACT_SCHEMA
 
@@ -215,3 +217,23 @@ def test_percentiles_of_a_group_that_mostly_repeats_one_value(spark):
     for name, values in (("large", large), ("small", [1.0, 2.0])):
         assert got[name][:3] == pytest.approx([linear(values, p) for p in (0.1, 0.75, 0.9)])
         assert got[name][3] == len(values)
+
+
+def test_small_and_large_groups_get_the_same_boxes(spark, monkeypatch):
+    rows = [(f"g{i % 7}", float((i * 37) % 101) / 4 * (1 if i % 10 else 50)) for i in range(400)] + [("one", -0.0), ("g1", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    found = []
+    for limit in (10000, 57, 0):  # all groups are small, some are, none is
+        monkeypatch.setattr(dist, "SMALL_GROUP", limit)
+        found.append(sorted(map(tuple, dist.box_stats(df, "g", "x").collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 8
+
+
+def test_marked_orders_are_counted_without_a_shuffle_of_their_ids(spark):
+    lines = [("a", "u", 1.0), ("a", "u", 2.0), ("b", "u", 1.0), ("c", "v", None), (None, "v", 1.0)]
+    f = spark.createDataFrame(lines, "order_id string, user_id string, net_line_revenue double")
+    marked = mark_orders(f).localCheckpoint()
+    found, plain = customer_value(marked), customer_value(f)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect())) == [("u", 4.0, 2), ("v", 1.0, 1)]
+    assert "order_id" in plain._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert "keys=[user_id" in found._jdf.queryExecution().executedPlan().toString() and "distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
